@@ -11,3 +11,17 @@ serve batch reads and Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_udfs() -> None:
+    """Pickle this package's functions by value, so executors need not install it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()

@@ -374,13 +374,13 @@ def decoder(
 ):
     """A Column function decoding framed Avro values into :func:`decoded_struct`.
 
-    ``framing`` is ``"registry_id"`` (00 + 4-byte id) or ``"single_object"``
-    (C3 01 + fingerprint).  ``registry`` maps schema ids to writer schemas;
+    ``framing`` is ``"registry_id"`` (00 + 4-byte id), ``"single_object"``
+    (C3 01 + fingerprint) or ``"auto"`` (either, told apart by the first bytes).  ``registry`` maps schema ids to writer schemas;
     ``expected_ids`` restricts which writer ids are accepted.  Rows that fail
     get a null writer_id (when the header is bad) and an ``error`` reason.
     The registry is a small mapping of schemas and travels with the UDF.
     """
-    if framing not in ("registry_id", "single_object"):
+    if framing not in ("registry_id", "single_object", "auto"):
         raise ValueError(f"unknown framing {framing!r}")
     resolutions = {sid: resolve(w, reader) for sid, w in registry.items()}
     by_fingerprint = {fingerprint64(w): sid for sid, w in registry.items()}
@@ -392,7 +392,10 @@ def decoder(
         if v is None:
             return [None, "null value"] + [None] * width
         v = bytes(v)
-        if framing == "registry_id":
+        kind = framing
+        if kind == "auto":
+            kind = "single_object" if v[:2] == SINGLE_OBJECT_MAGIC else "registry_id"
+        if kind == "registry_id":
             if len(v) < 5 or v[:1] != REGISTRY_MAGIC:
                 return [None, "bad header"] + [None] * width
             sid = int.from_bytes(v[1:5], "big")

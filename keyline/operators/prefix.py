@@ -33,13 +33,15 @@ def running(
     how: str = "sum",
     inclusive: bool = True,
     width: int = DEFAULT_WIDTH,
+    before_out: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``how`` (``sum`` or ``max``) of ``value`` per ``keys`` along ``order``.
 
     ``bucket_on`` is an integer column of ``order``; the columns before it in
     ``order`` and its ranges of ``width`` form the bucket.  ``inclusive``
     includes the current row; otherwise only rows strictly before it count
-    (null for the first row under ``max``, 0 under ``sum``).
+    (null for the first row under ``max``, 0 under ``sum``).  ``before_out``
+    additionally adds the strictly-before value in the same pass.
     """
     if how not in ("sum", "max"):
         raise ValueError(how)
@@ -55,13 +57,21 @@ def running(
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*coarse).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     inner = b.withColumn("_within", agg(value).over(within))
+    if before_out:
+        strictly = Window.partitionBy(*coarse).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        inner = inner.withColumn("_within_before", agg(value).over(strictly))
 
     joined = inner.join(bases, coarse, "inner")
-    if how == "sum":
-        combined = F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_base"), F.col("_within"))
-    return joined.withColumn(out, combined).drop("_bucket", "_base", "_within")
+
+    def combine(part: str):
+        if how == "sum":
+            return F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col(part), F.lit(0))
+        return F.greatest(F.col("_base"), F.col(part))
+
+    joined = joined.withColumn(out, combine("_within"))
+    if before_out:
+        joined = joined.withColumn(before_out, combine("_within_before")).drop("_within_before")
+    return joined.drop("_bucket", "_base", "_within")
 
 
 def running_count(df: DataFrame, out: str, keys: list[str], order: list[str], bucket_on: str, width: int = DEFAULT_WIDTH) -> DataFrame:

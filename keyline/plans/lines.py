@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import re
+
 from keyline.functions import text
-from keyline.operators import records
+from keyline.operators import records, snapshots, user
 from keyline.plans.tables import log
+from keyline.session import run_folder
 
 LINE_LOG = "line_log"
 RAW = "lines-raw"
@@ -84,3 +87,46 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
     lines = log(spark, folder, LINE_LOG, RAW).select(text.utf8_text("value").alias("line")).where(F.col("line").isNotNull())
     words = lines.select(F.explode(text.split_words(text.fold_case("line"))).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+
+
+def word_count_snapshots_publish(spark: SparkSession, folder: str, interval_us: int = 1_000_000, topic: str = "word-count-snapshots") -> DataFrame:
+    """Per partition, full snapshots of lower-cased word counts whenever record time enters a new second.
+
+    Snapshot records are published keyed by word with the count as decimal
+    text, stamped with the snapshot time, and returned.
+    """
+    lines = raw_lines(spark, folder)
+    recs = lines.select(
+        "partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
+        text.split_words(text.fold_case("line")).alias("word"),
+    )
+    snaps = snapshots.snapshots(recs, "word", interval_us)
+    out = snaps.select("partition", "snapshot_time", "word", F.col("n").cast("string").alias("value"))
+    path = run_folder(spark, "word_count_snapshots_publish")
+    out.select(
+        F.col("word").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+        "partition", F.col("snapshot_time").alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).write.parquet(path)
+    written = spark.read.parquet(path)
+    return written.select(
+        "partition", F.col("timestamp").alias("snapshot_time"), F.col("key").cast("string").alias("word"), F.col("value").cast("string").alias("value")
+    )
+
+
+# Sentence boundaries for the example flat-mapper: end punctuation followed by space.
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+
+
+def sentences(line: str) -> list[str]:
+    """Example user flat-mapper: the non-empty sentences of a line, in order."""
+    return [s for s in SENTENCE_END.split(line) if s]
+
+
+def custom_flat_mapper(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply a user Python function turning each line into zero or more values, keeping key and order.
+
+    The example function splits lines into sentences; each output row keeps
+    the record's key and position and the sentence's index.
+    """
+    lines = raw_lines(spark, folder).select(F.col("key_text").alias("key"), "partition", "offset", "line")
+    return user.flat_map_values_python(lines, sentences, "line", "sentence")

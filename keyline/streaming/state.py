@@ -1,0 +1,82 @@
+"""Per-record running values in durable keyed state (transform-with-state processors).
+
+Update-mode aggregates emit one row per key per micro-batch.  These processors
+emit one row per *record*, as a record-at-a-time stream processor with its
+cache off would: rows of a key arrive unsorted and possibly in several chunks
+per batch, so they are gathered, sorted by position and accumulated on top of
+the key's stored value.  Sums use Python integers and fail on 64-bit overflow.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StructField, StructType
+
+INT64_MIN = -(2**63)
+INT64_MAX = 2**63 - 1
+
+_TOTAL = StructType([StructField("total", LongType())])
+
+
+def accumulate(values: list[int], start: int) -> list[int]:
+    """Running sums from ``start``; raises OverflowError outside 64 bits."""
+    out = []
+    acc = start
+    for v in values:
+        acc += int(v)
+        if not INT64_MIN <= acc <= INT64_MAX:
+            raise OverflowError("running sum overflows 64 bits")
+        out.append(acc)
+    return out
+
+
+class RunningSum(StatefulProcessor):
+    """Running sum of ``value`` per grouping key in ``order``; emits every record with ``out``."""
+
+    def __init__(self, value: str, order: list[str], out: str, columns: list[str]):
+        self.value = value
+        self.order = order
+        self.out = out
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", _TOTAL)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        start = 0
+        if self.total.exists():
+            start = int(self.total.get()[0])
+        sums = accumulate(pdf[self.value].tolist(), start)
+        self.total.update((sums[-1],))
+        pdf[self.out] = pd.array(sums, dtype="Int64")
+        yield pdf[self.columns]
+
+    def close(self) -> None:
+        pass
+
+
+class RunningCount(StatefulProcessor):
+    """Occurrence number per grouping key in ``order``: the count so far, this row included."""
+
+    def __init__(self, order: list[str], out: str, columns: list[str]):
+        self.order = order
+        self.out = out
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", _TOTAL)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        start = int(self.seen.get()[0]) if self.seen.exists() else 0
+        n = len(pdf)
+        pdf[self.out] = pd.array(range(start + 1, start + n + 1), dtype="Int64")
+        self.seen.update((start + n,))
+        yield pdf[self.columns]
+
+    def close(self) -> None:
+        pass
