@@ -17,7 +17,7 @@ Everything is a built-in Column expression over the variant type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -30,58 +30,85 @@ _OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# The one member a count payload may have.
+FIELD = "count"
+
+# The common clean form, {"count":N} with JSON white space and at most 18
+# digits (always within 64 bits).  Rows matching it skip the JSON parser.
+_CLEAN = r'^[ \t\n\r]*\{[ \t\n\r]*"count"[ \t\n\r]*:[ \t\n\r]*(-?(?:0|[1-9][0-9]{0,17}))[ \t\n\r]*\}[ \t\n\r]*$'
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def count_fields(col: str | Column = "value", field: str = "count") -> dict[str, Column]:
-    """Columns describing the decode of a JSON count payload.
+def with_count_decode(df: DataFrame, col: str = "value", prefix: str = "") -> DataFrame:
+    """Add ``count``, ``status`` and ``reason`` decoded from the payload column ``col``.
 
-    Returns ``{"count": ..., "status": ..., "reason": ...}``; ``count`` is null
-    unless status is ``ok``, ``reason`` is null unless status is ``invalid``.
+    ``count`` is null unless status is ``ok``; ``reason`` is null unless status
+    is ``invalid``.  Each expensive step (UTF-8 check, parse, key listing,
+    member typing) is its own projection over the previous one's columns, so
+    every function runs once per row instead of once per branch that uses it.
+    Payloads in the clean ``{"count":N}`` form are read by one regular
+    expression; the parser and the variant functions run only for the rest,
+    so they stay cheap.
     """
-    raw = _c(col)
-    text = raw.cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    shaped = utf8_ok & text.rlike(_OBJECT_SHAPE)
-    parsed = F.when(shaped, F.try_parse_json(text))
-    keys = F.when(parsed.isNotNull(), F.json_object_keys(text))
-    only_field = (F.size(keys) == 0) | ((F.size(keys) == 1) & (F.element_at(keys, 1) == F.lit(field)))
-    member = F.try_variant_get(parsed, f"$.{field}", "variant")
-    kind = F.schema_of_variant(member)
-    as_long = F.try_variant_get(parsed, f"$.{field}", "bigint")
-    numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE")) | (kind == F.lit("FLOAT"))
+    raw = F.col(col)
+    keep = list(df.columns)
+    a = df.withColumn("_jc_text", raw.cast("string"))
+    a = a.withColumn("_jc_clean", F.regexp_extract(F.col("_jc_text"), _CLEAN, 1))
+    clean = F.coalesce(F.col("_jc_clean") != F.lit(""), F.lit(False))
+    b = a.withColumn(
+        "_jc_parsed",
+        F.when(
+            ~clean & F.is_valid_utf8(F.col("_jc_text")) & F.col("_jc_text").rlike(_OBJECT_SHAPE),
+            F.try_parse_json(F.col("_jc_text")),
+        ),
+    )
+    c = b.withColumns(
+        {
+            "_jc_keys": F.when(F.col("_jc_parsed").isNotNull(), F.json_object_keys(F.col("_jc_text"))),
+            "_jc_member": F.try_variant_get(F.col("_jc_parsed"), f"$.{FIELD}", "variant"),
+        }
+    )
+    d = c.withColumns(
+        {
+            "_jc_kind": F.schema_of_variant(F.col("_jc_member")),
+            "_jc_long": F.try_variant_get(F.col("_jc_member"), "$", "bigint"),
+        }
+    )
+    kind = F.col("_jc_kind")
+    keys = F.col("_jc_keys")
+    only_field = (F.size(keys) == 0) | ((F.size(keys) == 1) & (F.element_at(keys, 1) == F.lit(FIELD)))
+    numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     value_ok = (
-        member.isNull()
+        F.col("_jc_member").isNull()
         | (kind == F.lit("VOID"))
-        | ((numeric | (kind == F.lit("STRING"))) & as_long.isNotNull())
+        | ((numeric | (kind == F.lit("STRING"))) & F.col("_jc_long").isNotNull())
     )
     empty = raw.isNull() | (F.octet_length(raw) == 0)
-    reason = (
-        F.when(empty, F.lit(None).cast("string"))
-        .when(parsed.isNull() | keys.isNull(), F.lit("malformed"))
-        .when(~only_field, F.lit("unknown_field"))
-        .when(~value_ok, F.lit("bad_type"))
+    e = d.withColumns(
+        {
+            "_jc_empty": empty,
+            prefix + "reason": F.when(empty | clean, F.lit(None).cast("string"))
+            .when(F.col("_jc_parsed").isNull() | keys.isNull(), F.lit("malformed"))
+            .when(~only_field, F.lit("unknown_field"))
+            .when(~value_ok, F.lit("bad_type")),
+        }
     )
-    status = F.when(empty, F.lit(EMPTY)).when(reason.isNotNull(), F.lit(INVALID)).otherwise(F.lit(OK))
-    count = F.when(status == F.lit(OK), as_long)
-    return {"count": count, "status": status, "reason": reason}
-
-
-def with_count_decode(df, col: str = "value", prefix: str = ""):
-    """Add ``count``, ``status`` and ``reason`` columns decoded from ``col``.
-
-    The three are computed in one projection so the parse is shared.
-    """
-    cols = count_fields(col)
-    staged = df.withColumn("_count_status", F.struct(cols["count"].alias("c"), cols["status"].alias("s"), cols["reason"].alias("r")))
-    return staged.select(
-        *[c for c in df.columns],
-        F.col("_count_status.c").alias(prefix + "count"),
-        F.col("_count_status.s").alias(prefix + "status"),
-        F.col("_count_status.r").alias(prefix + "reason"),
+    f = e.withColumn(
+        prefix + "status",
+        F.when(F.col("_jc_empty"), F.lit(EMPTY)).when(F.col(prefix + "reason").isNotNull(), F.lit(INVALID)).otherwise(F.lit(OK)),
+    )
+    g = f.withColumn(
+        prefix + "count",
+        F.when(clean, F.col("_jc_clean").cast("bigint")).when(F.col(prefix + "status") == F.lit(OK), F.col("_jc_long")),
     )
+    # The decoded fields leave through a one-row generator: filters on them are
+    # then evaluated above it, on computed values, instead of being rewritten
+    # into the decode expressions and run a second time below.
+    fields = F.struct(*[F.col(prefix + n).alias(prefix + n) for n in ("count", "status", "reason")])
+    return g.select(*keep, F.inline(F.array(fields)))
 
 
 def count_json(col: str | Column) -> Column:

@@ -22,13 +22,17 @@ from keyline.sources.envelope import POSITION, dedupe_positions, key_text
 def count_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every record of a JSON count log with its decode.
 
+    Repeated positions are removed before decoding, so the decode runs spread
+    over the dedupe's shuffle partitions; the payloads are a few bytes, so
+    shuffling them instead of decoded columns costs nothing extra.
+
     Columns: topic, partition, offset, timestamp, key (bytes), key_text,
     value (bytes), count, status (ok/empty/invalid), reason.
     """
-    df = jsoncount.with_count_decode(
-        log.select("topic", "partition", "offset", "timestamp", "key", "value"), "value"
-    ).withColumn("key_text", key_text("key"))
-    return dedupe_positions(df) if dedupe else df
+    df = log.select("topic", "partition", "offset", "timestamp", "key", "value")
+    if dedupe:
+        df = dedupe_positions(df)
+    return jsoncount.with_count_decode(df, "value").withColumn("key_text", key_text("key"))
 
 
 def decoded_counts(log: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -116,11 +116,22 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topics: str, starting
 def dedupe_positions(df: DataFrame, position: list[str] | None = None) -> DataFrame:
     """Keep one row per log position.
 
-    Rows sharing a position are copies a sink wrote again.  The shuffle is keyed
-    on the position, which is unique per record, so no single key can skew it.
-    Decode and project before calling this so only the needed columns move.
+    Rows sharing a position are copies a sink wrote again: identical in every
+    column.  So a ``distinct`` over the projected columns keeps exactly one row
+    per position, and it plans as a hash aggregate with map-side combining
+    (``dropDuplicates`` would keep ``first()`` of binary columns, which forces a
+    sort-based aggregate).  The shuffle is keyed on whole rows that include the
+    position, which is unique per record, so no key can skew it.  Project to
+    the needed columns first so only those move.  Streams use
+    ``dropDuplicates`` on the position, whose state holds positions only.
     """
-    return df.dropDuplicates(position or POSITION)
+    cols = position or POSITION
+    if df.isStreaming:
+        return df.dropDuplicates(cols)
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot dedupe without position columns {missing}")
+    return df.distinct()
 
 
 def key_text(col: str | Column = "key") -> Column:
