@@ -47,9 +47,14 @@ def zigzag_varint(col: str | Column) -> Column:
     zz = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
     pieces = []
     for i in range(10):
-        rest = F.shiftrightunsigned(zz, 7 * (i + 1))
         group = F.shiftrightunsigned(zz, 7 * i).bitwiseAND(F.lit(0x7F))
-        byte = F.when(rest != 0, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+        if i < 9:
+            rest = F.shiftrightunsigned(zz, 7 * (i + 1))
+            byte = F.when(rest != 0, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+        else:
+            # The tenth group holds the top bit only; JVM shifts are taken mod 64,
+            # so there is no "rest" to test beyond it.
+            byte = group
         piece = F.lpad(F.hex(byte), 2, "0")
         if i > 0:
             piece = F.when(F.shiftrightunsigned(zz, 7 * i) != 0, piece)
