@@ -1,7 +1,9 @@
 import datetime
+import glob
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
@@ -64,5 +66,10 @@ def write_log(spark, folder, name, rows, files=1):
     if files == 1:
         df.coalesce(1).write.parquet(path)
     else:
-        df.repartitionByRange(files, "offset").write.parquet(path)
+        df.repartitionByRange(files, "offset").sortWithinPartitions("offset").write.parquet(path)
+        # Files arrive in offset order, as segments of a log do: give them rising times.
+        parts = sorted(glob.glob(f"{path}/part-*.parquet"))
+        base = time.time() - 1000
+        for i, f in enumerate(parts):
+            os.utime(f, (base + 10 * i, base + 10 * i))
     return path
