@@ -5,10 +5,12 @@ total -- would put every row of that key into one task.  Instead:
 
 1. Rows get a coarse *bucket*: the leading order columns plus the integer
    order column cut into ranges of ``width``.
-2. Each bucket is totalled (a partial + final hash aggregate), and the totals
-   are accumulated across buckets.  There are ``rows / width`` totals at most.
-3. Inside each bucket a window of bounded size gives the within-bucket
-   running value, and the bucket's base is joined on.
+2. Rows are shuffled once by bucket.  Inside each bucket a window of bounded
+   size gives the within-bucket running value.
+3. From the same shuffled rows each bucket is totalled and the totals are
+   accumulated across buckets (there are ``rows / width`` of them at most);
+   each bucket's base is joined back on.  Both branches share the one
+   exchange, so the input is read and shuffled once.
 
 The shape holds for a key with a third of all rows: its buckets spread over
 tasks.  The bucket columns must order rows the same way the full order does.
@@ -50,10 +52,6 @@ def running(
     b = df.withColumn("_bucket", F.floor(F.col(bucket_on) / F.lit(width)).cast("bigint"))
     coarse = keys + lead + ["_bucket"]
 
-    totals = b.groupBy(*coarse).agg(agg(value).alias("_bucket_total"))
-    across = Window.partitionBy(*keys).orderBy(*(lead + ["_bucket"])).rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*coarse, agg("_bucket_total").over(across).alias("_base"))
-
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*coarse).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     inner = b.withColumn("_within", agg(value).over(within))
@@ -61,7 +59,25 @@ def running(
         strictly = Window.partitionBy(*coarse).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         inner = inner.withColumn("_within_before", agg(value).over(strictly))
 
-    joined = inner.join(bases, coarse, "inner")
+    # Bucket totals are read off the window's own output (the inclusive running
+    # value at each bucket's last row), so both branches consume the one
+    # exchange of rows by bucket and Spark reuses it: the input is read once.
+    if inclusive:
+        incl = "_within"
+    else:
+        whole = Window.partitionBy(*coarse).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        inner = inner.withColumn("_within_incl", agg(value).over(whole))
+        incl = "_within_incl"
+    last = F.max_by(incl, F.struct(*order)) if how == "sum" else F.max(incl)
+    totals = inner.groupBy(*coarse).agg(last.alias("_bucket_total"))
+    across = Window.partitionBy(*keys).orderBy(*(lead + ["_bucket"])).rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*coarse, agg("_bucket_total").over(across).alias("_base"))
+
+    # Null-safe equality infers no not-null filters, so both sides keep one
+    # identical input plan and Spark reuses its exchange instead of reading twice.
+    renamed = bases.select(*[F.col(c).alias(f"_b_{c}") for c in coarse], "_base")
+    cond = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in coarse]
+    joined = inner.join(renamed, cond, "inner").drop(*[f"_b_{c}" for c in coarse])
 
     def combine(part: str):
         if how == "sum":
@@ -71,7 +87,7 @@ def running(
     joined = joined.withColumn(out, combine("_within"))
     if before_out:
         joined = joined.withColumn(before_out, combine("_within_before")).drop("_within_before")
-    return joined.drop("_bucket", "_base", "_within")
+    return joined.drop("_bucket", "_base", "_within", "_within_incl")
 
 
 def running_count(df: DataFrame, out: str, keys: list[str], order: list[str], bucket_on: str, width: int = DEFAULT_WIDTH) -> DataFrame:
