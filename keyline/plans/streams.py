@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators import records
+from keyline.operators import audits, records
 from keyline.session import run_folder
 from keyline.sources.envelope import read_log_stream
 from keyline.streaming import jobs, processors, runner
@@ -26,11 +26,19 @@ def _stream(spark: SparkSession, folder: str, glob: str, topic: str | None = Non
     return read_log_stream(spark, folder, glob, topic, max_files)
 
 
-def _run(df: DataFrame, run: str, batches: int | None = None, **kwargs) -> None:
-    if batches is None:
-        runner.run_to_end(df, f"{run}/checkpoint", **kwargs)
-    else:
+def _run(df: DataFrame, run: str, batches: int | None = None, metrics: bool = False, **kwargs) -> None:
+    spark = df.sparkSession
+    if batches is not None:
         runner.run_batches(df, f"{run}/checkpoint", batches, **kwargs)
+    elif metrics:
+        runner.run_with_metrics(spark, df, f"{run}/checkpoint", f"{run}/metrics", **kwargs)
+    else:
+        runner.run_to_end(df, f"{run}/checkpoint", **kwargs)
+
+
+def batch_metrics(spark: SparkSession, run: str) -> DataFrame:
+    """Per-batch metrics a job recorded (observation, metric, value per batch id)."""
+    return spark.read.parquet(f"{run}/metrics")
 
 
 # ----------------------------------------------------------------------------
@@ -129,8 +137,8 @@ def word_count_publish(spark: SparkSession, folder: str, glob: str = LINE_LOG, m
     if tap:
         once = once.observe("input_tap", F.count(F.lit(1)).alias("records"))
     words = records.tokens(records.text_lines(once))
-    out = jobs.running_word_counts(words)
-    _run(out, run, path=f"{run}/out")
+    out = jobs.running_word_counts(audits.tap(words, "words_published"))
+    _run(out, run, metrics=True, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out").select("word", "partition", "offset", "pos", "n", "value")
 
 
@@ -147,7 +155,7 @@ def text_topic_copy(spark: SparkSession, folder: str, topic: str = "lines-raw",
     """Every record of a text topic copied once, bytes unchanged, into an output topic (file sink, exactly once)."""
     run = run or run_folder(spark, "text_topic_copy")
     out = jobs.copy_topic(_stream(spark, folder, glob, topic, max_files), out_topic)
-    _run(out, run, path=f"{run}/out")
+    _run(out, run, metrics=True, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
@@ -155,7 +163,7 @@ def line_split_publish(spark: SparkSession, folder: str, out_topic: str = "lines
     """One published record per case-preserved word of each line."""
     run = run_folder(spark, "line_split_publish")
     out = jobs.split_to_topic(_stream(spark, folder, LINE_LOG, "lines-raw"), out_topic)
-    _run(out, run, path=f"{run}/out")
+    _run(out, run, metrics=True, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 

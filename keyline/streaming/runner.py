@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -76,3 +78,66 @@ def run_batches(df: DataFrame, checkpoint: str, batches: int, **kwargs) -> Strea
     finally:
         q.stop()
     return q
+
+
+class BatchMetrics(StreamingQueryListener):
+    """Collects each micro-batch's observed metrics (from ``DataFrame.observe``) for one query.
+
+    Progress events arrive on the driver, once per batch, whatever the sink;
+    :meth:`write` stores them as a table (query run id, batch id, metric name,
+    value) next to the job's output.
+    """
+
+    def __init__(self):
+        self.rows: list[tuple[str, int, str, str, int]] = []
+        self._lock = threading.Lock()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        for name, row in (p.observedMetrics or {}).items():
+            for field, value in row.asDict().items():
+                with self._lock:
+                    self.rows.append((str(p.runId), int(p.batchId), name, field, int(value or 0)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def wait_for(self, q: StreamingQuery, timeout_s: float = 30.0) -> None:
+        """Wait until progress events up to the query's last batch have arrived (delivery is asynchronous)."""
+        import time
+
+        last = q.lastProgress
+        if not last or not last.get("observedMetrics"):
+            return
+        run_id, batch_id = str(last["runId"]), int(last["batchId"])
+        deadline = time.monotonic() + timeout_s
+        while time.monotonic() < deadline:
+            with self._lock:
+                if any(r[0] == run_id and r[1] >= batch_id for r in self.rows):
+                    return
+            time.sleep(0.05)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        with self._lock:
+            rows = list(self.rows)
+        df = spark.createDataFrame(rows, "run_id STRING, batch_id BIGINT, observation STRING, metric STRING, value BIGINT")
+        df.write.mode("append").parquet(path)
+
+
+def run_with_metrics(spark: SparkSession, df: DataFrame, checkpoint: str, metrics_path: str, **kwargs) -> StreamingQuery:
+    """:func:`run_to_end` while recording the per-batch observed metrics to ``metrics_path``."""
+    listener = BatchMetrics()
+    spark.streams.addListener(listener)
+    try:
+        q = run_to_end(df, checkpoint, **kwargs)
+        listener.wait_for(q)
+    finally:
+        spark.streams.removeListener(listener)
+    listener.write(spark, metrics_path)
+    return q

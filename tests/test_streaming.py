@@ -74,3 +74,18 @@ def test_topic_copy_restart_neither_loses_nor_repeats(spark, folder):
     out = streams.text_topic_copy(spark, staged, glob="*.parquet", max_files=1, run=run).collect()
     assert sorted((r.partition, r.offset) for r in out) == sorted({(p, o) for p, o, _, _ in recs})
     assert {r.offset: bytes(r.value) for r in out}[5] == b"\xff"
+
+
+def test_tap_counts_input_records_per_batch(spark, folder):
+    recs = [(0, i, None, None if i % 4 == 0 else f"w{i % 3} x") for i in range(40)] + [(0, 3, None, "w0 x")]
+    write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"), files=2)
+    run = run_folder(spark, "test_tap")
+    out = streams.word_count_publish(spark, f"{folder}/line_log.parquet", glob="*.parquet", max_files=1, run=run, tap=True)
+    metrics = streams.batch_metrics(spark, run)
+    taps = [r.value for r in metrics.where("observation = 'input_tap' AND metric = 'records'").collect()]
+    assert sum(taps) == 40
+    last = {}
+    for r in out.collect():
+        last[r.word] = max(last.get(r.word, 0), r.n)
+        assert bytes(r.value) == r.n.to_bytes(8, "big")
+    assert last == {"w0": 10, "w1": 10, "w2": 10, "x": 30}
