@@ -19,30 +19,30 @@ from keyline.sources.envelope import POSITION, dedupe_positions, key_text
 # JSON count records
 
 
-def count_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def count_records(log: DataFrame, dedupe: bool = True, with_time: bool = False) -> DataFrame:
     """Every record of a JSON count log with its decode.
 
+    Columns: topic, partition, offset, key (bytes), key_text, value (bytes),
+    count, status (ok/empty/invalid), reason, and timestamp when ``with_time``.
     Repeated positions are removed before decoding, so the decode runs spread
-    over the dedupe's shuffle partitions; the payloads are a few bytes, so
-    shuffling them instead of decoded columns costs nothing extra.
-
-    Columns: topic, partition, offset, timestamp, key (bytes), key_text,
-    value (bytes), count, status (ok/empty/invalid), reason.
+    over the dedupe's shuffle partitions.  The dedupe groups by every column it
+    sees, so only the needed columns are projected into it.
     """
-    df = log.select("topic", "partition", "offset", "timestamp", "key", "value")
+    cols = ["topic", "partition", "offset", "key", "value"] + (["timestamp"] if with_time else [])
+    df = log.select(*cols)
     if dedupe:
         df = dedupe_positions(df)
     return jsoncount.with_count_decode(df, "value").withColumn("key_text", key_text("key"))
 
 
-def decoded_counts(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def decoded_counts(log: DataFrame, dedupe: bool = True, with_time: bool = False) -> DataFrame:
     """Records whose value decodes (status ok); count may still be null."""
-    return count_records(log, dedupe).where(F.col("status") == F.lit(jsoncount.OK))
+    return count_records(log, dedupe, with_time).where(F.col("status") == F.lit(jsoncount.OK))
 
 
-def kept_counts(log: DataFrame, keyed: bool = True) -> DataFrame:
+def kept_counts(log: DataFrame, keyed: bool = True, with_time: bool = False) -> DataFrame:
     """Decoded records with a non-null count, and a non-null key when ``keyed``."""
-    df = decoded_counts(log).where(F.col("count").isNotNull())
+    df = decoded_counts(log, with_time=with_time).where(F.col("count").isNotNull())
     if keyed:
         df = df.where(F.col("key").isNotNull())
     return df
@@ -88,19 +88,22 @@ def running_total(counts: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataF
 # Text lines and words
 
 
-def text_lines(log: DataFrame, keep_null: bool = False) -> DataFrame:
+def text_lines(log: DataFrame, keep_null: bool = False, with_key: bool = True, with_time: bool = False) -> DataFrame:
     """Records of a text log decoded as UTF-8 (invalid bytes become U+FFFD).
 
-    Columns: topic, partition, offset, timestamp, key (bytes), key_text, line.
-    Null values are dropped unless ``keep_null``.
+    Columns: topic, partition, offset, line, then key (bytes) and key_text
+    when ``with_key``, and timestamp when ``with_time``.  Null values are
+    dropped unless ``keep_null``.  Only these columns enter the dedupe shuffle.
     """
-    df = log.select(
-        "topic", "partition", "offset", "timestamp", "key",
-        key_text("key").alias("key_text"), text.utf8_text("value").alias("line"),
-    )
+    cols = ["topic", "partition", "offset", "value"] + (["key"] if with_key else []) + (["timestamp"] if with_time else [])
+    df = log.select(*cols)
     if not keep_null:
-        df = df.where(F.col("line").isNotNull())
-    return dedupe_positions(df)
+        df = df.where(F.col("value").isNotNull())
+    df = dedupe_positions(df)
+    df = df.withColumn("line", text.utf8_text("value")).drop("value")
+    if with_key:
+        df = df.withColumn("key_text", key_text("key"))
+    return df
 
 
 def quoted_lines(log: DataFrame) -> DataFrame:

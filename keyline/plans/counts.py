@@ -217,7 +217,7 @@ def custom_format_roundtrip(spark: SparkSession, folder: str, fmt: PayloadFormat
     Returns one row per decoded record: partition, offset, key, count, the
     count read back and whether the two agree (null counts stay null).
     """
-    decoded = records.kept_counts(log(spark, folder, COUNT_LOG), keyed=False)
+    decoded = records.kept_counts(log(spark, folder, COUNT_LOG), keyed=False, with_time=True)
     encoded = user.encode_with(decoded.select("topic", "partition", "offset", "timestamp", "key", "key_text", "count"), fmt, "count", "value")
     base = run_folder(spark, "custom_format_roundtrip")
     encoded.select(*ENVELOPE_COLUMNS[:1], "value", F.lit("counts-long").alias("topic"), "partition", "offset", "timestamp",

@@ -17,12 +17,12 @@ RAW = "lines-raw"
 QUOTED = "lines-quoted"
 
 
-def raw_lines(spark: SparkSession, folder: str, topic: str = RAW) -> DataFrame:
-    return records.text_lines(log(spark, folder, LINE_LOG, topic))
+def raw_lines(spark: SparkSession, folder: str, topic: str = RAW, with_key: bool = True, with_time: bool = False) -> DataFrame:
+    return records.text_lines(log(spark, folder, LINE_LOG, topic), with_key=with_key, with_time=with_time)
 
 
-def raw_words(spark: SparkSession, folder: str, lower: bool = True) -> DataFrame:
-    return records.tokens(raw_lines(spark, folder), lower=lower)
+def raw_words(spark: SparkSession, folder: str, lower: bool = True, with_key: bool = False) -> DataFrame:
+    return records.tokens(raw_lines(spark, folder, with_key=with_key), lower=lower)
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,18 +42,18 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_map_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per case-preserved token, keeping the record key and token order."""
-    w = raw_words(spark, folder, lower=False)
+    w = raw_words(spark, folder, lower=False, with_key=True)
     return w.select(F.col("key_text").alias("key"), "partition", "offset", "pos", F.col("word").alias("token"))
 
 
 def line_split_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's list of case-preserved word tokens."""
-    return raw_lines(spark, folder).select("partition", "offset", text.split_words("line").alias("tokens"))
+    return raw_lines(spark, folder, with_key=False).select("partition", "offset", text.split_words("line").alias("tokens"))
 
 
 def lowercase_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line folded to lower case with the Unicode default mapping."""
-    return raw_lines(spark, folder).select("partition", "offset", text.fold_case("line").alias("line"))
+    return raw_lines(spark, folder, with_key=False).select("partition", "offset", text.fold_case("line").alias("line"))
 
 
 def text_payload_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def json_text_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_all_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over plain and JSON-quoted lines together."""
-    plain = raw_lines(spark, folder).select("partition", "offset", "line")
+    plain = raw_lines(spark, folder, with_key=False).select("partition", "offset", "line")
     quoted = records.quoted_lines(log(spark, folder, LINE_LOG, QUOTED)).where("valid").select("partition", "offset", "line")
     return records.word_count(records.tokens(plain.unionByName(quoted)))
 
@@ -95,7 +95,7 @@ def word_count_snapshots_publish(spark: SparkSession, folder: str, interval_us:
     Snapshot records are published keyed by word with the count as decimal
     text, stamped with the snapshot time, and returned.
     """
-    lines = raw_lines(spark, folder)
+    lines = raw_lines(spark, folder, with_key=False, with_time=True)
     recs = lines.select(
         "partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
         text.split_words(text.fold_case("line")).alias("word"),

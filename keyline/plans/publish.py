@@ -94,7 +94,7 @@ def bounded_topic_scan(spark: SparkSession, folder: str, topic: str = "lines-quo
 
 def text_drain_render(spark: SparkSession, folder: str, topic: str = "lines-raw") -> DataFrame:
     """Every record present in a text topic, rendered as a receipt line with its position."""
-    df = records.text_lines(log(spark, folder, "line_log", topic), keep_null=True)
+    df = records.text_lines(log(spark, folder, "line_log", topic), keep_null=True, with_key=False)
     return df.select(
         "topic", "partition", "offset",
         render.receipt(F.col("line"), F.col("topic"), F.col("partition"), F.col("offset")).alias("line"),
