@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from keyline.functions import binary, jsoncount, text
 from keyline.operators import audits, prefix, records
 from keyline.sources.envelope import dedupe_positions, key_text
-from keyline.streaming.state import RunningCount, RunningSum
+from keyline.streaming.state import STORED_TOTAL, RunningSum, running_count_fn, running_sum_fn
 
 
 # ----------------------------------------------------------------------------
@@ -75,15 +75,28 @@ RUNNING_SUM_SCHEMA = StructType(
 )
 
 
-def running_sums(stream: DataFrame) -> DataFrame:
-    """Every kept record with its key's running sum, carried in durable keyed state across batches."""
+def running_sums(stream: DataFrame, processor: bool = False) -> DataFrame:
+    """Every kept record with its key's running sum, carried in durable keyed state across batches.
+
+    By default the state travels with each key's Arrow batch
+    (``applyInPandasWithState``); ``processor=True`` uses the
+    transform-with-state processor instead.
+    """
     kept = kept_count_stream(stream).select(F.col("key_text").alias("key"), "partition", "offset", "count")
     cols = [f.name for f in RUNNING_SUM_SCHEMA.fields]
-    return kept.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=RunningSum("count", ["partition", "offset"], "running_sum", cols),
+    if processor:
+        return kept.groupBy("key").transformWithStateInPandas(
+            statefulProcessor=RunningSum("count", ["partition", "offset"], "running_sum", cols),
+            outputStructType=RUNNING_SUM_SCHEMA,
+            outputMode="Append",
+            timeMode="None",
+        )
+    return kept.groupBy("key").applyInPandasWithState(
+        running_sum_fn("count", ["partition", "offset"], "running_sum", cols),
         outputStructType=RUNNING_SUM_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
+        stateStructType=STORED_TOTAL,
+        outputMode="append",
+        timeoutConf="NoTimeout",
     )
 
 
@@ -137,11 +150,12 @@ OCCURRENCE_SCHEMA = StructType(
 def running_word_counts(words: DataFrame) -> DataFrame:
     """Every word occurrence with the word's count so far, in durable keyed state; value = n as 8 bytes."""
     cols = [f.name for f in OCCURRENCE_SCHEMA.fields]
-    counted = words.select("word", "partition", "offset", "pos").groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(["partition", "offset", "pos"], "n", cols),
+    counted = words.select("word", "partition", "offset", "pos").groupBy("word").applyInPandasWithState(
+        running_count_fn(["partition", "offset", "pos"], "n", cols),
         outputStructType=OCCURRENCE_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
+        stateStructType=STORED_TOTAL,
+        outputMode="append",
+        timeoutConf="NoTimeout",
     )
     return counted.withColumn("value", binary.long_to_be8("n"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -80,3 +81,38 @@ class RunningCount(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# ----------------------------------------------------------------------------
+# The same running values with applyInPandasWithState: the key's stored value
+# travels with its Arrow batch instead of being fetched call by call.
+
+STORED_TOTAL = "total BIGINT"
+
+
+def running_sum_fn(value: str, order: list[str], out: str, columns: list[str]):
+    """A ``(key, batches, state)`` function emitting each row with its key's running sum of ``value``."""
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
+        start = int(state.get[0]) if state.exists else 0
+        sums = accumulate(pdf[value].tolist(), start)
+        state.update((sums[-1],))
+        pdf[out] = pd.array(sums, dtype="Int64")
+        yield pdf[columns]
+
+    return fn
+
+
+def running_count_fn(order: list[str], out: str, columns: list[str]):
+    """A ``(key, batches, state)`` function numbering each key's rows after those of earlier batches."""
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
+        start = int(state.get[0]) if state.exists else 0
+        n = len(pdf)
+        pdf[out] = pd.array(range(start + 1, start + n + 1), dtype="Int64")
+        state.update((start + n,))
+        yield pdf[columns]
+
+    return fn
