@@ -170,19 +170,18 @@ def json_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fan_out_two_sinks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the log once and feed two outputs: an unchanged copy and a decoded (key, count) table.
+    """Read the log once, as a stream, and feed two outputs: an unchanged copy and a decoded (key, count) table.
 
-    The deduplicated input is persisted once and both writes read from it.
-    Returns one row per output with the records written, read back.
+    Each micro-batch (one row per position) is persisted once and both outputs
+    are written from it.  Returns one row per output with the records written,
+    read back.
     """
+    from keyline.sources.envelope import read_table_stream
+    from keyline.streaming import jobs, runner
+
     base = run_folder(spark, "fan_out_two_sinks")
-    src = dedupe_positions(log(spark, folder, COUNT_LOG)).persist()
-    try:
-        src.write.parquet(f"{base}/copy")
-        decoded = jsoncount.with_count_decode(src, "value").where(F.col("status") == F.lit(jsoncount.OK))
-        decoded.select(records.key_text("key").alias("key"), "count").write.parquet(f"{base}/counts")
-    finally:
-        src.unpersist()
+    stream = dedupe_positions(read_table_stream(spark, folder, f"{COUNT_LOG}.parquet"))
+    runner.run_to_end(stream, f"{base}/checkpoint", sink=jobs.fan_out_writer(f"{base}/copy", f"{base}/counts"))
     copy = spark.read.parquet(f"{base}/copy").agg(F.count(F.lit(1)).alias("records")).withColumn("output", F.lit("copy"))
     counts_out = spark.read.parquet(f"{base}/counts").agg(F.count(F.lit(1)).alias("records")).withColumn("output", F.lit("counts"))
     return copy.unionByName(counts_out).select("output", "records")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyline.operators import audits, records
 from keyline.session import run_folder
-from keyline.sources.envelope import read_log_stream
+from keyline.sources.envelope import read_log_stream, read_table_stream
 from keyline.streaming import jobs, processors, runner
 
 COUNT_LOG = "count_log.parquet"
@@ -23,7 +23,9 @@ LINE_LOG = "line_log.parquet"
 
 
 def _stream(spark: SparkSession, folder: str, glob: str, topic: str | None = None, max_files: int | None = None) -> DataFrame:
-    return read_log_stream(spark, folder, glob, topic, max_files)
+    if "*" in glob:
+        return read_log_stream(spark, folder, glob, topic, max_files)
+    return read_table_stream(spark, folder, glob, topic, max_files)
 
 
 def _run(df: DataFrame, run: str, batches: int | None = None, metrics: bool = False, **kwargs) -> None:

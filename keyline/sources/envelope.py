@@ -96,6 +96,22 @@ def read_log_stream(
     return df
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked of the path's own file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, topic: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the envelope table ``<folder>/<name>``, stored either as a folder of files or as one file."""
+    path = f"{folder}/{name}"
+    if is_directory(spark, path):
+        return read_log_stream(spark, path, "*.parquet", topic, max_files_per_trigger)
+    return read_log_stream(spark, folder, name, topic, max_files_per_trigger)
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topics: str, starting: str = "earliest", **options: str) -> DataFrame:
     """Read topics from a Kafka-compatible broker; rows already have the envelope schema.
 

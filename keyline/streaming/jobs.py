@@ -205,3 +205,25 @@ def word_counts(stream: DataFrame) -> DataFrame:
     """Streaming lower-cased word counts (state in the state store); update mode emits changed words."""
     return records.word_count(text_words(stream))
 
+
+
+def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink feeding two outputs from one read of each micro-batch.
+
+    The batch is persisted once, written unchanged to ``copy_path`` and, decoded
+    to (key, count) for values that decode, to ``counts_path``.  Each output is
+    written under the batch id, so a replayed batch replaces its own files.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            kept.write.mode("overwrite").parquet(f"{copy_path}/batch_id={batch_id}")
+            decoded = jsoncount.with_count_decode(kept, "value").where(F.col("status") == F.lit(jsoncount.OK))
+            decoded.select(key_text("key").alias("key"), "count").write.mode("overwrite").parquet(
+                f"{counts_path}/batch_id={batch_id}"
+            )
+        finally:
+            kept.unpersist()
+
+    return write

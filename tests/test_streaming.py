@@ -89,3 +89,13 @@ def test_tap_counts_input_records_per_batch(spark, folder):
         last[r.word] = max(last.get(r.word, 0), r.n)
         assert bytes(r.value) == r.n.to_bytes(8, "big")
     assert last == {"w0": 10, "w1": 10, "w2": 10, "x": 30}
+
+
+def test_fan_out_reads_once_and_feeds_both_outputs(spark, folder):
+    from keyline.operators import records
+    from keyline.plans.tables import log
+
+    _staged_counts(spark, folder, files=1)
+    got = {r.output: r.records for r in counts.fan_out_two_sinks(spark, folder).collect()}
+    whole = records.count_records(log(spark, folder, "count_log"))
+    assert got == {"copy": whole.count(), "counts": whole.where("status = 'ok'").count()}
