@@ -92,3 +92,31 @@ def commit_rows(positions: DataFrame, metadata: str | None = None) -> DataFrame:
         F.current_timestamp().alias("committed_at"),
         F.lit(metadata).cast("string").alias("metadata"),
     )
+
+
+def commit_regressions(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Commits that moved a group's position back (a reset), with the records it makes the group read again.
+
+    Commits of one (group, topic, partition) are ordered by time, ties by
+    offset.  A regression is a commit below the one before it; ``reread``
+    counts the distinct record offsets in ``[committed_offset, previous)``.
+    The commit log is small per partition, so its window is cheap; positions
+    are matched to the few regressions of their partition through a
+    size-checked broadcast and counted map-side.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*GROUP_POSITION).orderBy("committed_at", "committed_offset")
+    steps = commits.select(*GROUP_POSITION, "committed_at", "committed_offset", F.lag("committed_offset").over(w).alias("previous_offset"))
+    back = steps.where(F.col("committed_offset") < F.col("previous_offset"))
+    positions = dedupe_positions(log.select(*POSITION))
+    marks = sized_broadcast(back.select("topic", "partition", "group_id", "committed_at", "committed_offset", "previous_offset"))
+    reread = (
+        positions.join(marks, ["topic", "partition"])
+        .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
+        .groupBy(*GROUP_POSITION, "committed_at").agg(F.count(F.lit(1)).alias("reread"))
+    )
+    return back.join(reread, GROUP_POSITION + ["committed_at"], "left").select(
+        *GROUP_POSITION, "committed_at", "previous_offset", "committed_offset",
+        F.coalesce("reread", F.lit(0)).cast("bigint").alias("reread"),
+    )

@@ -248,3 +248,25 @@ def long_payload_decode_rows(payloads: DataFrame) -> DataFrame:
 
 def count_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "count_readings").select("reading_id", jsoncount.count_json("count").alias("json"))
+
+
+def avro_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and reason, how many framed Avro records fail to decode as the topic's count or adherence type.
+
+    Each topic's records decode against the reader type its consumers use
+    (counts, or adherence records on the mixed topic, where count records
+    are valid too); the failures are grouped by reason.
+    """
+    reg = registry(spark, folder)
+    src = _avro_records(spark, folder, None)
+    counts_side = avro_records.decode(src.where(F.col("topic") != "adherence-in"), reg, reg[COUNT_SCHEMA_ID], "auto")
+    mixed = src.where(F.col("topic") == "adherence-in").withColumn("_sid", avro_records.registry_id(F.col("value")))
+    adherence = avro_records.decode(mixed.where(F.col("_sid").isNull() | (F.col("_sid") != COUNT_SCHEMA_ID)), reg, reg[ADHERENCE_SCHEMA_ID], "registry_id", {ADHERENCE_SCHEMA_ID}, _adherence_names(reg[ADHERENCE_SCHEMA_ID]))
+    counts_in_mixed = avro_records.decode(mixed.where(F.col("_sid") == COUNT_SCHEMA_ID), reg, reg[COUNT_SCHEMA_ID], "registry_id", {COUNT_SCHEMA_ID})
+    errors = (
+        counts_side.select("topic", "error")
+        .unionByName(adherence.select("topic", "error"))
+        .unionByName(counts_in_mixed.select("topic", "error"))
+        .where(F.col("error").isNotNull())
+    )
+    return errors.groupBy("topic", F.col("error").alias("reason")).agg(F.count(F.lit(1)).alias("records"))

@@ -75,3 +75,8 @@ def resume_from_commits(spark: SparkSession, folder: str, group: str = "json-sum
     commit_log = run_folder(spark, "offset_commits")
     consumers.commit_rows(read_to.withColumn("group_id", F.lit(group))).write.mode("append").parquet(commit_log)
     return out
+
+
+def consumer_commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a consumer group's position backwards, and how many records each makes it re-read."""
+    return consumers.commit_regressions(table(spark, folder, "offset_commits"), all_logs(spark, folder))

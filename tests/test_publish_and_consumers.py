@@ -52,3 +52,16 @@ def test_lag_latest_commit_and_resume(spark, folder):
     assert {r.partition for r in consumers.resume_positions(commits, log, "g", "latest").collect()} == {0}
     resumed = sorted((r.partition, r.offset) for r in consumers.resume_from(log, consumers.resume_positions(commits, log, "g")).collect())
     assert resumed == [(0, 7), (0, 9), (1, 0), (1, 1)]
+
+
+def test_commit_regressions_count_reread_records(spark):
+    log = spark.createDataFrame(
+        envelope_rows([(0, o, "k", "v") for o in [0, 1, 2, 4, 5, 8]] + [(0, 4, "k", "v")], "t"),
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    commits = spark.createDataFrame(
+        [_commit("g", "t", 0, 6, 1), _commit("g", "t", 0, 2, 2), _commit("g", "t", 0, 9, 3), _commit("g", "t", 0, 8, 4)],
+        "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, metadata string",
+    )
+    got = sorted((r.previous_offset, r.committed_offset, r.reread) for r in consumers.commit_regressions(commits, log).collect())
+    assert got == [(6, 2, 3), (9, 8, 1)]
