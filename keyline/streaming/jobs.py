@@ -117,15 +117,19 @@ def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callab
             prev = []
         if prev:
             seq0, total0 = int(prev[0]["seq"]), int(prev[0]["total"])
-        rows = batch.select("partition", "offset", "count")
-        numbered = prefix.running_count(rows, "_seq", [], ["partition", "offset"], "offset", width)
-        summed = prefix.running(numbered, "count", "_total", [], ["partition", "offset"], "offset", "sum", True, width)
-        out = summed.select(
-            "partition", "offset", "count",
-            (F.col("_seq") + F.lit(seq0)).alias("seq"), (F.col("_total") + F.lit(total0)).alias("total"),
-        )
-        target = f"{path}/out/batch_id={batch_id}"
-        out.write.mode("overwrite").parquet(target)
+        # The batch feeds two running passes; persist it so its source is read once.
+        rows = batch.select("partition", "offset", "count").persist()
+        try:
+            numbered = prefix.running_count(rows, "_seq", [], ["partition", "offset"], "offset", width)
+            summed = prefix.running(numbered, "count", "_total", [], ["partition", "offset"], "offset", "sum", True, width)
+            out = summed.select(
+                "partition", "offset", "count",
+                (F.col("_seq") + F.lit(seq0)).alias("seq"), (F.col("_total") + F.lit(total0)).alias("total"),
+            )
+            target = f"{path}/out/batch_id={batch_id}"
+            out.write.mode("overwrite").parquet(target)
+        finally:
+            rows.unpersist()
         written = spark.read.parquet(target)
         end = written.agg(F.coalesce(F.max("seq"), F.lit(seq0)).alias("seq"), F.max_by("total", "seq").alias("total")).collect()[0]
         total_end = total0 if end["total"] is None else int(end["total"])
