@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions import avro, binary, jsoncount
+from keyline.functions import avro, binary
 from keyline.operators import avro_records, prefix, records
 from keyline.operators.joins import sized_broadcast
 from keyline.plans.tables import log, table
@@ -246,9 +246,6 @@ def long_payload_decode_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
-def count_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "count_readings").select("reading_id", jsoncount.count_json("count").alias("json"))
-
 
 def avro_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and reason, how many framed Avro records fail to decode as the topic's count or adherence type.

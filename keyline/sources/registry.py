@@ -8,7 +8,6 @@ with the decoding function, never the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyline.functions.avro import RecordSchema, UnsupportedSchema, fingerprint64, parse_schema
 
@@ -39,10 +38,3 @@ def fingerprint_table(spark: SparkSession, registry: dict[int, RecordSchema]) ->
     rows = [(sid, fingerprint64(s).hex()) for sid, s in sorted(registry.items())]
     return spark.createDataFrame(rows, "schema_id INT, fingerprint STRING")
 
-
-def schema_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/avro_schemas.parquet")
-
-
-def registry_ids(schemas: DataFrame) -> DataFrame:
-    return schemas.select(F.col("schema_id").cast("int").alias("schema_id"))

@@ -60,29 +60,6 @@ class RunningSum(StatefulProcessor):
         pass
 
 
-class RunningCount(StatefulProcessor):
-    """Occurrence number per grouping key in ``order``: the count so far, this row included."""
-
-    def __init__(self, order: list[str], out: str, columns: list[str]):
-        self.order = order
-        self.out = out
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", _TOTAL)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        start = int(self.seen.get()[0]) if self.seen.exists() else 0
-        n = len(pdf)
-        pdf[self.out] = pd.array(range(start + 1, start + n + 1), dtype="Int64")
-        self.seen.update((start + n,))
-        yield pdf[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
 # ----------------------------------------------------------------------------
 # The same running values with applyInPandasWithState: the key's stored value
 # travels with its Arrow batch instead of being fetched call by call.

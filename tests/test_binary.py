@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from keyline.functions import binary
 

@@ -1,7 +1,6 @@
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from keyline.functions import text
 
