@@ -9,7 +9,7 @@ from keyline.functions import avro, binary
 from keyline.operators import avro_records, prefix, records
 from keyline.operators.joins import sized_broadcast
 from keyline.plans.tables import log, table
-from keyline.session import run_folder
+from keyline.session import materialize, run_folder
 from keyline.sources import topics
 from keyline.sources.envelope import dedupe_positions, key_text
 from keyline.sources.registry import fingerprint_table, load_registry
@@ -88,7 +88,7 @@ def avro_running_total(spark: SparkSession, folder: str, topic: str = "counts-av
 
     Invalid frames are written to a quarantine table with raw bytes and a reason.
     """
-    df = decoded_avro_counts(spark, folder, topic, "registry_id")
+    df = materialize(decoded_avro_counts(spark, folder, topic, "registry_id"))
     quarantine = run_folder(spark, "avro_quarantine")
     df.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", F.col("error").alias("reason")).write.parquet(quarantine)
     good = df.where(F.col("error").isNull()).select(F.col("key_text").alias("key"), "partition", "offset", "count", "writer_id")
@@ -111,8 +111,8 @@ def adherence_mixed_ingest(spark: SparkSession, folder: str, topic: str = "adher
     src = _avro_records(spark, folder, topic).withColumn("_sid", avro_records.registry_id(F.col("value")))
     adherence_schema = reg[ADHERENCE_SCHEMA_ID]
     names = _adherence_names(adherence_schema)
-    adh = avro_records.decode(src.where(F.col("_sid") == ADHERENCE_SCHEMA_ID), reg, adherence_schema, "registry_id", {ADHERENCE_SCHEMA_ID}, names)
-    cnt = avro_records.decode(src.where(F.col("_sid") == COUNT_SCHEMA_ID), reg, reg[COUNT_SCHEMA_ID], "registry_id", {COUNT_SCHEMA_ID})
+    adh = materialize(avro_records.decode(src.where(F.col("_sid") == ADHERENCE_SCHEMA_ID), reg, adherence_schema, "registry_id", {ADHERENCE_SCHEMA_ID}, names))
+    cnt = materialize(avro_records.decode(src.where(F.col("_sid") == COUNT_SCHEMA_ID), reg, reg[COUNT_SCHEMA_ID], "registry_id", {COUNT_SCHEMA_ID}))
     other = src.where(F.col("_sid").isNull() | ~F.col("_sid").isin(ADHERENCE_SCHEMA_ID, COUNT_SCHEMA_ID)).withColumn(
         "error", F.when(F.col("_sid").isNull(), F.lit("bad header")).otherwise(F.lit("unknown or unexpected schema id"))
     )

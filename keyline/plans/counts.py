@@ -9,7 +9,7 @@ from keyline.functions import binary, jsoncount, render
 from keyline.operators import records, snapshots, user
 from keyline.operators.user import PayloadFormat
 from keyline.plans.tables import log
-from keyline.session import run_folder
+from keyline.session import materialize, run_folder
 from keyline.sources.envelope import ENVELOPE_COLUMNS, dedupe_positions
 
 COUNT_LOG = "count_log"
@@ -144,7 +144,7 @@ def json_keyed_running_sum(spark: SparkSession, folder: str) -> DataFrame:
     Invalid values are quarantined with raw bytes and a reason, and every
     decoded record is written to a text sink as ``[Consumed record]: key, count``.
     """
-    all_records = records.count_records(log(spark, folder, COUNT_LOG))
+    all_records = materialize(records.count_records(log(spark, folder, COUNT_LOG)))
     base = _quarantine_invalid(spark, all_records, "json_keyed_running_sum")
     decoded = all_records.where(F.col("status") == F.lit(jsoncount.OK))
     decoded.select(render.labelled("Consumed record", F.col("key_text"), F.col("count")).alias("value")).write.text(f"{base}/consumed")
@@ -158,7 +158,7 @@ def json_keyed_running_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """One running total over all keys in (partition, offset) order, reported after each record."""
-    all_records = records.count_records(log(spark, folder, COUNT_LOG))
+    all_records = materialize(records.count_records(log(spark, folder, COUNT_LOG)))
     _quarantine_invalid(spark, all_records, "json_running_total")
     kept = all_records.where((F.col("status") == F.lit(jsoncount.OK)) & F.col("count").isNotNull())
     out = records.running_total(kept)

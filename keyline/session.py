@@ -43,3 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/keyline/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For a decoded view that feeds several outputs (a result, a quarantine, a
+    side table): without it each output would repeat the scan, the dedupe
+    shuffle and the decode.  The checkpoint is reliable storage, so a lost
+    executor does not force the whole lineage to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
