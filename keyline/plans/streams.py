@@ -195,3 +195,25 @@ def custom_processor(spark: SparkSession, folder: str) -> DataFrame:
     out = processors.process(processors.feed_lines(lines), "feed", processors.FeedActivity(), processors.FEED_ACTIVITY)
     _run(out, run, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
+
+
+def stream_time_snapshots_stream(
+    spark: SparkSession, folder: str, interval_us: int = 3_600_000_000, glob: str = COUNT_LOG,
+    max_files: int | None = None, run: str | None = None,
+) -> DataFrame:
+    """Record-time snapshots of per-key counts on a live stream, counts kept per partition in durable state.
+
+    Gives the same rows as the batch plan however the input is batched, as
+    long as each partition's records arrive in offset order.  One state group
+    per source partition, so its parallelism is the topic's partition count;
+    the batch plan has no such limit.
+    """
+    runner.use_rocksdb_state(spark)
+    run = run or run_folder(spark, "stream_time_snapshots_stream")
+    stream = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).where(F.col("key").isNotNull()))
+    recs = stream.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), records.key_text("key").alias("key"))
+    out = processors.process(recs, "partition", processors.StreamTimeSnapshots(interval_us), processors.SNAPSHOT_ROWS)
+    _run(out, run, path=f"{run}/out")
+    return spark.read.parquet(f"{run}/out").select(
+        "partition", F.timestamp_micros("snapshot_us").alias("snapshot_time"), "key", "n"
+    )

@@ -79,3 +79,67 @@ def feed_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("key_text"), F.lit("")).alias("feed"), "partition", "offset",
         F.size(text.split_words("line")).cast("bigint").alias("n_words"),
     )
+
+
+SNAPSHOT_ROWS = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("snapshot_us", LongType()),
+        StructField("key", StringType()),
+        StructField("n", LongType()),
+    ]
+)
+
+
+class StreamTimeSnapshots(StatefulProcessor):
+    """Per source partition: count records per key and emit a full snapshot whenever stream time enters a new interval.
+
+    State per partition: the counts (map state, one entry per key) and the
+    clock (stream time so far, interval of the last snapshot).  Records are
+    walked in offset order; a snapshot fires after a partition's first record
+    and after each record that moves stream time into a later epoch-aligned
+    interval.  A snapshot lists every key counted so far, so the counts are
+    read in full only in batches where something fires.
+    """
+
+    def __init__(self, interval_us: int):
+        self.interval_us = interval_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "key STRING", "n BIGINT")
+        self.clock = handle.getValueState("clock", "stream_us BIGINT, fired_interval BIGINT")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
+        partition = int(key[0])
+        stream_us, fired = (None, None)
+        if self.clock.exists():
+            got = self.clock.get()
+            stream_us, fired = int(got[0]), int(got[1])
+        changed: dict[str, int] = {}
+        full: dict[str, int] | None = None
+        out = []
+        for k, ts in zip(pdf["key"], pdf["ts_us"]):
+            if full is not None:
+                full[k] = full.get(k, 0) + 1
+                changed[k] = full[k]
+            else:
+                if k not in changed:
+                    changed[k] = int(self.counts.getValue((k,))[0]) if self.counts.containsKey((k,)) else 0
+                changed[k] += 1
+            stream_us = int(ts) if stream_us is None else max(stream_us, int(ts))
+            interval = stream_us // self.interval_us
+            if fired is None or interval > fired:
+                fired = interval
+                if full is None:
+                    full = {kk: int(v[0]) for kk, v in ((kv[0][0], kv[1]) for kv in self.counts.iterator())}
+                    full.update(changed)
+                out.extend((partition, stream_us, kk, n) for kk, n in full.items())
+        for k, n in changed.items():
+            self.counts.updateValue((k,), (n,))
+        self.clock.update((stream_us, fired))
+        if out:
+            yield pd.DataFrame(out, columns=["partition", "snapshot_us", "key", "n"])
+
+    def close(self) -> None:
+        pass

@@ -99,3 +99,21 @@ def test_fan_out_reads_once_and_feeds_both_outputs(spark, folder):
     got = {r.output: r.records for r in counts.fan_out_two_sinks(spark, folder).collect()}
     whole = records.count_records(log(spark, folder, "count_log"))
     assert got == {"copy": whole.count(), "counts": whole.where("status = 'ok'").count()}
+
+
+def test_stream_time_snapshots_same_rows_however_batched(spark, folder):
+    rnd = random.Random(4)
+    recs = []
+    for part in range(2):
+        t = 0
+        for off in range(0, 90):
+            t += rnd.randint(0, 900_000)
+            ts = t - rnd.randint(0, 4_000_000) if rnd.random() < 0.2 else t
+            recs.append((part, off, rnd.choice(["a", "b", "c", None]), "{}", ts))
+    recs += recs[::11]
+    write_log(spark, folder, "count_log", envelope_rows(recs, "counts-json"), files=3)
+    staged = f"{folder}/count_log.parquet"
+    hour = 3_600_000_000
+    want = {tuple(r) for r in counts.stream_time_snapshots(spark, staged.rsplit("/", 1)[0], interval_us=hour).collect()}
+    got = {tuple(r) for r in streams.stream_time_snapshots_stream(spark, staged, interval_us=hour, glob="*.parquet", max_files=1).collect()}
+    assert got == want and len(want) > 0
