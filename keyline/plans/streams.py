@@ -118,15 +118,29 @@ def word_table_run(spark: SparkSession, folder: str, run: str, glob: str = LINE_
     return jobs.fold_changelog(spark, f"{run}/table", ["word"], ["n"])
 
 
+def word_state_table(spark: SparkSession, run: str) -> DataFrame:
+    """The word counts as the continuous aggregate holds them in its state store (word, n)."""
+    state = runner.read_state(spark, f"{run}/checkpoint")
+    key_field = state.schema["key"].dataType.fieldNames()[0]
+    value_field = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(F.col(f"key.{key_field}").alias("word"), F.col(f"value.{value_field}").cast("bigint").alias("n"))
+
+
 def word_count_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous word counts merged into a stored table by word each batch."""
     return word_table_run(spark, folder, run_folder(spark, "word_count_table_upsert")).select("word", "n", "last_batch")
 
 
-def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts") -> DataFrame:
-    """Continuously updated word counts kept as a table registered under ``name``; readable after the job stops."""
-    table = word_table_run(spark, folder, run_folder(spark, "materialized_word_table")).select("word", "n")
-    table.createOrReplaceTempView(name)
+def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts", run: str | None = None) -> DataFrame:
+    """Continuously updated word counts kept as a table registered under ``name``.
+
+    The table is the continuous aggregate's own state store, checkpointed
+    with the query: it can be read while the job runs or after it stops, and a
+    restart with the same ``run`` folder resumes counting from it.
+    """
+    run = run or run_folder(spark, "materialized_word_table")
+    word_table_run(spark, folder, run)
+    word_state_table(spark, run).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -141,3 +141,13 @@ def run_with_metrics(spark: SparkSession, df: DataFrame, checkpoint: str, metric
         spark.streams.removeListener(listener)
     listener.write(spark, metrics_path)
     return q
+
+
+def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The state a stateful query keeps at ``checkpoint``, as of its last committed batch.
+
+    Rows have ``key`` and ``value`` structs (the grouping key and the
+    aggregation buffer).  The state survives the query, so a materialized
+    table can be read while the job runs or after it stops.
+    """
+    return spark.read.format("statestore").option("operatorId", str(operator_id)).load(checkpoint)

@@ -117,3 +117,15 @@ def test_stream_time_snapshots_same_rows_however_batched(spark, folder):
     want = {tuple(r) for r in counts.stream_time_snapshots(spark, staged.rsplit("/", 1)[0], interval_us=hour).collect()}
     got = {tuple(r) for r in streams.stream_time_snapshots_stream(spark, staged, interval_us=hour, glob="*.parquet", max_files=1).collect()}
     assert got == want and len(want) > 0
+
+
+def test_word_table_readable_from_state_store(spark, folder):
+    from keyline.plans import lines
+
+    recs = [(i % 2, i, None, f"The cat {i % 5} sat") for i in range(30)] + [(0, 0, None, "The cat 0 sat")]
+    write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"), files=3)
+    run = run_folder(spark, "test_word_state")
+    table = streams.word_table_run(spark, f"{folder}/line_log.parquet", run, glob="*.parquet", max_files=1)
+    want = {r.word: r.n for r in lines.word_count(spark, folder).collect()}
+    assert {r.word: r.n for r in table.collect()} == want
+    assert {r.word: r.n for r in streams.word_state_table(spark, run).collect()} == want
