@@ -231,3 +231,25 @@ def stream_time_snapshots_stream(
     return spark.read.parquet(f"{run}/out").select(
         "partition", F.timestamp_micros("snapshot_us").alias("snapshot_time"), "key", "n"
     )
+
+
+def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
+    """The labelled keyed running sum as continuous jobs reading the count log from its earliest record.
+
+    One query keeps per-key running sums in durable state and appends
+    ``[Running count]: key, sum`` rows; a second query over the same log
+    quarantines invalid payloads (raw bytes and a reason) and writes each
+    decoded record as a ``[Consumed record]: key, count`` line.  Each has its
+    own checkpoint, so both resume after a restart without repeating batches.
+    """
+    runner.use_rocksdb_state(spark)
+    run = run or run_folder(spark, "json_keyed_running_sum")
+    sums = jobs.running_sums(_stream(spark, folder, glob, max_files=max_files))
+    _run(sums, f"{run}/sums", path=f"{run}/sums/out")
+    once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
+    _run(once, f"{run}/report", sink=jobs.decode_report_writer(f"{run}/quarantine", f"{run}/consumed"))
+    out = spark.read.parquet(f"{run}/sums/out")
+    return out.select(
+        "key", "partition", "offset", "count", "running_sum",
+        F.format_string("[Running count]: %s, %s", F.col("key"), F.col("running_sum")).alias("line"),
+    )

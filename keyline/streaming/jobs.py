@@ -231,3 +231,23 @@ def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int
             kept.unpersist()
 
     return write
+
+
+def decode_report_writer(quarantine_path: str, consumed_path: str, label: str = "Consumed record") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink: invalid count payloads to a quarantine (raw bytes and a reason) and
+    every decoded record as a labelled ``[label]: key, count`` text line, both under the batch id."""
+    from keyline.functions import render
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = jsoncount.with_count_decode(batch, "value").persist()
+        try:
+            decoded.where(F.col("status") == F.lit(jsoncount.INVALID)).select(
+                "topic", "partition", "offset", "key", "value", "reason"
+            ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            decoded.where(F.col("status") == F.lit(jsoncount.OK)).select(
+                render.labelled(label, key_text("key"), F.col("count")).alias("value")
+            ).write.mode("overwrite").text(f"{consumed_path}/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    return write

@@ -129,3 +129,18 @@ def test_word_table_readable_from_state_store(spark, folder):
     want = {r.word: r.n for r in lines.word_count(spark, folder).collect()}
     assert {r.word: r.n for r in table.collect()} == want
     assert {r.word: r.n for r in streams.word_state_table(spark, run).collect()} == want
+
+
+def test_labelled_running_sum_stream_with_quarantine(spark, folder):
+    staged = _staged_counts(spark, folder)
+    run = run_folder(spark, "test_labelled")
+    streams.json_keyed_running_sum_stream(spark, staged, glob="*.parquet", max_files=1, run=run)
+    out = streams.json_keyed_running_sum_stream(spark, staged, glob="*.parquet", max_files=1, run=run)  # resumed: nothing new
+    want = {(r.partition, r.offset): r.running_sum for r in counts.running_sum_by_key(spark, folder).collect()}
+    rows = out.collect()
+    assert {(r.partition, r.offset): r.running_sum for r in rows} == want
+    assert all(r.line == f"[Running count]: {r.key}, {r.running_sum}" for r in rows)
+    quarantined = spark.read.parquet(f"{run}/quarantine")
+    assert {r.reason for r in quarantined.collect()} == {"malformed"}
+    consumed = spark.read.text(f"{run}/consumed").count()
+    assert consumed == counts.map_to_key_count(spark, folder).count()
