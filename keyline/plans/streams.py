@@ -253,3 +253,21 @@ def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str =
         "key", "partition", "offset", "count", "running_sum",
         F.format_string("[Running count]: %s, %s", F.col("key"), F.col("running_sum")).alias("line"),
     )
+
+
+def json_running_total_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
+    """One running total over all keys, read from the earliest record, reported after each record.
+
+    A single continuous query: each micro-batch is decoded once, invalid
+    payloads go to a quarantine, and the kept records get the total so far,
+    carried in a stored state across batches and restarts.
+    """
+    run = run or run_folder(spark, "json_running_total")
+    once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
+    _run(once, run, sink=jobs.json_total_writer(run))
+    out = spark.read.parquet(f"{run}/out").withColumnRenamed("key_str", "key")
+    line = F.format_string(
+        'Consumed record with key %s and value {"count":%s}, and updated total count to %s',
+        F.col("key"), F.col("count"), F.col("total"),
+    )
+    return out.select("key", "partition", "offset", "count", "total", line.alias("line"))

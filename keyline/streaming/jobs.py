@@ -100,6 +100,47 @@ def running_sums(stream: DataFrame, processor: bool = False) -> DataFrame:
     )
 
 
+def _previous_total(spark: SparkSession, path: str, batch_id: int) -> tuple[int, int]:
+    """(seq, total) reached after the latest batch before ``batch_id``, or (0, 0)."""
+    try:
+        prev = spark.read.parquet(f"{path}/state").where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+    except Exception:  # no batch has committed yet
+        return 0, 0
+    return (int(prev[0]["seq"]), int(prev[0]["total"])) if prev else (0, 0)
+
+
+def write_running_total(rows: DataFrame, batch_id: int, path: str, carry: list[str] | None = None, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
+    """Number one micro-batch's kept count rows after all earlier batches and add the carried total.
+
+    ``rows`` has partition, offset, count (and the ``carry`` columns).  Output
+    and the (seq, total) reached are stored under the batch id, so a replayed
+    batch starts again from the previous batch's state.  Returns the written rows.
+    """
+    spark = rows.sparkSession
+    carry = carry or []
+    seq0, total0 = _previous_total(spark, path, batch_id)
+    # The batch feeds two running passes; persist it so its source is read once.
+    kept = rows.select(*carry, "partition", "offset", "count").persist()
+    try:
+        numbered = prefix.running_count(kept, "_seq", [], ["partition", "offset"], "offset", width)
+        summed = prefix.running(numbered, "count", "_total", [], ["partition", "offset"], "offset", "sum", True, width)
+        out = summed.select(
+            *carry, "partition", "offset", "count",
+            (F.col("_seq") + F.lit(seq0)).alias("seq"), (F.col("_total") + F.lit(total0)).alias("total"),
+        )
+        target = f"{path}/out/batch_id={batch_id}"
+        out.write.mode("overwrite").parquet(target)
+    finally:
+        kept.unpersist()
+    written = spark.read.parquet(target)
+    end = written.agg(F.coalesce(F.max("seq"), F.lit(seq0)).alias("seq"), F.max_by("total", "seq").alias("total")).collect()[0]
+    total_end = total0 if end["total"] is None else int(end["total"])
+    spark.createDataFrame([(int(end["seq"]), total_end)], "seq BIGINT, total BIGINT").write.mode("overwrite").parquet(
+        f"{path}/state/batch_id={batch_id}"
+    )
+    return written
+
+
 def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink numbering kept count records and carrying one total across batches.
 
@@ -109,33 +150,29 @@ def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callab
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seq0, total0 = 0, 0
-        try:
-            prev = spark.read.parquet(f"{path}/state").where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-        except Exception:  # no batch has committed yet
-            prev = []
-        if prev:
-            seq0, total0 = int(prev[0]["seq"]), int(prev[0]["total"])
-        # The batch feeds two running passes; persist it so its source is read once.
-        rows = batch.select("partition", "offset", "count").persist()
+        write_running_total(batch, batch_id, path, width=width)
+
+    return write
+
+
+def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink for raw count records: quarantine invalid payloads, then carry one running total.
+
+    Decoded records with a count (null keys included) get the total over all
+    keys so far; invalid ones go to ``<path>/quarantine`` with raw bytes and a
+    reason.  One read of each batch feeds both.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = jsoncount.with_count_decode(batch, "value").withColumn("key_text", key_text("key")).persist()
         try:
-            numbered = prefix.running_count(rows, "_seq", [], ["partition", "offset"], "offset", width)
-            summed = prefix.running(numbered, "count", "_total", [], ["partition", "offset"], "offset", "sum", True, width)
-            out = summed.select(
-                "partition", "offset", "count",
-                (F.col("_seq") + F.lit(seq0)).alias("seq"), (F.col("_total") + F.lit(total0)).alias("total"),
-            )
-            target = f"{path}/out/batch_id={batch_id}"
-            out.write.mode("overwrite").parquet(target)
+            decoded.where(F.col("status") == F.lit(jsoncount.INVALID)).select(
+                "topic", "partition", "offset", "key", "value", "reason"
+            ).write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}")
+            kept = decoded.where((F.col("status") == F.lit(jsoncount.OK)) & F.col("count").isNotNull())
+            write_running_total(kept.withColumnRenamed("key_text", "key_str"), batch_id, path, ["key_str"], width)
         finally:
-            rows.unpersist()
-        written = spark.read.parquet(target)
-        end = written.agg(F.coalesce(F.max("seq"), F.lit(seq0)).alias("seq"), F.max_by("total", "seq").alias("total")).collect()[0]
-        total_end = total0 if end["total"] is None else int(end["total"])
-        spark.createDataFrame([(int(end["seq"]), total_end)], "seq BIGINT, total BIGINT").write.mode("overwrite").parquet(
-            f"{path}/state/batch_id={batch_id}"
-        )
+            decoded.unpersist()
 
     return write
 

@@ -144,3 +144,21 @@ def test_labelled_running_sum_stream_with_quarantine(spark, folder):
     assert {r.reason for r in quarantined.collect()} == {"malformed"}
     consumed = spark.read.text(f"{run}/consumed").count()
     assert consumed == counts.map_to_key_count(spark, folder).count()
+
+
+def test_json_running_total_stream_carries_total(spark, folder):
+    staged = _staged_counts(spark, folder)
+    run = run_folder(spark, "test_json_total")
+    streams.json_running_total_stream(spark, staged, glob="*.parquet", max_files=1, run=run)
+    out = streams.json_running_total_stream(spark, staged, glob="*.parquet", max_files=1, run=run)  # resumed: nothing new
+    rows = out.collect()
+    want = {(r.partition, r.offset) for r in counts.running_total(spark, folder).collect()}
+    assert {(r.partition, r.offset) for r in rows} == want
+    seqs = sorted(spark.read.parquet(f"{run}/out").collect(), key=lambda r: r.seq)
+    acc = 0
+    for r in seqs:
+        acc += r["count"]
+        assert r.total == acc
+    assert acc == counts.global_total(spark, folder).collect()[0].total
+    assert all(r.line.endswith(f"updated total count to {r.total}") for r in rows)
+    assert spark.read.parquet(f"{run}/quarantine").count() > 0
