@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes of text that one step of a batch function works on.
 SLICE_BYTES = 32 << 20
@@ -28,6 +30,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             yield batch.slice(a, b - a)
 
 
-def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
-    """The column as Python strings, null as empty."""
-    return pc.fill_null(batch.column(column), "").to_pylist()
+def held_out() -> Column:
+    """Whether a document is kept for testing models: a third of all, by a checksum of ``doc_id``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
