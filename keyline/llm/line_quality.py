@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from keyline.llm.batches import held_out, text_slices
 
+#: Bytes of text handled at once; the figures of a slice take some twenty times as much memory.
+SLICE = 4 << 20
 #: Labelled documents to learn from at most, of each kind.
 SAMPLE = 3_000
 #: Scores from this on are kept.
@@ -56,8 +58,9 @@ def line_figures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind = kinds[flat]
     count = []
     for k in range(1, len(_CLASSES) + 1):
-        seen = np.concatenate([[0], np.cumsum(kind == k, dtype=np.int64)])
-        count.append(seen[ends] - seen[ends - sizes])
+        seen = np.cumsum(kind == k, dtype=np.int32)
+        seen = np.append(seen, np.int32(0))  # so that place -1, before the first byte, counts none
+        count.append((seen[ends - 1] - seen[ends - sizes - 1]) * (sizes > 0))
     upper, digit, stop, sign, space = count
     letters = np.maximum(sizes - digit - stop - sign - space, 1)
     words = pc.split_pattern(lines, " ")
@@ -122,7 +125,8 @@ def bad_share(p: np.ndarray, sizes: np.ndarray, n_lines: np.ndarray) -> np.ndarr
 
 def fit(texts: pa.Array, good: np.ndarray) -> dict:
     """Learn the field and the score's curve from texts and their labels."""
-    figures, sizes, n_lines = line_figures(texts)
+    parts = [line_figures(b.column(0)) for b in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE)]
+    figures, sizes, n_lines = (np.concatenate(x) for x in zip(*parts))
     on = levels(figures, n_lines)
     size = 3 * figures.shape[1] * (LEVELS + 1)
     line_good = np.repeat(good.astype(bool), n_lines)
@@ -198,7 +202,7 @@ def score_documents(docs: DataFrame, model: dict | None, threshold: float = THRE
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             score = scores(pc.fill_null(batch.column("text"), ""), model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
 
@@ -209,7 +213,7 @@ def drop_bad(docs: DataFrame, model: dict | None, threshold: float = THRESHOLD)
     """The rows of ``docs``, all columns kept, whose texts score at least ``threshold``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             yield batch.filter(pa.array(scores(pc.fill_null(batch.column("text"), ""), model) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)
