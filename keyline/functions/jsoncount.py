@@ -26,7 +26,7 @@ INVALID = "invalid"
 
 # A value that starts with an object and ends with one, JSON white space aside;
 # the parser itself stops after the first complete value.
-_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -35,7 +35,7 @@ FIELD = "count"
 
 # The common clean form, {"count":N} with JSON white space and at most 18
 # digits (always within 64 bits).  Rows matching it skip the JSON parser.
-_CLEAN = r'^[ \t\n\r]*\{[ \t\n\r]*"count"[ \t\n\r]*:[ \t\n\r]*(-?(?:0|[1-9][0-9]{0,17}))[ \t\n\r]*\}[ \t\n\r]*$'
+_CLEAN = r'^[ \t\n\r]*\{[ \t\n\r]*"count"[ \t\n\r]*:[ \t\n\r]*(-?(?:0|[1-9][0-9]{0,17}))[ \t\n\r]*\}[ \t\n\r]*\z'
 
 
 def _c(col: str | Column) -> Column:
@@ -62,7 +62,18 @@ def with_count_decode(df: DataFrame, col: str = "value", prefix: str = "") -> Da
         "_jc_parsed",
         F.when(
             ~clean & F.is_valid_utf8(F.col("_jc_text")) & F.col("_jc_text").rlike(_OBJECT_SHAPE),
-            F.try_parse_json(F.col("_jc_text")),
+            F.try_parse_json(F.concat(F.lit("["), "_jc_text", F.lit("]"))),
+        ),
+    )
+    # The parser stops after the first value.  Text behind it shows as a second
+    # element of an array, or breaks an object that holds the value.
+    b = b.withColumn(
+        "_jc_parsed",
+        F.when(
+            F.col("_jc_parsed").isNotNull()
+            & F.try_variant_get("_jc_parsed", "$[1]", "variant").isNull()
+            & F.try_parse_json(F.concat(F.lit('{"v":'), "_jc_text", F.lit("}"))).isNotNull(),
+            F.try_variant_get("_jc_parsed", "$[0]", "variant"),
         ),
     )
     c = b.withColumns(

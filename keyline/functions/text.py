@@ -11,7 +11,7 @@ WORD_SEPARATORS = "[^A-Za-z0-9_]+"
 
 # One JSON string literal with optional JSON white space around it.
 JSON_STRING_LITERAL = (
-    r'^[ \t\n\r]*"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[ \t\n\r]*$'
+    r'^[ \t\n\r]*"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[ \t\n\r]*\z'
 )
 
 
@@ -37,10 +37,10 @@ def utf8_bytes(col: str | Column) -> Column:
 def fold_case(col: str | Column) -> Column:
     """Unicode default lower-case mapping, the same on every machine.
 
-    Spark's ``lower`` maps with the root locale, so a dotted capital I becomes
-    ``i`` plus a combining dot, never the Turkish dotless form.
+    Plain ``lower`` follows the JVM's locale, where Turkish turns I into a
+    dotless i; under a Unicode collation it follows none.
     """
-    return F.lower(_c(col))
+    return F.collate(F.lower(F.collate(_c(col), "UNICODE")), "UTF8_BINARY")
 
 
 def split_words(col: str | Column, separators: str = WORD_SEPARATORS) -> Column:

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from typing import Callable, Iterable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 
@@ -33,10 +35,11 @@ def map_records_python(
     """Like :func:`map_records` with an opaque Python ``fn(key, value) -> (key, value)``."""
     out = StructType([StructField("k", key_type), StructField("v", value_type)])
 
-    @F.pandas_udf(out)
-    def apply(keys: pd.Series, values: pd.Series) -> pd.DataFrame:
-        pairs = [fn(k, v) for k, v in zip(keys, values)]
-        return pd.DataFrame({"k": [p[0] for p in pairs], "v": [p[1] for p in pairs]})
+    # Arrow keeps whole numbers beside nulls exact; pandas would turn them into floats.
+    @F.arrow_udf(out)
+    def apply(keys: pa.Array, values: pa.Array) -> pa.Array:
+        pairs = [fn(k, v) for k, v in zip(keys.to_pylist(), values.to_pylist())]
+        return pa.array([{"k": k, "v": v} for k, v in pairs], to_arrow_type(out))
 
     mapped = df.withColumn("_kv", apply(F.col(key), F.col(value)))
     return mapped.withColumns({key: F.col("_kv.k"), value: F.col("_kv.v")}).drop("_kv")

@@ -128,7 +128,7 @@ def word_state_table(spark: SparkSession, run: str) -> DataFrame:
 
 def word_count_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous word counts merged into a stored table by word each batch."""
-    return word_table_run(spark, folder, run_folder(spark, "word_count_table_upsert")).select("word", "n", "last_batch")
+    return word_table_run(spark, folder, run_folder(spark, "word_count_table_upsert")).select("word", "n", F.col("last_batch").cast("long").alias("last_batch"))
 
 
 def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts", run: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written to its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/keyline/{job}/{uuid.uuid4().hex}"

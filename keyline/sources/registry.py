@@ -7,6 +7,8 @@ with the decoding function, never the data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyline.functions.avro import RecordSchema, UnsupportedSchema, fingerprint64, parse_schema
@@ -19,17 +21,19 @@ def load_registry(schemas: DataFrame, max_schemas: int = MAX_SCHEMAS) -> dict[in
     """Parse the ``(schema_id, schema_json)`` rows into writer schemas.
 
     Schemas outside the supported flat-record subset are left out, so records
-    written with them decode as unknown.
+    written with them decode as unknown; their ids are logged as a warning.
     """
     rows = schemas.select("schema_id", "schema_json").limit(max_schemas + 1).collect()
     if len(rows) > max_schemas:
         raise ValueError(f"schema registry has more than {max_schemas} schemas")
-    registry = {}
+    registry, unread = {}, []
     for r in rows:
         try:
             registry[int(r.schema_id)] = parse_schema(r.schema_json)
         except (UnsupportedSchema, ValueError, KeyError):
-            continue
+            unread.append(r.schema_id)
+    if unread:
+        logging.getLogger(__name__).warning("records of these schema ids can't be decoded: %s", sorted(unread))
     return registry
 
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import prefix
 from keyline.operators.audits import delivery_audit
+from keyline.session import nothing_written
 from keyline.sources.envelope import ENVELOPE_COLUMNS, read_log
 
 
@@ -67,7 +69,9 @@ def assign_positions(
 def _topic_ends(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
     try:
         existing = read_log(spark, path, topic)
-    except Exception:  # the topic folder does not exist yet
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 

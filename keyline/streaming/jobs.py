@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
 
 from keyline.functions import binary, jsoncount, text
 from keyline.operators import audits, prefix, records
+from keyline.session import nothing_written
 from keyline.sources.envelope import dedupe_positions, key_text
 from keyline.streaming.state import STORED_TOTAL, RunningSum, running_count_fn, running_sum_fn
 
@@ -104,7 +106,9 @@ def _previous_total(spark: SparkSession, path: str, batch_id: int) -> tuple[int,
     """(seq, total) reached after the latest batch before ``batch_id``, or (0, 0)."""
     try:
         prev = spark.read.parquet(f"{path}/state").where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-    except Exception:  # no batch has committed yet
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return 0, 0
     return (int(prev[0]["seq"]), int(prev[0]["total"])) if prev else (0, 0)
 

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import envelope_rows, write_log
+from log_records import envelope_rows, write_log
 from keyline.plans import counts, lines
 
 SENTENCES = [

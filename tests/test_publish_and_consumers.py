@@ -2,7 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import T0, envelope_rows
+from log_records import T0, envelope_rows
 from keyline.operators import consumers
 from keyline.sources import topics
 

@@ -1,7 +1,7 @@
 import json
 import random
 
-from conftest import envelope_rows, write_log
+from log_records import envelope_rows, write_log
 from keyline.plans import counts, streams
 from keyline.session import run_folder
 

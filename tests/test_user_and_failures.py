@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from conftest import envelope_rows, write_log
+from log_records import envelope_rows, write_log
 from keyline.functions import binary, text
 from keyline.operators import user
 from keyline.plans import avro_jobs, counts
