@@ -36,6 +36,7 @@ def running(
     inclusive: bool = True,
     width: int = DEFAULT_WIDTH,
     before_out: str | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``how`` (``sum`` or ``max``) of ``value`` per ``keys`` along ``order``.
 
@@ -43,7 +44,9 @@ def running(
     ``order`` and its ranges of ``width`` form the bucket.  ``inclusive``
     includes the current row; otherwise only rows strictly before it count
     (null for the first row under ``max``, 0 under ``sum``).  ``before_out``
-    additionally adds the strictly-before value in the same pass.
+    additionally adds the strictly-before value in the same pass.  ``start``
+    (``keys`` and ``total``) continues sums from earlier rows; it joins the
+    bucket bases, not the rows, so a hot key doesn't skew that join.
     """
     if how not in ("sum", "max"):
         raise ValueError(how)
@@ -72,6 +75,10 @@ def running(
     totals = inner.groupBy(*coarse).agg(last.alias("_bucket_total"))
     across = Window.partitionBy(*keys).orderBy(*(lead + ["_bucket"])).rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(*coarse, agg("_bucket_total").over(across).alias("_base"))
+    if start is not None:
+        bases = bases.join(start.select(*keys, F.col("total").alias("_start")), keys, "left").select(
+            *coarse, (F.coalesce("_base", F.lit(0)) + F.coalesce("_start", F.lit(0))).alias("_base")
+        )
 
     # Null-safe equality infers no not-null filters, so both sides keep one
     # identical input plan and Spark reuses its exchange instead of reading twice.

@@ -88,18 +88,20 @@ def running_total(counts: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataF
 # Text lines and words
 
 
-def text_lines(log: DataFrame, keep_null: bool = False, with_key: bool = True, with_time: bool = False) -> DataFrame:
+def text_lines(log: DataFrame, keep_null: bool = False, with_key: bool = True, with_time: bool = False, dedupe: bool = True) -> DataFrame:
     """Records of a text log decoded as UTF-8 (invalid bytes become U+FFFD).
 
     Columns: topic, partition, offset, line, then key (bytes) and key_text
     when ``with_key``, and timestamp when ``with_time``.  Null values are
-    dropped unless ``keep_null``.  Only these columns enter the dedupe shuffle.
+    dropped unless ``keep_null``.  Only these columns enter the dedupe shuffle;
+    ``dedupe=False`` leaves it out for a log that has one row per position.
     """
     cols = ["topic", "partition", "offset", "value"] + (["key"] if with_key else []) + (["timestamp"] if with_time else [])
     df = log.select(*cols)
     if not keep_null:
         df = df.where(F.col("value").isNotNull())
-    df = dedupe_positions(df)
+    if dedupe:
+        df = dedupe_positions(df)
     df = df.withColumn("line", text.utf8_text("value")).drop("value")
     if with_key:
         df = df.withColumn("key_text", key_text("key"))

@@ -3,9 +3,11 @@
 A job reads the log file ``<name>.parquet`` inside a folder as a stream under
 the envelope schema, keeps its progress (and state) in a checkpoint under the
 session's checkpoint root, and writes to a sink there.  Run as given, a job
-processes what is present and stops (``availableNow``); ``trigger`` runs it
-continuously instead, saving progress every second.  Starting a job again
-with the same ``run`` folder resumes from its saved progress.
+processes what is present and stops (``availableNow``); with a ``trigger``
+such as ``{"processingTime": "1 second"}`` it runs until it is stopped,
+saving progress each time.  ``max_files`` bounds what one batch reads.
+Starting a job again with the same ``run`` folder resumes from its saved
+progress.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from keyline.operators import audits, records
 from keyline.session import run_folder
 from keyline.sources.envelope import read_log_stream, read_table_stream
-from keyline.streaming import jobs, processors, runner
+from keyline.streaming import carried, jobs, processors, runner
 
 COUNT_LOG = "count_log.parquet"
 LINE_LOG = "line_log.parquet"
@@ -48,7 +50,8 @@ def batch_metrics(spark: SparkSession, run: str) -> DataFrame:
 
 
 def keyed_sum_run(
-    spark: SparkSession, folder: str, run: str, glob: str = COUNT_LOG, batches: int | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, run: str, glob: str = COUNT_LOG, batches: int | None = None, max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Run (or resume) the continuous keyed sum of a JSON count log; return the table it has built.
 
@@ -58,13 +61,13 @@ def keyed_sum_run(
     that many micro-batches (a stop midway); running again resumes.
     """
     sums = jobs.keyed_sums(_stream(spark, folder, glob, max_files=max_files))
-    _run(sums, run, batches, sink=jobs.changelog_writer(f"{run}/changelog"), mode="update")
+    _run(sums, run, batches, trigger=trigger, sink=jobs.changelog_writer(f"{run}/changelog"), mode="update")
     return jobs.fold_changelog(spark, f"{run}/changelog", ["key"], ["total"]).select("key", "total")
 
 
-def stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
+def stream_changelog(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-key sums of a JSON count stream kept as a changelog of upserts, folded to the table."""
-    return keyed_sum_run(spark, folder, run_folder(spark, "stream_changelog"))
+    return keyed_sum_run(spark, folder, run or run_folder(spark, "stream_changelog"), max_files=max_files, trigger=trigger)
 
 
 def checkpointed_restart(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, first_batches: int = 1) -> DataFrame:
@@ -81,40 +84,33 @@ def checkpointed_restart(spark: SparkSession, folder: str, glob: str = COUNT_LOG
 # Per-record running values on a stream.
 
 
-def stream_running_sum(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
-    """Every kept record with its key's running sum, from durable keyed state; appended to a file sink."""
-    runner.use_rocksdb_state(spark)
+def stream_running_sum(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Every kept record with its key's running sum, carried in stored totals across batches and restarts."""
     run = run or run_folder(spark, "stream_running_sum")
-    out = jobs.running_sums(_stream(spark, folder, glob, max_files=max_files))
-    _run(out, run, path=f"{run}/out")
-    return spark.read.parquet(f"{run}/out")
+    kept = records.kept_counts(_stream(spark, folder, glob, max_files=max_files))
+    _run(kept, run, trigger=trigger, sink=jobs.running_sum_writer(run))
+    return spark.read.parquet(f"{run}/out").select("key", "partition", "offset", "count", "running_sum")
 
 
-def stream_running_total(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
+def stream_running_total(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Every kept record numbered in arrival order with the total over all keys so far, carried across batches."""
     run = run or run_folder(spark, "stream_running_total")
     kept = records.kept_counts(_stream(spark, folder, glob, max_files=max_files), keyed=False)
-    _run(kept.select("partition", "offset", "count"), run, sink=jobs.running_total_writer(run))
+    _run(kept.select("partition", "offset", "count"), run, trigger=trigger, sink=jobs.running_total_writer(run))
     return spark.read.parquet(f"{run}/out").select("partition", "offset", "count", "seq", "total")
 
 
-def json_running_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming form of the labelled keyed running sum: rows with ``[Running count]: key, sum`` lines."""
-    out = stream_running_sum(spark, folder)
-    return out.withColumn("line", F.format_string("[Running count]: %s, %s", F.col("key"), F.col("running_sum")))
-
-
 # ----------------------------------------------------------------------------
 # Word tables.
 
 
-def word_table_run(spark: SparkSession, folder: str, run: str, glob: str = LINE_LOG, max_files: int | None = None, batches: int | None = None) -> DataFrame:
+def word_table_run(spark: SparkSession, folder: str, run: str, glob: str = LINE_LOG, max_files: int | None = None, batches: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Run (or resume) continuous word counts upserted per batch into a stored table by word.
 
     Returns word, n and last_batch (the last batch that changed the word).
     """
     counts = jobs.word_counts(_stream(spark, folder, glob, "lines-raw", max_files))
-    _run(counts, run, batches, sink=jobs.changelog_writer(f"{run}/table"), mode="update")
+    _run(counts, run, batches, trigger=trigger, sink=jobs.changelog_writer(f"{run}/table"), mode="update")
     return jobs.fold_changelog(spark, f"{run}/table", ["word"], ["n"])
 
 
@@ -126,12 +122,13 @@ def word_state_table(spark: SparkSession, run: str) -> DataFrame:
     return state.select(F.col(f"key.{key_field}").alias("word"), F.col(f"value.{value_field}").cast("bigint").alias("n"))
 
 
-def word_count_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_table_upsert(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Continuous word counts merged into a stored table by word each batch."""
-    return word_table_run(spark, folder, run_folder(spark, "word_count_table_upsert")).select("word", "n", F.col("last_batch").cast("long").alias("last_batch"))
+    table = word_table_run(spark, folder, run or run_folder(spark, "word_count_table_upsert"), max_files=max_files, trigger=trigger)
+    return table.select("word", "n", F.col("last_batch").cast("long").alias("last_batch"))
 
 
-def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts", run: str | None = None) -> DataFrame:
+def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Continuously updated word counts kept as a table registered under ``name``.
 
     The table is the continuous aggregate's own state store, checkpointed
@@ -139,81 +136,85 @@ def materialized_word_table(spark: SparkSession, folder: str, name: str = "Count
     restart with the same ``run`` folder resumes counting from it.
     """
     run = run or run_folder(spark, "materialized_word_table")
-    word_table_run(spark, folder, run)
+    word_table_run(spark, folder, run, max_files=max_files, trigger=trigger)
     word_state_table(spark, run).createOrReplaceTempView(name)
     return spark.table(name)
 
 
-def word_count_publish(spark: SparkSession, folder: str, glob: str = LINE_LOG, max_files: int | None = None, run: str | None = None, tap: bool = False) -> DataFrame:
-    """Every word occurrence with the word's count so far, published as 8-byte big-endian values keyed by word."""
-    runner.use_rocksdb_state(spark)
+def word_count_publish(
+    spark: SparkSession, folder: str, glob: str = LINE_LOG, max_files: int | None = None, run: str | None = None,
+    tap: bool = False, name: str = "Counts", out_topic: str = "word-counts", trigger: dict | None = None,
+) -> DataFrame:
+    """Every word occurrence with the word's count so far, published as 8-byte big-endian values keyed by word.
+
+    The counts are also a table, registered under ``name``; after a restart
+    with the same ``run`` folder both go on from where they were.
+    """
     run = run or run_folder(spark, "word_count_publish")
-    stream = _stream(spark, folder, glob, "lines-raw", max_files)
-    once = records.dedupe_positions(stream)
+    once = records.dedupe_positions(_stream(spark, folder, glob, "lines-raw", max_files))
     if tap:
         once = once.observe("input_tap", F.count(F.lit(1)).alias("records"))
-    words = records.tokens(records.text_lines(once))
-    out = jobs.running_word_counts(audits.tap(words, "words_published"))
-    _run(out, run, metrics=True, path=f"{run}/out")
-    return spark.read.parquet(f"{run}/out").select("word", "partition", "offset", "pos", "n", "value")
+    words = records.tokens(records.text_lines(once, dedupe=False))
+    _run(audits.tap(words, "words_published"), run, metrics=True, trigger=trigger, sink=jobs.word_count_writer(run, out_topic))
+    carried.totals(spark, f"{run}/counts", ["word"]).withColumnRenamed("total", "n").createOrReplaceTempView(name)
+    return spark.read.parquet(f"{run}/topic").select("word", "partition", "offset", "pos", "n", "value")
 
 
-def word_count_with_input_tap(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_with_input_tap(spark: SparkSession, folder: str, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The continuous word count and publish, with the single input read also feeding a record-counting tap."""
-    return word_count_publish(spark, folder, tap=True)
+    return word_count_publish(spark, folder, run=run, tap=True, trigger=trigger)
 
 
 # ----------------------------------------------------------------------------
 # Copies and appends.
 
 
-def text_topic_copy(spark: SparkSession, folder: str, topic: str = "lines-raw", out_topic: str = "lines-copy", glob: str = LINE_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
+def text_topic_copy(spark: SparkSession, folder: str, topic: str = "lines-raw", out_topic: str = "lines-copy", glob: str = LINE_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Every record of a text topic copied once, bytes unchanged, into an output topic (file sink, exactly once)."""
     run = run or run_folder(spark, "text_topic_copy")
     out = jobs.copy_topic(_stream(spark, folder, glob, topic, max_files), out_topic)
-    _run(out, run, metrics=True, path=f"{run}/out")
+    _run(out, run, metrics=True, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
-def line_split_publish(spark: SparkSession, folder: str, out_topic: str = "lines-split") -> DataFrame:
+def line_split_publish(spark: SparkSession, folder: str, out_topic: str = "lines-split", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """One published record per case-preserved word of each line."""
-    run = run_folder(spark, "line_split_publish")
-    out = jobs.split_to_topic(_stream(spark, folder, LINE_LOG, "lines-raw"), out_topic)
-    _run(out, run, metrics=True, path=f"{run}/out")
+    run = run or run_folder(spark, "line_split_publish")
+    out = jobs.split_to_topic(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), out_topic)
+    _run(out, run, metrics=True, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_append_sink(spark: SparkSession, folder: str, out_topic: str = "lines-text") -> DataFrame:
+def stream_append_sink(spark: SparkSession, folder: str, out_topic: str = "lines-text", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Text key-value rows encoded as UTF-8 and appended to a topic table as batches arrive."""
-    run = run_folder(spark, "stream_append_sink")
-    out = jobs.reencode_text(_stream(spark, folder, LINE_LOG, "lines-raw"), out_topic)
-    _run(out, run, path=f"{run}/out")
+    run = run or run_folder(spark, "stream_append_sink")
+    out = jobs.reencode_text(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), out_topic)
+    _run(out, run, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
-def envelope_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+def envelope_stream_scan(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The count log read as a stream under the declared envelope schema, keys decoded to text."""
-    run = run_folder(spark, "envelope_stream_scan")
-    _run(jobs.envelope_view(_stream(spark, folder, COUNT_LOG)), run, path=f"{run}/out")
+    run = run or run_folder(spark, "envelope_stream_scan")
+    _run(jobs.envelope_view(_stream(spark, folder, COUNT_LOG, max_files=max_files)), run, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
-def custom_processor(spark: SparkSession, folder: str) -> DataFrame:
+def custom_processor(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run a user-written stateful processor (init, per-record and close hooks, durable keyed state).
 
-    The example processor tracks, per feed, the lines and words it has sent.
+    The example processor tracks, per feed and partition, the lines and words sent so far.
     """
-    runner.use_rocksdb_state(spark)
-    run = run_folder(spark, "custom_processor")
-    lines = records.text_lines(_stream(spark, folder, LINE_LOG, "lines-raw"))
-    out = processors.process(processors.feed_lines(lines), "feed", processors.FeedActivity(), processors.FEED_ACTIVITY)
-    _run(out, run, path=f"{run}/out")
+    run = run or run_folder(spark, "custom_processor")
+    lines = records.text_lines(_stream(spark, folder, LINE_LOG, max_files=max_files))
+    out = processors.process(processors.feed_lines(lines), processors.FEED, processors.FeedActivity(), processors.FEED_ACTIVITY)
+    _run(out, run, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
 def stream_time_snapshots_stream(
     spark: SparkSession, folder: str, interval_us: int = 3_600_000_000, glob: str = COUNT_LOG,
-    max_files: int | None = None, run: str | None = None,
+    max_files: int | None = None, run: str | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Record-time snapshots of per-key counts on a live stream, counts kept per partition in durable state.
 
@@ -222,40 +223,33 @@ def stream_time_snapshots_stream(
     per source partition, so its parallelism is the topic's partition count;
     the batch plan has no such limit.
     """
-    runner.use_rocksdb_state(spark)
     run = run or run_folder(spark, "stream_time_snapshots_stream")
     stream = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).where(F.col("key").isNotNull()))
     recs = stream.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), records.key_text("key").alias("key"))
     out = processors.process(recs, "partition", processors.StreamTimeSnapshots(interval_us), processors.SNAPSHOT_ROWS)
-    _run(out, run, path=f"{run}/out")
+    _run(out, run, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out").select(
         "partition", F.timestamp_micros("snapshot_us").alias("snapshot_time"), "key", "n"
     )
 
 
-def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
-    """The labelled keyed running sum as continuous jobs reading the count log from its earliest record.
+def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The labelled keyed running sum as a continuous job reading the count log from its earliest record.
 
-    One query keeps per-key running sums in durable state and appends
-    ``[Running count]: key, sum`` rows; a second query over the same log
-    quarantines invalid payloads (raw bytes and a reason) and writes each
-    decoded record as a ``[Consumed record]: key, count`` line.  Each has its
-    own checkpoint, so both resume after a restart without repeating batches.
+    Each micro-batch is decoded once: invalid payloads go to a quarantine (raw
+    bytes and a reason), each decoded record becomes a ``[Consumed record]:
+    key, count`` line, and kept ones get ``[Running count]: key, sum``.
     """
-    runner.use_rocksdb_state(spark)
     run = run or run_folder(spark, "json_keyed_running_sum")
-    sums = jobs.running_sums(_stream(spark, folder, glob, max_files=max_files))
-    _run(sums, f"{run}/sums", path=f"{run}/sums/out")
     once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
-    _run(once, f"{run}/report", sink=jobs.decode_report_writer(f"{run}/quarantine", f"{run}/consumed"))
-    out = spark.read.parquet(f"{run}/sums/out")
-    return out.select(
+    _run(once, run, trigger=trigger, sink=jobs.json_sum_writer(run))
+    return spark.read.parquet(f"{run}/out").select(
         "key", "partition", "offset", "count", "running_sum",
         F.format_string("[Running count]: %s, %s", F.col("key"), F.col("running_sum")).alias("line"),
     )
 
 
-def json_running_total_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None) -> DataFrame:
+def json_running_total_stream(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """One running total over all keys, read from the earliest record, reported after each record.
 
     A single continuous query: each micro-batch is decoded once, invalid
@@ -264,7 +258,7 @@ def json_running_total_stream(spark: SparkSession, folder: str, glob: str = COUN
     """
     run = run or run_folder(spark, "json_running_total")
     once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
-    _run(once, run, sink=jobs.json_total_writer(run))
+    _run(once, run, trigger=trigger, sink=jobs.json_total_writer(run))
     out = spark.read.parquet(f"{run}/out").withColumnRenamed("key_str", "key")
     line = F.format_string(
         'Consumed record with key %s and value {"count":%s}, and updated total count to %s',

@@ -10,22 +10,13 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from keyline.functions import binary, jsoncount, text
+
+from keyline.functions import binary, jsoncount, render, text
 from keyline.operators import audits, prefix, records
-from keyline.session import nothing_written
 from keyline.sources.envelope import dedupe_positions, key_text
-from keyline.streaming.state import STORED_TOTAL, RunningSum, running_count_fn, running_sum_fn
+from keyline.streaming import carried
 
 
 # ----------------------------------------------------------------------------
@@ -66,51 +57,26 @@ def keyed_sums(stream: DataFrame) -> DataFrame:
 # Per-record running values.
 
 
-RUNNING_SUM_SCHEMA = StructType(
-    [
-        StructField("key", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("count", LongType()),
-        StructField("running_sum", LongType()),
-    ]
-)
+def running_sum_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink for kept count records: each with its key's running sum over all batches."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_key_sums(batch, batch_id, path, width)
 
-def running_sums(stream: DataFrame, processor: bool = False) -> DataFrame:
-    """Every kept record with its key's running sum, carried in durable keyed state across batches.
+    return write
 
-    By default the state travels with each key's Arrow batch
-    (``applyInPandasWithState``); ``processor=True`` uses the
-    transform-with-state processor instead.
-    """
-    kept = kept_count_stream(stream).select(F.col("key_text").alias("key"), "partition", "offset", "count")
-    cols = [f.name for f in RUNNING_SUM_SCHEMA.fields]
-    if processor:
-        return kept.groupBy("key").transformWithStateInPandas(
-            statefulProcessor=RunningSum("count", ["partition", "offset"], "running_sum", cols),
-            outputStructType=RUNNING_SUM_SCHEMA,
-            outputMode="Append",
-            timeMode="None",
-        )
-    return kept.groupBy("key").applyInPandasWithState(
-        running_sum_fn("count", ["partition", "offset"], "running_sum", cols),
-        outputStructType=RUNNING_SUM_SCHEMA,
-        stateStructType=STORED_TOTAL,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
+
+def _write_key_sums(kept: DataFrame, batch_id: int, path: str, width: int) -> None:
+    rows = kept.select(F.col("key_text").alias("key"), "partition", "offset", "count")
+    carried.write_running_sums(rows, batch_id, path, "count", "running_sum", ["key"], ["partition", "offset"], width)
 
 
 def _previous_total(spark: SparkSession, path: str, batch_id: int) -> tuple[int, int]:
-    """(seq, total) reached after the latest batch before ``batch_id``, or (0, 0)."""
-    try:
-        prev = spark.read.parquet(f"{path}/state").where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-    except AnalysisException as error:
-        if not nothing_written(error):
-            raise
+    """(seq, total) reached after the batch before ``batch_id``; (0, 0) before the first batch."""
+    if batch_id == 0:
         return 0, 0
-    return (int(prev[0]["seq"]), int(prev[0]["total"])) if prev else (0, 0)
+    reached = spark.read.parquet(f"{path}/state/batch_id={batch_id - 1}").first()
+    return reached["seq"], reached["total"]
 
 
 def write_running_total(rows: DataFrame, batch_id: int, path: str, carry: list[str] | None = None, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
@@ -159,6 +125,12 @@ def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callab
     return write
 
 
+def _write_quarantine(decoded: DataFrame, batch_id: int, path: str) -> None:
+    decoded.where(F.col("status") == F.lit(jsoncount.INVALID)).select(
+        "topic", "partition", "offset", "key", "value", "reason"
+    ).write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}")
+
+
 def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink for raw count records: quarantine invalid payloads, then carry one running total.
 
@@ -170,9 +142,7 @@ def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = jsoncount.with_count_decode(batch, "value").withColumn("key_text", key_text("key")).persist()
         try:
-            decoded.where(F.col("status") == F.lit(jsoncount.INVALID)).select(
-                "topic", "partition", "offset", "key", "value", "reason"
-            ).write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}")
+            _write_quarantine(decoded, batch_id, path)
             kept = decoded.where((F.col("status") == F.lit(jsoncount.OK)) & F.col("count").isNotNull())
             write_running_total(kept.withColumnRenamed("key_text", "key_str"), batch_id, path, ["key_str"], width)
         finally:
@@ -181,28 +151,23 @@ def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[
     return write
 
 
-OCCURRENCE_SCHEMA = StructType(
-    [
-        StructField("word", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("pos", IntegerType()),
-        StructField("n", LongType()),
-    ]
-)
-
-
-def running_word_counts(words: DataFrame) -> DataFrame:
-    """Every word occurrence with the word's count so far, in durable keyed state; value = n as 8 bytes."""
-    cols = [f.name for f in OCCURRENCE_SCHEMA.fields]
-    counted = words.select("word", "partition", "offset", "pos").groupBy("word").applyInPandasWithState(
-        running_count_fn(["partition", "offset", "pos"], "n", cols),
-        outputStructType=OCCURRENCE_SCHEMA,
-        stateStructType=STORED_TOTAL,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    return counted.withColumn("value", binary.long_to_be8("n"))
+def word_count_writer(path: str, topic: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink for word occurrences: each updated count published to ``topic``.
+
+    Records are keyed by the word, with the word's count so far as ``value``
+    (8 bytes, big-endian), beside the occurrence that raised it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("word", "partition", "offset", "pos", F.lit(1).cast("bigint").alias("one"))
+        carried.write_running_sums(rows, batch_id, f"{path}/counts", "one", "n", ["word"], ["partition", "offset", "pos"], width)
+        counted = batch.sparkSession.read.parquet(f"{path}/counts/out/batch_id={batch_id}")
+        counted.select(
+            F.col("word").cast("binary").alias("key"), binary.long_to_be8("n").alias("value"), F.lit(topic).alias("topic"),
+            "word", "partition", "offset", "pos", "n",
+        ).write.mode("overwrite").parquet(f"{path}/topic/batch_id={batch_id}")
+
+    return write
 
 
 # ----------------------------------------------------------------------------
@@ -251,7 +216,6 @@ def word_counts(stream: DataFrame) -> DataFrame:
     return records.word_count(text_words(stream))
 
 
-
 def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink feeding two outputs from one read of each micro-batch.
 
@@ -274,20 +238,24 @@ def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int
     return write
 
 
-def decode_report_writer(quarantine_path: str, consumed_path: str, label: str = "Consumed record") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink: invalid count payloads to a quarantine (raw bytes and a reason) and
-    every decoded record as a labelled ``[label]: key, count`` text line, both under the batch id."""
-    from keyline.functions import render
+def json_sum_writer(path: str, label: str = "Consumed record", width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink for raw count records: a quarantine, printed records and running sums per key.
+
+    Invalid payloads go to ``<path>/quarantine`` with raw bytes and a reason,
+    every decoded record to ``<path>/consumed`` as a ``[label]: key, count``
+    line, and keyed counts to ``<path>/out`` with their key's running sum.
+    One read of each batch feeds all three.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = jsoncount.with_count_decode(batch, "value").persist()
+        decoded = jsoncount.with_count_decode(batch, "value").withColumn("key_text", key_text("key")).persist()
         try:
-            decoded.where(F.col("status") == F.lit(jsoncount.INVALID)).select(
-                "topic", "partition", "offset", "key", "value", "reason"
-            ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            decoded.where(F.col("status") == F.lit(jsoncount.OK)).select(
-                render.labelled(label, key_text("key"), F.col("count")).alias("value")
-            ).write.mode("overwrite").text(f"{consumed_path}/batch_id={batch_id}")
+            _write_quarantine(decoded, batch_id, path)
+            good = decoded.where(F.col("status") == F.lit(jsoncount.OK))
+            good.select(render.labelled(label, F.col("key_text"), F.col("count")).alias("value")).write.mode("overwrite").text(
+                f"{path}/consumed/batch_id={batch_id}"
+            )
+            _write_key_sums(good.where(F.col("key").isNotNull() & F.col("count").isNotNull()), batch_id, path, width)
         finally:
             decoded.unpersist()
 

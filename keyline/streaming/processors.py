@@ -12,6 +12,7 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -19,53 +20,37 @@ from keyline.functions import text
 
 
 def process(
-    df: DataFrame, key: str, processor: StatefulProcessor, output: StructType, mode: str = "Append"
+    df: DataFrame, key: str | list[str], processor: StatefulProcessor, output: StructType | str, mode: str = "Append"
 ) -> DataFrame:
-    """Run ``processor`` over ``df`` grouped by ``key``."""
-    return df.groupBy(key).transformWithStateInPandas(
+    """Run ``processor`` over ``df`` grouped by ``key`` (a column or several)."""
+    return df.groupBy(*([key] if isinstance(key, str) else key)).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode=mode, timeMode="None"
     )
 
 
-FEED_ACTIVITY = StructType(
-    [
-        StructField("feed", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("lines", LongType()),
-        StructField("words", LongType()),
-    ]
-)
+# What identifies a feed's lines; partitions are apart, so unkeyed lines spread over tasks.
+FEED = ["topic", "partition", "feed"]
+
+FEED_ACTIVITY = "topic STRING, partition INT, feed STRING, last_offset BIGINT, lines BIGINT, words BIGINT"
 
 
 class FeedActivity(StatefulProcessor):
-    """Example processor: per feed, how many lines and words it has sent so far, after each line."""
+    """Example processor: how many lines and words a feed has sent so far, after each batch.
+
+    Rows come in chunks and are folded as they come, so a busy feed is never held whole.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "lines BIGINT, words BIGINT")
+        self.seen = handle.getValueState("seen", "last_offset BIGINT, lines BIGINT, words BIGINT")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-        lines, words = (0, 0)
-        if self.seen.exists():
-            got = self.seen.get()
-            lines, words = int(got[0]), int(got[1])
-        out_lines, out_words = [], []
-        for n in pdf["n_words"]:
-            lines += 1
-            words += int(n)
-            out_lines.append(lines)
-            out_words.append(words)
-        self.seen.update((lines, words))
-        yield pd.DataFrame(
-            {
-                "feed": pdf["feed"],
-                "partition": pdf["partition"],
-                "offset": pdf["offset"],
-                "lines": pd.array(out_lines, dtype="Int64"),
-                "words": pd.array(out_words, dtype="Int64"),
-            }
-        )
+        last, lines, words = self.seen.get() if self.seen.exists() else (-1, 0, 0)
+        for chunk in rows:
+            last = max(last, int(chunk["offset"].max()))
+            lines += len(chunk)
+            words += int(chunk["n_words"].sum())
+        self.seen.update((last, lines, words))
+        yield pd.DataFrame([(*key, last, lines, words)], columns=[*FEED, "last_offset", "lines", "words"])
 
     def close(self) -> None:
         pass
@@ -73,10 +58,8 @@ class FeedActivity(StatefulProcessor):
 
 def feed_lines(lines: DataFrame) -> DataFrame:
     """Input rows for :class:`FeedActivity`: feed (unkeyed lines under ``""``), position and word count."""
-    from pyspark.sql import functions as F
-
     return lines.select(
-        F.coalesce(F.col("key_text"), F.lit("")).alias("feed"), "partition", "offset",
+        "topic", "partition", F.coalesce(F.col("key_text"), F.lit("")).alias("feed"), "offset",
         F.size(text.split_words("line")).cast("bigint").alias("n_words"),
     )
 
@@ -118,7 +101,6 @@ class StreamTimeSnapshots(StatefulProcessor):
             stream_us, fired = int(got[0]), int(got[1])
         changed: dict[str, int] = {}
         full: dict[str, int] | None = None
-        out = []
         for k, ts in zip(pdf["key"], pdf["ts_us"]):
             if full is not None:
                 full[k] = full.get(k, 0) + 1
@@ -134,12 +116,10 @@ class StreamTimeSnapshots(StatefulProcessor):
                 if full is None:
                     full = {kk: int(v[0]) for kk, v in ((kv[0][0], kv[1]) for kv in self.counts.iterator())}
                     full.update(changed)
-                out.extend((partition, stream_us, kk, n) for kk, n in full.items())
+                yield pd.DataFrame({"partition": partition, "snapshot_us": stream_us, "key": list(full), "n": list(full.values())})
         for k, n in changed.items():
             self.counts.updateValue((k,), (n,))
         self.clock.update((stream_us, fired))
-        if out:
-            yield pd.DataFrame(out, columns=["partition", "snapshot_us", "key", "n"])
 
     def close(self) -> None:
         pass

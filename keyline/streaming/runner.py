@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -14,7 +15,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (required by the transform-with-state operators).
 
     State never expires in these jobs, so it must live on disk, not in memory.
-    Only set when the session has no provider of its own, and before a query starts.
+    Only set when the session has no provider of its own.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
@@ -39,6 +40,7 @@ def start(
     then stop); pass ``{"processingTime": "1 second"}`` to run continuously
     with progress saved every second.
     """
+    use_rocksdb_state(df.sparkSession)
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         w = w.queryName(name)
@@ -51,7 +53,7 @@ def start(
 
 
 def run_to_end(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Start with ``availableNow`` and wait until everything present has been processed."""
+    """Start and wait for the end: of what is present, or with a ``trigger`` until the query is stopped."""
     q = start(df, checkpoint, **kwargs)
     q.awaitTermination()
     if q.exception() is not None:
@@ -65,16 +67,14 @@ def run_batches(df: DataFrame, checkpoint: str, batches: int, **kwargs) -> Strea
     Models a stop on request midway through the input; a later start on the
     same checkpoint resumes after the last committed batch.
     """
-    q = start(df, checkpoint, trigger={"processingTime": "1 second"}, **kwargs)
+    q = start(df, checkpoint, **{**kwargs, "trigger": {"processingTime": "1 second"}})
+    done: set[int] = set()  # the query itself remembers only its latest batches
     try:
-        while True:
+        while len(done) < batches and q.isActive:
             q.awaitTermination(0.5)
             if q.exception() is not None:
                 raise q.exception()
-            progress = q.recentProgress
-            done = [p for p in progress if p.get("numInputRows", 0) > 0] if progress else []
-            if len(done) >= batches or not q.isActive:
-                break
+            done.update(p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0)
     finally:
         q.stop()
     return q
@@ -108,20 +108,19 @@ class BatchMetrics(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         pass
 
-    def wait_for(self, q: StreamingQuery, timeout_s: float = 30.0) -> None:
-        """Wait until progress events up to the query's last batch have arrived (delivery is asynchronous)."""
-        import time
-
+    def wait_for(self, q: StreamingQuery, timeout_s: float = 30.0) -> bool:
+        """Whether progress events up to the query's last batch have arrived in time (delivery is asynchronous)."""
         last = q.lastProgress
         if not last or not last.get("observedMetrics"):
-            return
+            return True
         run_id, batch_id = str(last["runId"]), int(last["batchId"])
         deadline = time.monotonic() + timeout_s
         while time.monotonic() < deadline:
             with self._lock:
                 if any(r[0] == run_id and r[1] >= batch_id for r in self.rows):
-                    return
+                    return True
             time.sleep(0.05)
+        return False
 
     def write(self, spark: SparkSession, path: str) -> None:
         with self._lock:
@@ -131,15 +130,21 @@ class BatchMetrics(StreamingQueryListener):
 
 
 def run_with_metrics(spark: SparkSession, df: DataFrame, checkpoint: str, metrics_path: str, **kwargs) -> StreamingQuery:
-    """:func:`run_to_end` while recording the per-batch observed metrics to ``metrics_path``."""
+    """:func:`run_to_end` while recording the per-batch observed metrics to ``metrics_path``.
+
+    Fails if metrics are missing once those that came are written; the job's
+    own output is complete by then.
+    """
     listener = BatchMetrics()
     spark.streams.addListener(listener)
     try:
         q = run_to_end(df, checkpoint, **kwargs)
-        listener.wait_for(q)
+        complete = listener.wait_for(q)
     finally:
         spark.streams.removeListener(listener)
     listener.write(spark, metrics_path)
+    if not complete:
+        raise TimeoutError(f"metrics of the last batches did not arrive; {metrics_path} lacks them")
     return q
 
 

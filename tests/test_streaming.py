@@ -11,7 +11,7 @@ def _staged_counts(spark, folder, n=400, files=4, seed=1):
     recs = []
     for off in range(n):
         key = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", "A", " a", "", None])
-        part = 0 if key is None else (hash(key) % 3 + 3) % 3
+        part = len(key or "") % 3
         val = rnd.choice([json.dumps({"count": rnd.randint(-9, 99)}), '{"count":"7"}', "{}", None, "bad"])
         recs.append((part, off, key, val))
     recs += recs[:: 37]  # copies of some records, as a redelivering sink writes them
@@ -162,3 +162,50 @@ def test_json_running_total_stream_carries_total(spark, folder):
     assert acc == counts.global_total(spark, folder).collect()[0].total
     assert all(r.line.endswith(f"updated total count to {r.total}") for r in rows)
     assert spark.read.parquet(f"{run}/quarantine").count() > 0
+
+
+def test_word_counts_continue_over_batches_and_restarts(spark, folder, monkeypatch):
+    from keyline.plans import lines
+    from keyline.streaming import carried
+
+    monkeypatch.setattr(carried, "FULL_EVERY", 2)
+    recs = [(i % 2, i, None, f"hot hot w{i % 7}") for i in range(60)]
+    write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"), files=5)
+    staged = f"{folder}/line_log.parquet"
+    run = run_folder(spark, "test_words")
+    streams.word_count_publish(spark, staged, glob="part-0000[0-2]*", max_files=1, run=run)
+    out = streams.word_count_publish(spark, staged, glob="*.parquet", max_files=1, run=run, name="WordsSoFar").collect()
+    by_word = {}
+    for r in out:
+        by_word.setdefault(r.word, []).append(r.n)
+    want = {r.word: r.n for r in lines.word_count(spark, folder).collect()}
+    assert {w: sorted(ns) for w, ns in by_word.items()} == {w: list(range(1, n + 1)) for w, n in want.items()}
+    assert {r.word: r.n for r in spark.table("WordsSoFar").collect()} == want
+    published = spark.read.parquet(f"{run}/topic").collect()
+    assert all(bytes(r.key).decode() == r.word and r.topic == "word-counts" for r in published)
+
+
+def test_feed_activity_adds_up_per_feed(spark, folder):
+    recs = [(0, 0, "a", "one two"), (0, 1, "a", "three"), (0, 2, None, "four"), (1, 0, None, ""), (1, 1, None, None), (0, 1, "a", "three")]
+    write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"))
+    got = {(r.partition, r.feed): (r.last_offset, r.lines, r.words) for r in streams.custom_processor(spark, folder).collect()}
+    assert got == {(0, "a"): (1, 2, 3), (0, ""): (2, 1, 1), (1, ""): (0, 1, 1)}
+
+
+def test_continuous_job_runs_until_stopped(spark, folder):
+    import threading
+    import time
+
+    write_log(spark, folder, "line_log", envelope_rows([(0, i, None, f"line {i}") for i in range(5)], "lines-raw"))
+
+    def stop_when_read():
+        while not any(q.lastProgress and q.lastProgress["batchId"] >= 0 and q.lastProgress["sink"]["numOutputRows"] != 0 for q in spark.streams.active):
+            time.sleep(0.2)
+        for q in spark.streams.active:
+            q.stop()
+
+    stopper = threading.Thread(target=stop_when_read, daemon=True)
+    stopper.start()
+    out = streams.stream_append_sink(spark, folder, trigger={"processingTime": "1 second"})
+    stopper.join()
+    assert sorted(bytes(r.value) for r in out.collect()) == [f"line {i}".encode() for i in range(5)]
