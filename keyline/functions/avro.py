@@ -221,6 +221,11 @@ class BodyError(ValueError):
     pass
 
 
+# 0001-01-01 to the end of 9999, the range of Spark's timestamps.
+MIN_MICROS = -62_135_596_800_000_000
+MAX_MICROS = 253_402_300_799_999_999
+
+
 # Nullable pandas dtypes per Spark type, so nulls and 64-bit values survive Arrow.
 _PANDAS_DTYPES = {
     IntegerType: "Int32",
@@ -340,6 +345,8 @@ def resolve(writer: RecordSchema, reader: RecordSchema) -> Resolution:
 def _convert(t, v):
     if isinstance(t, tuple) and t[0] == "logical" and v is not None:
         unit = 1000 if t[2] == "timestamp-millis" else 1
+        if not MIN_MICROS <= v * unit <= MAX_MICROS:
+            raise BodyError("time out of range")
         return pd.Timestamp(v * unit, unit="us", tz="UTC")
     return v
 

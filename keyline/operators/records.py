@@ -36,8 +36,13 @@ def count_records(log: DataFrame, dedupe: bool = True, with_time: bool = False)
 
 
 def decoded_counts(log: DataFrame, dedupe: bool = True, with_time: bool = False) -> DataFrame:
-    """Records whose value decodes (status ok); count may still be null."""
-    return count_records(log, dedupe, with_time).where(F.col("status") == F.lit(jsoncount.OK))
+    """Records whose value decodes; count may still be null.
+
+    Values are decoded before the dedupe, whose shuffle (or streaming state)
+    then holds counts of good records and no raw payloads.
+    """
+    df = count_records(log, False, with_time).where(F.col("status") == F.lit(jsoncount.OK)).drop("value", "status", "reason")
+    return dedupe_positions(df) if dedupe else df
 
 
 def kept_counts(log: DataFrame, keyed: bool = True, with_time: bool = False) -> DataFrame:

@@ -8,13 +8,13 @@ per record inside each batch, never row-at-a-time Python UDFs.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable, Iterable
+from typing import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 
@@ -63,6 +63,38 @@ def flat_map_values_python(
     return flat_map_values(df, apply, value, out)
 
 
+def reduce_values(
+    df: DataFrame, fn: Callable[[object, object], object], value_type: DataType, key: str = "key", value: str = "value"
+) -> DataFrame:
+    """One row per key: its values folded by an opaque Python ``fn(value, value) -> value``.
+
+    ``fn`` must be associative and commutative.  Rows without a key are
+    dropped.  Each task first folds what it has of a key, so a busy key sends
+    one row per task; rows come sorted by key, so no group is held in memory.
+    """
+    out = StructType([StructField(key, df.schema[key].dataType), StructField(value, value_type)])
+    arrow = to_arrow_schema(out)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, None
+        for batch in batches:
+            done = []
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if k == current:
+                    total = fn(total, v)
+                    continue
+                if current is not None:
+                    done.append({key: current, value: total})
+                current, total = k, v
+            yield pa.RecordBatch.from_pylist(done, arrow)
+        if current is not None:
+            yield pa.RecordBatch.from_pylist([{key: current, value: total}], arrow)
+
+    kept = df.where(F.col(key).isNotNull()).select(key, F.col(value).cast(value_type).alias(value))
+    partial = kept.sortWithinPartitions(key).mapInArrow(fold, out)
+    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(fold, out)
+
+
 @dataclass(frozen=True)
 class PayloadFormat:
     """A user payload format: Column functions from bytes to a typed value and back."""

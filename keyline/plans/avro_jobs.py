@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyline.functions import avro, binary
 from keyline.operators import avro_records, prefix, records
 from keyline.operators.joins import sized_broadcast
+from keyline.operators.quarantine import set_aside
 from keyline.plans.tables import log, table
 from keyline.session import materialize, run_folder
 from keyline.sources import topics
@@ -44,11 +45,17 @@ def _fail_or_keep(df: DataFrame, on_error: str, what: str) -> DataFrame:
     return df
 
 
-def avro_ingest(spark: SparkSession, folder: str, topic: str = "counts-avro", schema_id: int = COUNT_SCHEMA_ID, on_error: str = "quarantine") -> DataFrame:
-    """Framed records of one expected schema id; any other frame is rejected (or fails the job)."""
+def avro_ingest(spark: SparkSession, folder: str, topic: str = "counts-avro", schema_id: int = COUNT_SCHEMA_ID, on_error: str = "report", path: str | None = None) -> DataFrame:
+    """Framed records of one expected schema id; any other frame is rejected.
+
+    ``on_error="fail"`` fails the job instead; ``"quarantine"`` also writes the
+    table to ``path``, rejected frames apart.
+    """
     reg = registry(spark, folder)
     df = avro_records.decode(_avro_records(spark, folder, topic), reg, reg[schema_id], "registry_id", {schema_id})
     df = _fail_or_keep(df, on_error, "rejected frame")
+    if on_error == "quarantine":
+        df = set_aside(df, F.col("error").isNotNull(), path or run_folder(spark, "avro_ingest"))
     return df.select(
         "partition", "offset", F.col("key_text").alias("key"), "count",
         F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
@@ -156,10 +163,11 @@ def sum_by_key_all_formats(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing typed tables as Avro.
 
 
-def validate_required_fields(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+def validate_required_fields(spark: SparkSession, folder: str, on_error: str = "report", path: str | None = None) -> DataFrame:
     """Adherence rows with the names of their null required fields (table column order).
 
-    ``on_error="fail"`` raises on the first violating row.
+    ``on_error="fail"`` raises on the first violating row; ``"quarantine"`` also
+    writes the table to ``path``, violating rows apart.
     """
     df = table(spark, folder, "adherence_facts").select(*ADHERENCE_COLUMNS)
     out = df.withColumn("violations", avro_records.required_violations(ADHERENCE_COLUMNS))
@@ -168,6 +176,8 @@ def validate_required_fields(spark: SparkSession, folder: str, on_error: str = "
             "violations",
             F.when(F.size("violations") > 0, F.raise_error(F.concat(F.lit("required fields are null: "), F.array_join("violations", ", ")))).otherwise(F.col("violations")),
         )
+    if on_error == "quarantine":
+        return set_aside(out, F.size("violations") > 0, path or run_folder(spark, "adherence_facts")).drop("quarantined")
     return out
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions import binary, jsoncount, render
 from keyline.operators import records, snapshots, user
+from keyline.operators.quarantine import set_aside
 from keyline.operators.user import PayloadFormat
 from keyline.plans.tables import log
 from keyline.session import materialize, run_folder
@@ -55,10 +56,11 @@ def rekey_drop_null(spark: SparkSession, folder: str) -> DataFrame:
     return df.where(F.col("key").isNotNull()).select(F.col("key_text").alias("key"), "partition", "offset", "value")
 
 
-def json_ingest(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+def json_ingest(spark: SparkSession, folder: str, on_error: str = "report", path: str | None = None) -> DataFrame:
     """Every record with its decoded count and status ok / empty / invalid.
 
-    ``on_error="fail"`` raises on the first invalid value instead of reporting it.
+    ``on_error="fail"`` raises on the first invalid value instead of reporting
+    it; ``"quarantine"`` also writes the table to ``path``, invalid records apart.
     """
     df = records.count_records(log(spark, folder, COUNT_LOG))
     if on_error == "fail":
@@ -66,13 +68,19 @@ def json_ingest(spark: SparkSession, folder: str, on_error: str = "quarantine")
             "status",
             F.when(F.col("status") == F.lit(jsoncount.INVALID), F.raise_error(F.concat(F.lit("invalid JSON count at offset "), F.col("offset").cast("string")))).otherwise(F.col("status")),
         )
+    if on_error == "quarantine":
+        df = set_aside(df, F.col("status") == F.lit(jsoncount.INVALID), path or run_folder(spark, "json_ingest"))
     return df.select("partition", "offset", F.col("key_text").alias("key"), "count", "status")
 
 
-def json_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: undecodable records with raw key and value bytes and a reason."""
+def json_ingest_quarantine(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write decoded records and a quarantine to ``path``; return the quarantine.
+
+    It holds undecodable records with raw key and value bytes and a reason.
+    """
     df = records.count_records(log(spark, folder, COUNT_LOG))
-    return df.where(F.col("status") == F.lit(jsoncount.INVALID)).select("partition", "offset", "key", "value", "reason")
+    written = set_aside(df, F.col("status") == F.lit(jsoncount.INVALID), path or run_folder(spark, "json_ingest"))
+    return written.where("quarantined").select("partition", "offset", "key", "value", "reason")
 
 
 def json_payload_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +96,12 @@ def json_payload_health(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_render(spark: SparkSession, folder: str, label: str = "Consumed record") -> DataFrame:
-    """Decoded records as ``[label]: key, count`` lines, printing null as ``null``."""
+def labelled_render(spark: SparkSession, folder: str, label: str = "Consumed record", path: str | None = None) -> DataFrame:
+    """Decoded records as ``[label]: key, count`` lines, printing null as ``null``; also written as text to ``path``."""
     df = records.decoded_counts(log(spark, folder, COUNT_LOG))
-    return df.select("partition", "offset", F.format_string(f"[{label.replace('%', '%%')}]: %s, %s", F.col("key_text"), F.col("count")).alias("line"))
+    out = df.select("partition", "offset", F.format_string(f"[{label.replace('%', '%%')}]: %s, %s", F.col("key_text"), F.col("count")).alias("line"))
+    out.select("line").write.text(path or run_folder(spark, "labelled_render"))
+    return out
 
 
 def compacted_topic_view(spark: SparkSession, folder: str) -> DataFrame:

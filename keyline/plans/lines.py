@@ -128,5 +128,5 @@ def custom_flat_mapper(spark: SparkSession, folder: str) -> DataFrame:
     The example function splits lines into sentences; each output row keeps
     the record's key and position and the sentence's index.
     """
-    lines = raw_lines(spark, folder).select(F.col("key_text").alias("key"), "partition", "offset", "line")
+    lines = records.text_lines(log(spark, folder, LINE_LOG)).select("topic", F.col("key_text").alias("key"), "partition", "offset", "line")
     return user.flat_map_values_python(lines, sentences, "line", "sentence")

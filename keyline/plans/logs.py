@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import audits, consumers
 from keyline.plans.tables import all_logs, log, table
-from keyline.session import run_folder
+from keyline.session import materialize, nothing_written, run_folder
 from keyline.sources.envelope import ENVELOPE_COLUMNS, dedupe_positions
 
 
@@ -54,26 +55,42 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return consumers.consumer_lag(table(spark, folder, "offset_commits"), all_logs(spark, folder))
 
 
-def next_commit_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions each group saves after reading all current records, appended to a commit log."""
-    positions = consumers.next_commit_positions(table(spark, folder, "offset_commits"), all_logs(spark, folder))
-    commit_log = run_folder(spark, "offset_commits")
-    consumers.commit_rows(positions).write.mode("append").parquet(commit_log)
-    return spark.read.parquet(commit_log).select(*consumers.GROUP_POSITION, "committed_offset")
+def saved_commits(spark: SparkSession, folder: str, commit_log: str | None) -> DataFrame:
+    """The table ``offset_commits`` and the commits that earlier runs appended to ``commit_log``."""
+    commits = table(spark, folder, "offset_commits")
+    if commit_log is None:
+        return commits
+    try:
+        return commits.unionByName(spark.read.parquet(commit_log))
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        return commits
+
 
+def next_commit_positions(spark: SparkSession, folder: str, commit_log: str | None = None) -> DataFrame:
+    """Positions each group saves after reading all current records, appended to ``commit_log``."""
+    positions = materialize(consumers.next_commit_positions(table(spark, folder, "offset_commits"), all_logs(spark, folder)))
+    consumers.commit_rows(positions).write.mode("append").parquet(commit_log or run_folder(spark, "offset_commits"))
+    return positions
 
-def resume_from_commits(spark: SparkSession, folder: str, group: str = "json-sum-app", reset: str = "earliest") -> DataFrame:
+
+def resume_from_commits(spark: SparkSession, folder: str, group: str = "json-sum-app", reset: str = "earliest", commit_log: str | None = None) -> DataFrame:
     """Records the group has not consumed yet, from each partition's saved position.
 
-    When the read ends the group's new positions are appended to a commit log.
+    The records are stored first and the group's new positions appended to
+    ``commit_log`` after that, so a failed read skips nothing; the next run
+    with the same ``commit_log`` goes on from there.
     """
-    commits = table(spark, folder, "offset_commits")
+    commits = saved_commits(spark, folder, commit_log)
     logs = all_logs(spark, folder)
     starts = consumers.resume_positions(commits, logs, group, reset)
     out = consumers.resume_from(logs, starts).select("topic", "partition", "offset", "key", "value", "timestamp")
+    read = run_folder(spark, "resumed_read")
+    out.write.parquet(read)
+    out = spark.read.parquet(read)
     read_to = out.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    commit_log = run_folder(spark, "offset_commits")
-    consumers.commit_rows(read_to.withColumn("group_id", F.lit(group))).write.mode("append").parquet(commit_log)
+    consumers.commit_rows(read_to.withColumn("group_id", F.lit(group))).write.mode("append").parquet(commit_log or run_folder(spark, "offset_commits"))
     return out
 
 

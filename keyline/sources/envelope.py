@@ -8,7 +8,8 @@ identified by its position ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from keyline.operators.user import PayloadFormat, decode_with
+
 ENVELOPE = StructType(
     [
         StructField("key", BinaryType()),
@@ -55,19 +58,30 @@ def check_envelope(schema: StructType) -> None:
         )
 
 
-def read_log(spark: SparkSession, path: str, topic: str | None = None, check: bool = True) -> DataFrame:
+def _merged_schema(reader: DataFrameReader, path: str) -> StructType:
+    """The columns of all files at ``path``; files that contradict each other are a mismatch."""
+    try:
+        return reader.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise EnvelopeMismatch(f"files at {path} differ in their column types") from error
+
+
+def read_log(spark: SparkSession, path: str, topic: str | None = None, check: bool = True, value_format: PayloadFormat | None = None) -> DataFrame:
     """Read a record log under the declared envelope schema.
 
-    Nothing is inferred: the files' own schema is checked against the envelope
-    (footers only) and the data is read with the declared schema.  ``topic``
-    keeps one topic; the filter reaches the Parquet scan.
+    Nothing is inferred: the merged schema of all files (footers only, read in
+    tasks) is checked against the envelope and the data is read with the
+    declared schema.  ``topic`` keeps one topic; the filter reaches the Parquet
+    scan.  ``value_format`` decodes the values.
     """
     if check:
-        check_envelope(spark.read.parquet(path).schema)
+        check_envelope(_merged_schema(spark.read, path))
     df = spark.read.schema(ENVELOPE).parquet(path)
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
-    return df
+    return decode_with(df, value_format) if value_format else df
 
 
 def read_log_stream(
@@ -85,8 +99,7 @@ def read_log_stream(
     inside the folder (a file source cannot watch a single file path).
     """
     if check:
-        existing = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-        check_envelope(existing)
+        check_envelope(_merged_schema(spark.read.option("pathGlobFilter", file_glob), folder))
     reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

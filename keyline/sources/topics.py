@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from keyline.operators import prefix
 from keyline.operators.audits import delivery_audit
+from keyline.operators.user import PayloadFormat, encode_with
 from keyline.session import nothing_written
 from keyline.sources.envelope import ENVELOPE_COLUMNS, read_log
 
@@ -86,14 +87,17 @@ def publish(
     spread: str | None = None,
     timestamp: Column | None = None,
     bucket_on: str | None = None,
+    value_format: PayloadFormat | None = None,
 ) -> Published:
-    """Append ``df`` (columns ``key``, ``value`` as bytes) to the file topic at ``path``.
+    """Append ``df`` (columns ``key``, ``value`` as bytes, or as ``value_format`` encodes it) to the file topic at ``path``.
 
     Records get ``topic``, a key-hash partition, offsets after the current end,
     ``timestamp`` (default: now; producer time, type 0).  Returns the written
     records and an audit of the whole topic, both read back from storage.
     """
     spread = spread or order[-1]
+    if value_format:
+        df = encode_with(df, value_format)
     ends = _topic_ends(spark, path, topic)
     placed = assign_positions(df, partitions, order, spread, bucket_on, ends)
     out = placed.select(

@@ -7,7 +7,10 @@ from pyspark.sql.types import LongType, StringType
 
 from keyline.functions import jsoncount, text
 from keyline.operators.user import map_records_python
+from keyline.sources.envelope import EnvelopeMismatch, read_log
+from keyline.streaming.carried import totals_before
 from keyline.streaming.jobs import _previous_total
+from log_records import envelope_rows, write_log
 
 
 def test_json_counts_refuse_text_behind_the_object(spark):
@@ -39,8 +42,21 @@ def test_python_mappers_see_exact_integers_beside_nulls(spark):
     assert [tuple(r) for r in found] == [("a", 9007199254740993), ("b", None)]
 
 
-def test_only_a_missing_total_counts_as_zero(spark, folder):
-    assert _previous_total(spark, folder, 3) == (0, 0)
-    spark.createDataFrame([(1, 4)], "batch int, seq long").write.parquet(f"{folder}/state")
+def test_only_the_first_batch_starts_from_zero(spark, folder):
+    assert _previous_total(spark, folder, 0) == (0, 0)
     with pytest.raises(AnalysisException):
         _previous_total(spark, folder, 3)
+    with pytest.raises(AnalysisException):
+        totals_before(spark, folder, ["key"], 3)
+
+
+def test_one_mismatched_file_refuses_the_whole_log(spark, folder):
+    path = write_log(spark, folder, "count_log", envelope_rows([(0, i, "a", "{}") for i in range(9)]), files=2)
+    assert read_log(spark, path).count() == 9
+    spark.range(3).write.mode("append").parquet(path)
+    with pytest.raises(EnvelopeMismatch):
+        read_log(spark, path)
+    other = write_log(spark, folder, "line_log", envelope_rows([(0, 0, "a", "{}")]))
+    spark.read.parquet(other).withColumn("partition", F.lit("0")).write.mode("append").parquet(other)
+    with pytest.raises(EnvelopeMismatch):
+        read_log(spark, other)
