@@ -71,12 +71,12 @@ def keyed_table_publish(spark: SparkSession, folder: str, partitions: int = 12,
     return written.select("reading_id", "key", "value", "partition", (F.col("offset") + 1).alias("seq"))
 
 
-def json_export(spark: SparkSession, folder: str, topic: str = "page-views-json") -> DataFrame:
-    """Page views as JSON objects writing every field, nulls included; written to a topic."""
+def json_export(spark: SparkSession, folder: str, topic: str = "page-views-json", partitions: int = 6, path: str | None = None) -> DataFrame:
+    """Page views as JSON objects writing every field, nulls included; appended to the topic at ``path``."""
     views = table(spark, folder, "page_views")
     out = views.select(*PAGE_VIEW_FIELDS, render.json_object(PAGE_VIEW_FIELDS, keep_nulls=True).alias("json"))
-    base = run_folder(spark, "json_export")
-    out.select(F.lit(None).cast("binary").alias("key"), F.col("json").cast("binary").alias("value"), F.lit(topic).alias("topic")).write.parquet(base)
+    rows = out.select(F.lit(None).cast("binary").alias("key"), F.col("json").cast("binary").alias("value"), F.monotonically_increasing_id().alias("_row"))
+    topics.publish(spark, rows, path or run_folder(spark, "json_export"), topic, partitions, ["_row"])
     return out
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyline.operators import audits, records
 from keyline.session import run_folder
-from keyline.sources.envelope import read_log_stream, read_table_stream
+from keyline.sources.envelope import read_log, read_log_stream, read_table_stream
 from keyline.streaming import carried, jobs, processors, runner
 
 COUNT_LOG = "count_log.parquet"
@@ -174,7 +174,7 @@ def text_topic_copy(spark: SparkSession, folder: str, topic: str = "lines-raw",
     run = run or run_folder(spark, "text_topic_copy")
     out = jobs.copy_topic(_stream(spark, folder, glob, topic, max_files), out_topic)
     _run(out, run, metrics=True, trigger=trigger, path=f"{run}/out")
-    return spark.read.parquet(f"{run}/out")
+    return read_log(spark, f"{run}/out").drop("timestampType")
 
 
 def line_split_publish(spark: SparkSession, folder: str, out_topic: str = "lines-split", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:

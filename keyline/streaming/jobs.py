@@ -183,7 +183,7 @@ def copy_topic(stream: DataFrame, out_topic: str) -> DataFrame:
     """Every record once, key and value bytes unchanged, moved to ``out_topic``; per-batch metrics tapped."""
     once = dedupe_positions(stream)
     tapped = audits.tap(once, "records_read")
-    return tapped.select("key", "value", F.lit(out_topic).alias("topic"), "partition", "offset", "timestamp")
+    return tapped.select("key", "value", F.lit(out_topic).alias("topic"), "partition", "offset", "timestamp", "timestampType")
 
 
 def split_to_topic(stream: DataFrame, out_topic: str) -> DataFrame:

@@ -130,5 +130,7 @@ def test_sentences_keep_their_key_and_order(spark, folder):
 def test_json_export_writes_nulls_and_rendering_drops_them(spark, folder):
     views = spark.createDataFrame([(None, "u1", "p1")], "viewtime long, userid string, pageid string")
     views.write.parquet(f"{folder}/page_views.parquet")
-    assert json.loads(publish.json_export(spark, folder).first().json) == {"viewtime": None, "userid": "u1", "pageid": "p1"}
+    whole = {"viewtime": None, "userid": "u1", "pageid": "p1"}
+    assert json.loads(publish.json_export(spark, folder, path=f"{folder}/topic").first().json) == whole
+    assert [json.loads(r.value) for r in read_log(spark, f"{folder}/topic", "page-views-json").collect()] == [whole]
     assert json.loads(publish.render_records(spark, folder).first().text) == {"userid": "u1", "pageid": "p1"}
