@@ -8,6 +8,7 @@ smoothed with those of the container around it and fused into one weight.
 Starting at the root, the container that holds most of the weight is entered
 as long as there is one; its paths are the content, but for those whose ratio
 stays below the threshold and those that mark themselves as something else.
+A mark on an element that is wrapped around the content does not count.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ RAW = {"script", "style", "title", "textarea", "iframe"}
 ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 #: Words in class, id or role that mark a part as something other than content.
 MARKED = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscri\w+|nav\w*|menu|breadcrumbs?|sidebar|related|share|sharing|social|comments?|replies|respond|disqus|footer|masthead|site-header|login|search)(?:$|[^a-z])", re.I)
+#: Elements made for the content.
+WHOLE = {"article", "main"}
 #: Elements within a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
@@ -45,15 +48,19 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 ENTER, LEAST = 0.7, 0.05
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
-    """The page's blocks of text in order: (path, marked as no content, text, characters in links)."""
-    out, stack, hidden, text, links, in_link = [], [], 0, [], 0, 0
+def blocks_of(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+    """The page's blocks of text outside navigation and the like, in order: (path, trail, text, characters in links).
+
+    The trail has a number for each article or main element around the block,
+    and a negative one for each element whose names mark it as no content.
+    """
+    out, stack, hidden, text, links, in_link, count = [], [], 0, [], 0, 0, 0
 
     def flush() -> None:
         nonlocal text, links
         joined = " ".join("".join(text).split())
-        if joined:
-            out.append((tuple(x[1] for x in stack), any(x[2] for x in stack), joined, links))
+        if joined and not any(x[2] for x in stack):
+            out.append((tuple(x[1] for x in stack), tuple(x[4] for x in stack if x[4]), joined, links))
         text, links = [], 0
 
     at = 0
@@ -97,7 +104,10 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
                 hidden -= sum(x[3] for x in stack if x[0] == "head")
                 stack = [x for x in stack if x[0] != "head"]
             names = " ".join(filter(None, (x for n in NAMES.findall(m[3]) for x in n))) if m[3] else ""
-            stack.append((tag, f"{tag}.{names}" if names else tag, tag in ASIDE or (tag == "header" and not any(x[0] in ("article", "main") for x in stack)) or (tag not in ("html", "body", "article", "main") and bool(names) and bool(MARKED.search(names))), tag in HIDDEN))
+            count += 1
+            aside = tag in ASIDE or (tag == "header" and not any(x[0] in WHOLE for x in stack))
+            number = count if tag in WHOLE else -count if names and tag not in ("html", "body") and MARKED.search(names) else 0
+            stack.append((tag, f"{tag}.{names}" if names else tag, aside, tag in HIDDEN, number))
             hidden += tag in HIDDEN
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
@@ -107,9 +117,31 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
     return out
 
 
+def marks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str, int]]) -> set[int]:
+    """The numbers of marked elements that do stand beside the content.
+
+    Others are wrapped around it: they hold the first article of what surrounds
+    them (the page or an outer article) or, where it has none, most of its text.
+    """
+    chars, around, first = defaultdict(int), {}, {}
+    for _, trail, text, links in blocks:
+        outer = 0
+        for k in (0, *trail):
+            chars[k] += max(0, len(text) - links)
+            if k > 0:
+                first.setdefault(outer, k)
+                outer = k
+            elif k:
+                around[k] = outer
+    holds = {k for _, trail, _, _ in blocks for i, k in enumerate(trail) if k < 0 and first.get(around[k]) in trail[i:]}
+    return {k for k, outer in around.items() if k not in holds and (outer in first or 2 * chars[k] <= chars[outer])}
+
+
 def main_text(page: str) -> str:
     """The content of a page, its blocks parted by empty lines."""
-    blocks = [b for b in blocks_of(page) if not b[1]]
+    blocks = blocks_of(page)
+    beside = marks(blocks)
+    blocks = [b for b in blocks if beside.isdisjoint(b[1])]
     own: dict = defaultdict(lambda: [0, 0, 0])
     for path, _, text, links in blocks:
         for total, value in ((0, max(0, len(text) - links)), (1, len(PUNCTUATION.findall(text))), (2, 1)):

@@ -17,6 +17,16 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_survives_marks_on_its_wrappers():
+    text = "The harbour was quiet, and nobody had slept."
+    for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>", f'<article><div class="entry share"><p>{text}</p></div></article>'):
+        for names in ("site has-sidebar", "post comments-open"):
+            page = f'<body><div class="{names}">{inner}<div class="sidebar"><p>Read this.</p></div></div>'
+            assert main_text.main_text(page) == text
+    comments = '<section id="comments">' + "<article><p>Great post, thanks, all of you!</p></article>" * 9 + "</section>"
+    assert main_text.main_text(f'<body><div class="post comments-open"><article><p>{text}</p></article>{comments}</div>') == text
+
+
 def test_archives_round_trip(spark, folder):
     # The last two payloads are longer than 16 MiB, so their records are written apart.
     rows = [(1, "http://a/é\n", "same"), (2, None, "same"), (3, "u", None), (4, "u", "ü"), (5, "u", "x" * (17 << 20)), (6, "u", "x" * (17 << 20))]
