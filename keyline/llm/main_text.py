@@ -5,10 +5,10 @@ share theirs, and so do the entries of a menu.  For each path from the root to
 a block of text, the page's characters outside links and its punctuation are
 added up and set against the number of blocks.  A path's two ratios are
 smoothed with those of the container around it and fused into one weight.
-Starting at the root, the container that holds most of the weight is entered
-as long as there is one; its paths are the content, but for those whose ratio
-stays below the threshold and those that mark themselves as something else.
-A mark on an element that is wrapped around the content does not count.
+Where the page's ``article`` and ``main`` elements hold most of the weight,
+their paths are the content, and otherwise all paths are, but for those whose
+ratio stays below the threshold and those that mark themselves as something
+else.  A mark on an element that is wrapped around the content does not count.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "td", "th", "figcaption", "caption", "summary"}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 
-#: Share of the weight that a container must hold to be entered, and of the mean ratio that a path must reach.
+#: Share of the weight that articles must hold to be all of the content, and of the mean ratio that a path must reach.
 ENTER, LEAST = 0.7, 0.05
 
 
@@ -151,21 +151,19 @@ def main_text(page: str) -> str:
     for path, sums in own.items():
         for k in range(3):
             around[holder[path]][k] += sums[k]
-    ratio, weight = {}, defaultdict(float)
+    ratio, weight = {}, {}
     for path, (chars, signs, n) in own.items():
         c, s, m = around[holder[path]]
         length, stops = (chars / n + c / m) / 2, (signs / n + s / m) / 2
         ratio[path] = (length * (1 + stops)) ** 0.5
-        for k in range(len(holder[path]) + 1):
-            weight[holder[path][:k]] += ratio[path] * chars
-    root: tuple = ()
-    while inner := max((p for p in weight if len(p) == len(root) + 1 and p[: len(root)] == root), key=weight.get, default=None):
-        whole = inner[-1].split(".")[0] in ("html", "body", "article", "main")
-        if weight[inner] < ENTER * weight[root] and not whole or not weight[root] and not whole:
-            break
-        root = inner
-    mean = sum(ratio.values()) / max(len(ratio), 1)
-    inside = {p for p in own if p[: len(root)] == root and (holder[p] == root or ratio[p] >= LEAST * mean)}
+        weight[path] = ratio[path] * chars
+    kind = lambda part: part.split(".")[0]
+    content = {p for p in own if any(kind(x) in WHOLE for x in p)}
+    if not content or sum(weight[p] for p in content) < ENTER * sum(weight.values()):
+        content = set(own)
+    least = LEAST * sum(ratio.values()) / max(len(ratio), 1)
+    # A title may be a link as a whole.
+    inside = {p for p in content if ratio[p] >= least or kind(p[-1]) == "h1" or (holder[p] and kind(holder[p][-1]) in WHOLE)}
     return "\n\n".join(text for path, _, text, _ in blocks if path in inside)
 
 

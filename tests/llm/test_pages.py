@@ -17,6 +17,15 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_keeps_all_parts_of_a_nested_article():
+    body = "<p>The harbour was quiet, and nobody had slept.</p>" * 9
+    page = f'<body><article><header><h1><a href=/1>Tide</a></h1></header><p>A lead.</p><div class="body">{body}</div><ul><li>One more, last point.</li></ul></article><div>Contact</div>'
+    text = main_text.main_text(page).split("\n\n")
+    assert text == ["Tide", "A lead.", *["The harbour was quiet, and nobody had slept."] * 9, "One more, last point."]
+    plain = main_text.main_text(page.replace("article", "div").replace("<header>", "").replace("</header>", ""))
+    assert plain.startswith("Tide\n\nA lead.\n\n") and "One more, last point." in plain
+
+
 def test_main_text_survives_marks_on_its_wrappers():
     text = "The harbour was quiet, and nobody had slept."
     for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>", f'<article><div class="entry share"><p>{text}</p></div></article>'):
