@@ -32,8 +32,8 @@ from keyline.session import run_folder
 
 #: Payload bytes that one archive file should hold.
 FILE_BYTES = 32 << 20
-#: Room for a record's headers.
-HEADERS = 1 << 16
+#: Bytes that a record's headers take at most, besides its url.
+HEADERS = 1 << 10
 DATE = "1970-01-01T00:00:00Z"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
@@ -60,7 +60,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 def headers_of(data: bytes, start: int) -> tuple[dict[str, str], int]:
     """The header fields from ``start`` on, names in lower case, and where the block begins."""
-    end = data.find(b"\r\n\r\n", start, start + HEADERS)
+    end = data.find(b"\r\n\r\n", start)
     if end < 0:
         raise ValueError("header does not end")
     lines = data[start:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -139,11 +139,13 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> None
     the others refer to it.  Other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
+    # Each byte of a url takes up to three in the header.
+    room = F.coalesce(F.octet_length("url"), F.lit(0)).cast("long") * 3 + HEADERS
     first = rows.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    n, total, longest = rows.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    n, total, longest = rows.agg(F.count("*"), F.sum("size"), F.max(F.col("size") + room)).first()
     linked = rows.join(first, "digest", "left").select("page_id", "url", "payload", "size", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 
-    for top in range(((longest or 0) + HEADERS >> 24) + 1):
+    for top in range(((longest or 0) >> 24) + 1):
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "payload"):
@@ -156,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> None
 
         # A revisit is short whatever its payload's length.
         length = F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(0)
-        own = linked.where((length < (top + 1) << 24) & (length + HEADERS >= top << 24)).select("page_id", "url", "payload", "refers_to")
+        own = linked.where((length < (top + 1) << 24) & (length + room >= top << 24)).select("page_id", "url", "payload", "refers_to")
         own.mapInArrow(pack, "member binary").select(F.col("member").cast("string")).write.option("lineSep", chr(top)).option("maxRecordsPerFile", max(1, int(n * FILE_BYTES / max(total or 1, 1)))).text(f"{folder}/{top}")
 
 

@@ -48,6 +48,14 @@ def test_archives_round_trip(spark, folder):
     assert found["<urn:page:4>"].payload_digest == warc.digest_of("ü".encode())
 
 
+def test_pages_with_long_urls_are_read_back(spark, folder):
+    # Made-up urls that take 72,000 and 18 million bytes in a header.
+    rows = [(1, "http://a/" + "潮" * 8000, "tide"), (2, "http://a/" + "潮" * 2_000_000, "time")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{folder}/out")
+    found = warc.read_archives(spark, f"{folder}/out").collect()
+    assert sorted((r.record_id, r.payload_bytes, r.problem) for r in found) == [("<urn:page:1>", 4, None), ("<urn:page:2>", 4, None)]
+
+
 def test_damaged_archives_are_salvaged():
     # Deliberately corrupted archive: cut members, junk bytes, a short block and a changed payload.
     plain = [warc.record(i, None, b"<p>body %d</p>" % i * (i + 1), None) for i in range(9)]
