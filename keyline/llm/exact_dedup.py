@@ -130,14 +130,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Rows that repeat a document's id and text are reduced to one.
     """
-    found = find_copies(docs)
-    dropped = found.where("NOT kept").select("doc_id").distinct()
-    twice = found.where("kept AND group_size > 1").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_twice"))
-    rest = docs.join(dropped, docs.doc_id.eqNullSafe(dropped.doc_id), "left_anti")
+    found = find_copies(docs).withColumnsRenamed({"doc_id": "_id", "text_sha256": "_sha"})
+    dropped = found.where("NOT kept").select("_id", "_sha").distinct()
+    twice = found.where("kept AND group_size > 1").groupBy("_id", "_sha").count().where("count > 1").select("_id", "_sha", F.lit(True).alias("_twice"))
+    # An id alone does not name a row: it may be missing, or stand on several texts.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_sha") == F.col("_sha"))
+    rest = docs.withColumn("_own_sha", F.sha2(normalised("text"), 256)).join(dropped, same, "left_anti")
     if twice.isEmpty():
-        return rest
-    marked = rest.join(twice.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    return marked.where("_twice IS NULL").unionByName(marked.where("_twice").dropDuplicates(["doc_id", "text"])).drop("_twice")
+        return rest.drop("_own_sha")
+    marked = rest.join(twice, same, "left").drop("_id", "_sha")
+    return marked.where("_twice IS NULL").unionByName(marked.where("_twice").dropDuplicates(["doc_id", "_own_sha"])).drop("_twice", "_own_sha")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

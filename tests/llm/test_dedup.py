@@ -30,6 +30,13 @@ def test_exact_copies(spark):
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
 
 
+def test_only_the_copies_are_dropped(spark):
+    # Made-up rows: copies and unique texts without an id, and an id that stands on a copy and on a unique text.
+    rows = [(3, "a b"), (None, "a  b"), (None, "alone"), (None, "pair x"), (None, "pair  x"), (9, "a b"), (9, "unique"), (8, "solo"), (8, "solo"), (None, None)]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join((r.text or "").split())) for r in left) == [(0, ""), (0, "alone"), (0, "pair x"), (3, "a b"), (8, "solo"), (9, "unique")]
+
+
 def brute_force(rows, width, percent):
     sets = {}
     for i, text in rows:
