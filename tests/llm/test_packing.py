@@ -40,3 +40,22 @@ def test_a_window_takes_the_seeds_nearest_neighbours():
     same = [len({d % 3 for d, _, _ in s}) == 1 for s in sequences[:5]]
     assert all(same)
     assert sum(length for s in sequences for _, _, length in s) == 480
+
+
+def test_windows_take_neighbours_from_the_whole_corpus(spark, monkeypatch):
+    # Made-up texts on eight subjects in mixed order; the rarest word of each says nothing about its subject.
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    rng = np.random.default_rng(5)
+    subjects = ["harbour tide sail anchor", "wheat barley harvest plough", "violin cello sonata tempo", "glacier summit ridge alpine", "oven flour yeast crust", "planet orbit comet lunar", "goalkeeper penalty referee league", "verdict judge appeal lawyer"]
+    library = Tokenizer.from_file(PATH)
+    rare = [library.decode([library.get_vocab_size() - 1 - k]) for k in range(24)]
+    rows = [(i, " ".join(rng.choice(subjects[i % 8].split(), 600)) + " " + rare[i // 8 % 24].strip()) for i in range(320)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), PATH).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found.length.sum() == found.drop_duplicates("doc_id").doc_tokens.sum()
+    assert (found.groupby("sequence_id").length.sum() <= packing.WINDOW).all()
+    full = found.groupby("sequence_id").filter(lambda own: own.length.sum() == packing.WINDOW)
+    assert (full.assign(subject=full.doc_id % 8).groupby("sequence_id").subject.nunique() == 1).mean() > 0.6
