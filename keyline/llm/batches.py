@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one step of a batch function works on.
@@ -30,6 +30,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             yield batch.slice(a, b - a)
 
 
+_SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Byte by byte: A to Z in lower case, and a space for every other ASCII character that is no digit or letter.
+_WORD_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SEPARATORS, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(_SEPARATORS))
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text: runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
+    return (text or b"").translate(_WORD_BYTES).split()
+
+
 def held_out() -> Column:
     """Whether a document is kept for testing models: a third of all, by a checksum of ``doc_id``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def passes(df: DataFrame, columns: list[str], rows: int) -> Iterator[DataFrame]:
+    """Split ``df`` by a hash of ``columns`` into parts of about ``rows`` rows, for queries that go to every task."""
+    parts = -(-df.count() // rows)
+    for part in range(parts):
+        yield df.where(F.pmod(F.xxhash64(*columns), F.lit(parts)) == part)
