@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.operators import prefix
 from keyline.operators.joins import sized_broadcast
 from keyline.sources.envelope import POSITION, dedupe_positions
 
@@ -120,3 +121,33 @@ def commit_regressions(commits: DataFrame, log: DataFrame) -> DataFrame:
         *GROUP_POSITION, "committed_at", "previous_offset", "committed_offset",
         F.coalesce("reread", F.lit(0)).cast("bigint").alias("reread"),
     )
+
+
+def renumbered(log: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
+    """Each record once with ``source_offset``, its old offset, and an ``offset`` counted from 0 in the old order."""
+    once = dedupe_positions(log).withColumnRenamed("offset", "source_offset")
+    counted = prefix.running_count(once, "offset", ["topic", "partition"], ["source_offset"], "source_offset", width)
+    return counted.withColumn("offset", F.col("offset") - 1)
+
+
+def moved_positions(commits: DataFrame, moved: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
+    """Where each group goes on reading in a renumbered log: how many records lie below its saved position.
+
+    That position need not hold a record.  Records are counted per range of
+    ``width`` old offsets, and looked up only in the range the position is in.
+    """
+    part = ["topic", "partition"]
+    ranged = moved.select(*part, "offset", "source_offset", prefix.floor_div(F.col("source_offset"), width).alias("_range"))
+    marks = latest_commits(commits).withColumn("_range", prefix.floor_div(F.col("committed_offset"), width))
+    inside = (
+        ranged.join(sized_broadcast(marks), [*part, "_range"]).where(F.col("source_offset") < F.col("committed_offset"))
+        .groupBy(*GROUP_POSITION).agg((F.max("offset") + 1).alias("_inside"))
+    )
+    ends = ranged.groupBy(*part, "_range").agg((F.max("offset") + 1).alias("_end")).withColumnRenamed("_range", "_earlier")
+    before = (
+        ends.join(sized_broadcast(marks), part).where(F.col("_earlier") < F.col("_range"))
+        .groupBy(*GROUP_POSITION).agg(F.max("_end").alias("_before"))
+    )
+    return marks.join(inside, GROUP_POSITION, "left").join(before, GROUP_POSITION, "left").select(
+        *GROUP_POSITION, F.coalesce("_inside", "_before", F.lit(0)).alias("committed_offset")
+    )

@@ -52,7 +52,7 @@ def running(
         raise ValueError(how)
     lead = order[: order.index(bucket_on)]
     agg = F.sum if how == "sum" else F.max
-    b = df.withColumn("_bucket", F.floor(F.col(bucket_on) / F.lit(width)).cast("bigint"))
+    b = df.withColumn("_bucket", floor_div(F.col(bucket_on), width))
     coarse = keys + lead + ["_bucket"]
 
     frame_end = Window.currentRow if inclusive else -1
@@ -105,4 +105,4 @@ def running_count(df: DataFrame, out: str, keys: list[str], order: list[str], bu
 
 def floor_div(col: Column, divisor: int) -> Column:
     """Integer floor division, exact for 64-bit values (negative ones included)."""
-    return ((col - F.pmod(col, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    return F.call_function("div", col - F.pmod(col, F.lit(divisor)), F.lit(divisor))

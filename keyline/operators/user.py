@@ -95,6 +95,19 @@ def reduce_values(
     return partial.repartition(key).sortWithinPartitions(key).mapInArrow(fold, out)
 
 
+def python_partitioner(fn: Callable[[bytes | None, int], int]) -> Callable[[Column, int], Column]:
+    """A partitioner from an opaque Python ``fn(key, partitions) -> partition``, for publishing to file topics."""
+
+    def partitioner(key: Column, partitions: int) -> Column:
+        @F.arrow_udf("int")
+        def place(keys: pa.Array) -> pa.Array:
+            return pa.array([fn(k, partitions) for k in keys.to_pylist()], pa.int32())
+
+        return place(key.cast("binary"))
+
+    return partitioner
+
+
 @dataclass(frozen=True)
 class PayloadFormat:
     """A user payload format: Column functions from bytes to a typed value and back."""

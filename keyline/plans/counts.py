@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions import binary, jsoncount, render
-from keyline.operators import records, snapshots, user
+from keyline.operators import ordered_fold, records, snapshots, user
 from keyline.operators.quarantine import set_aside
 from keyline.operators.user import PayloadFormat
 from keyline.plans.tables import log
@@ -31,6 +33,12 @@ def latest_value_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return records.latest_by_key(records.kept_counts(log(spark, folder, COUNT_LOG)))
 
 
+def custom_reducer(spark: SparkSession, folder: str, reducer: Callable[[int, int], int] = ordered_fold.BALANCE) -> DataFrame:
+    """Each key's counts folded in arrival order by ``reducer``; by default a balance that never falls below zero."""
+    kept = records.kept_counts(log(spark, folder, COUNT_LOG)).select(F.col("key_text").alias("key"), "partition", "offset", F.col("count").alias("value"))
+    return ordered_fold.fold_in_order(kept, reducer, "key", "value", ["partition", "offset"])
+
+
 def running_sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row per kept record: its key's running sum in offset order."""
     out = records.running_sum_by_key(records.kept_counts(log(spark, folder, COUNT_LOG)))

@@ -97,3 +97,25 @@ def resume_from_commits(spark: SparkSession, folder: str, group: str = "json-sum
 def consumer_commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Commits that moved a consumer group's position backwards, and how many records each makes it re-read."""
     return consumers.commit_regressions(table(spark, folder, "offset_commits"), all_logs(spark, folder))
+
+
+def topic_migration(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """All topics moved to new ones whose offsets run from 0 without gaps, and every consumer group with them.
+
+    Records are written to ``<path>/topics`` and the groups' new positions to
+    ``<path>/offset_commits``, so each group goes on with exactly the records it
+    had not read.  If a partition's record count differs from the source, the
+    job fails before any position is written.
+    """
+    path = path or run_folder(spark, "topic_migration")
+    logs = all_logs(spark, folder)
+    consumers.renumbered(logs).select(*ENVELOPE_COLUMNS, "source_offset").write.parquet(f"{path}/topics")
+    moved = spark.read.parquet(f"{path}/topics")
+    before = audits.delivery_audit(logs).select("topic", "partition", "records")
+    after = moved.groupBy("topic", "partition").agg(F.count("*").alias("moved"))
+    wrong = before.join(after, ["topic", "partition"], "full").where(~F.col("records").eqNullSafe(F.col("moved"))).limit(10).collect()
+    if wrong:
+        raise RuntimeError(f"partitions whose record counts differ after the move: {wrong}")
+    positions = consumers.moved_positions(table(spark, folder, "offset_commits"), moved)
+    consumers.commit_rows(positions, "moved").write.parquet(f"{path}/offset_commits")
+    return moved

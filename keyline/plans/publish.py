@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions import jsoncount, render, text
 from keyline.operators import records
 from keyline.plans.tables import log, table
-from keyline.session import run_folder
+from keyline.session import materialize, run_folder
 from keyline.sources import topics
 
 PAGE_VIEW_FIELDS = ["viewtime", "userid", "pageid"]
@@ -30,6 +30,36 @@ def json_count_publish(spark: SparkSession, folder: str, topic: str = "counts-js
     return rows.select("reading_id", "key", "value")
 
 
+def own_partition(key: Column, partitions: int, busy: str = "mbhq000001") -> Column:
+    """Give the member ``busy`` the last partition alone; unkeyed records go to the first, others by the sum of their bytes."""
+    if partitions < 2:
+        raise ValueError("a partition of its own needs at least two partitions")
+    digits = F.hex(key)
+    places = F.when(F.length(key) > 0, F.sequence(F.lit(1), F.length(key))).otherwise(F.array().cast("array<int>"))
+    total = F.aggregate(places, F.lit(0).cast("long"), lambda s, i: s + F.conv(F.substring(digits, 2 * i - 1, F.lit(2)), 16, 10).cast("long"))
+    return F.when(key.isNull(), 0).when(key == F.lit(busy).cast("binary"), partitions - 1).otherwise(total % (partitions - 1)).cast("int")
+
+
+def custom_partitioner_publish(
+    spark: SparkSession, folder: str, partitioner: topics.Partitioner = own_partition, partitions: int = 12,
+    topic: str = "counts-json", path: str | None = None,
+) -> DataFrame:
+    """Count readings published as JSON records to the partitions that ``partitioner`` chooses, numbered by time.
+
+    The topic is written to ``path``.  A partition out of range, or any failed
+    write, fails the job with nothing published.
+    """
+    rows = table(spark, folder, "count_readings").select(
+        "reading_id", F.col("member").cast("binary").alias("key"), jsoncount.count_json("count").cast("binary").alias("value"),
+        "read_at", F.unix_micros("read_at").alias("read_at_us"),
+    )
+    placed = materialize(topics.assign_positions(rows, partitions, ["read_at_us", "reading_id"], "reading_id", partitioner=partitioner))
+    placed.select(
+        "key", "value", F.lit(topic).alias("topic"), "partition", "offset", F.col("read_at").alias("timestamp"), F.lit(0).alias("timestampType")
+    ).write.parquet(path or run_folder(spark, "custom_partitioner_publish"))
+    return placed.select("reading_id", "key", "value", "partition", "offset")
+
+
 def sentence_json_publish(spark: SparkSession, folder: str, topic: str = "sentences", partitions: int = 4) -> DataFrame:
     """Text lines as unkeyed JSON string records; the written topic is audited."""
     drafts = table(spark, folder, "text_drafts")

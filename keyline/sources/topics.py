@@ -10,6 +10,7 @@ fails for good, nothing is published and the job fails.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,13 @@ from keyline.session import nothing_written
 from keyline.sources.envelope import ENVELOPE_COLUMNS, read_log
 
 
+#: Rows that one numbering window holds, where they are spread evenly.
+WINDOW_ROWS = 1 << 20
+
+# From a record's key (bytes, null if unkeyed) and the number of partitions to a partition.
+Partitioner = Callable[[Column, int], Column]
+
+
 @dataclass
 class Published:
     """The records as written (read back from the topic) and their per-partition audit."""
@@ -38,6 +46,19 @@ def key_partition(key: Column, partitions: int, spread: Column) -> Column:
     ).cast("int")
 
 
+def checked_partition(partition: Column, partitions: int) -> Column:
+    """``partition`` as it is; one outside 0 to ``partitions`` - 1 (or null) fails the job."""
+    fits = (partition >= 0) & (partition < partitions)
+    wrong = F.concat(F.lit("the partitioner chose partition "), F.coalesce(partition.cast("string"), F.lit("null")), F.lit(f" of {partitions}"))
+    return F.when(fits, partition).otherwise(F.raise_error(wrong).cast("int"))
+
+
+def window_width(df: DataFrame, column: str, rows: int = WINDOW_ROWS) -> int:
+    """The range of ``column`` (a whole number) that holds about ``rows`` rows of ``df``."""
+    n, least, most = df.agg(F.count(column), F.min(column), F.max(column)).first()
+    return (most - least) * rows // n + 1 if n else 1
+
+
 def assign_positions(
     df: DataFrame,
     partitions: int,
@@ -45,17 +66,24 @@ def assign_positions(
     spread: str,
     bucket_on: str | None = None,
     start: DataFrame | None = None,
-    width: int = prefix.DEFAULT_WIDTH,
+    width: int | None = None,
+    partitioner: Partitioner | None = None,
 ) -> DataFrame:
     """Add ``partition`` and a 0-based ``offset`` per partition along ``order``.
 
     ``order`` should end with a unique column so positions are deterministic.
     ``bucket_on`` (an integer column of ``order``; default the first) cuts the
-    numbering into bounded windows.  ``start`` (topic, partition, end_offset)
-    shifts offsets past records already in the topic.
+    numbering into windows of ``width``, measured from the data unless given.
+    ``start`` (topic, partition, end_offset) shifts offsets past records
+    already in the topic.  ``partitioner`` replaces the hash of the key.
     """
-    placed = df.withColumn("partition", key_partition(F.col("key"), partitions, F.col(spread)))
+    if partitioner:
+        placed = df.withColumn("_partition", partitioner(F.col("key"), partitions).cast("int"))
+        placed = placed.withColumn("partition", checked_partition(F.col("_partition"), partitions)).drop("_partition")
+    else:
+        placed = df.withColumn("partition", key_partition(F.col("key"), partitions, F.col(spread)))
     bucket_on = bucket_on or order[0]
+    width = width or window_width(df, bucket_on)
     numbered = prefix.running_count(placed, "_seq", ["partition"], order, bucket_on, width)
     numbered = numbered.withColumn("offset", F.col("_seq") - 1).drop("_seq")
     if start is not None:
@@ -88,10 +116,11 @@ def publish(
     timestamp: Column | None = None,
     bucket_on: str | None = None,
     value_format: PayloadFormat | None = None,
+    partitioner: Partitioner | None = None,
 ) -> Published:
     """Append ``df`` (columns ``key``, ``value`` as bytes, or as ``value_format`` encodes it) to the file topic at ``path``.
 
-    Records get ``topic``, a key-hash partition, offsets after the current end,
+    Records get ``topic``, a partition (by ``partitioner``, else a hash of the key), offsets after the current end,
     ``timestamp`` (default: now; producer time, type 0).  Returns the written
     records and an audit of the whole topic, both read back from storage.
     """
@@ -99,7 +128,7 @@ def publish(
     if value_format:
         df = encode_with(df, value_format)
     ends = _topic_ends(spark, path, topic)
-    placed = assign_positions(df, partitions, order, spread, bucket_on, ends)
+    placed = assign_positions(df, partitions, order, spread, bucket_on, ends, partitioner=partitioner)
     out = placed.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
