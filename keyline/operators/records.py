@@ -45,9 +45,9 @@ def decoded_counts(log: DataFrame, dedupe: bool = True, with_time: bool = False)
     return dedupe_positions(df) if dedupe else df
 
 
-def kept_counts(log: DataFrame, keyed: bool = True, with_time: bool = False) -> DataFrame:
+def kept_counts(log: DataFrame, keyed: bool = True, with_time: bool = False, dedupe: bool = True) -> DataFrame:
     """Decoded records with a non-null count, and a non-null key when ``keyed``."""
-    df = decoded_counts(log, with_time=with_time).where(F.col("count").isNotNull())
+    df = decoded_counts(log, dedupe, with_time).where(F.col("count").isNotNull())
     if keyed:
         df = df.where(F.col("key").isNotNull())
     return df

@@ -195,11 +195,11 @@ def fan_out_two_sinks(spark: SparkSession, folder: str) -> DataFrame:
     read back.
     """
     from keyline.sources.envelope import read_table_stream
-    from keyline.streaming import jobs, runner
+    from keyline.streaming import jobs, once, runner
 
     base = run_folder(spark, "fan_out_two_sinks")
-    stream = dedupe_positions(read_table_stream(spark, folder, f"{COUNT_LOG}.parquet"))
-    runner.run_to_end(stream, f"{base}/checkpoint", sink=jobs.fan_out_writer(f"{base}/copy", f"{base}/counts"))
+    stream = read_table_stream(spark, folder, f"{COUNT_LOG}.parquet")
+    runner.run_to_end(stream, f"{base}/checkpoint", sink=once.each_once(base, jobs.fan_out_writer(f"{base}/copy", f"{base}/counts")))
     copy = spark.read.parquet(f"{base}/copy").agg(F.count(F.lit(1)).alias("records")).withColumn("output", F.lit("copy"))
     counts_out = spark.read.parquet(f"{base}/counts").agg(F.count(F.lit(1)).alias("records")).withColumn("output", F.lit("counts"))
     return copy.unionByName(counts_out).select("output", "records")

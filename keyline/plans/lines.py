@@ -89,30 +89,6 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def word_count_snapshots_publish(spark: SparkSession, folder: str, interval_us: int = 1_000_000, topic: str = "word-count-snapshots") -> DataFrame:
-    """Per partition, full snapshots of lower-cased word counts whenever record time enters a new second.
-
-    Snapshot records are published keyed by word with the count as decimal
-    text, stamped with the snapshot time, and returned.
-    """
-    lines = raw_lines(spark, folder, with_key=False, with_time=True)
-    recs = lines.select(
-        "partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
-        text.split_words(text.fold_case("line")).alias("word"),
-    )
-    snaps = snapshots.snapshots(recs, "word", interval_us)
-    out = snaps.select("partition", "snapshot_time", "word", F.col("n").cast("string").alias("value"))
-    path = run_folder(spark, "word_count_snapshots_publish")
-    out.select(
-        F.col("word").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
-        "partition", F.col("snapshot_time").alias("timestamp"), F.lit(0).alias("timestampType"),
-    ).write.parquet(path)
-    written = spark.read.parquet(path)
-    return written.select(
-        "partition", F.col("timestamp").alias("snapshot_time"), F.col("key").cast("string").alias("word"), F.col("value").cast("string").alias("value")
-    )
-
-
 # Sentence boundaries for the example flat-mapper: end punctuation followed by space.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 

@@ -12,17 +12,23 @@ progress.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators import audits, records
-from keyline.session import run_folder
+from keyline.functions import text
+from keyline.operators import records
+from keyline.session import nothing_written, run_folder
 from keyline.sources.envelope import read_log, read_log_stream, read_table_stream
 from keyline.streaming import carried, jobs, processors, runner
+from keyline.streaming.once import Sink, each_once
 
 COUNT_LOG = "count_log.parquet"
 LINE_LOG = "line_log.parquet"
 
+# What decoding a count needs; only these columns are deduplicated and kept.
+COUNT_COLUMNS = ["topic", "partition", "offset", "key", "value"]
+
 
 def _stream(spark: SparkSession, folder: str, glob: str, topic: str | None = None, max_files: int | None = None) -> DataFrame:
     if "*" in glob:
@@ -30,16 +36,18 @@ def _stream(spark: SparkSession, folder: str, glob: str, topic: str | None = Non
     return read_table_stream(spark, folder, glob, topic, max_files)
 
 
-def _run(df: DataFrame, run: str, batches: int | None = None, metrics: bool = False, **kwargs) -> None:
-    spark = df.sparkSession
+def _run(df: DataFrame, run: str, batches: int | None = None, **kwargs) -> None:
     if batches is not None:
         runner.run_batches(df, f"{run}/checkpoint", batches, **kwargs)
-    elif metrics:
-        runner.run_with_metrics(spark, df, f"{run}/checkpoint", f"{run}/metrics", **kwargs)
     else:
         runner.run_to_end(df, f"{run}/checkpoint", **kwargs)
 
 
+def _run_once(df: DataFrame, run: str, write: Sink, tap: str | None = None, **kwargs) -> None:
+    """Run a stream whose records each go to ``write`` once, over all batches and restarts."""
+    _run(df, run, sink=each_once(run, write, tap), **kwargs)
+
+
 def batch_metrics(spark: SparkSession, run: str) -> DataFrame:
     """Per-batch metrics a job recorded (observation, metric, value per batch id)."""
     return spark.read.parquet(f"{run}/metrics")
@@ -55,14 +63,13 @@ def keyed_sum_run(
 ) -> DataFrame:
     """Run (or resume) the continuous keyed sum of a JSON count log; return the table it has built.
 
-    The aggregate runs in update mode: each micro-batch emits one row per key
-    it changed, appended to a changelog under the batch id; the table is the
-    changelog folded to each key's latest row.  ``batches`` stops the run after
+    Each micro-batch adds one row per key it changed to ``<run>/changelog``,
+    under its batch id; the last row per key is the table.  ``batches`` stops the run after
     that many micro-batches (a stop midway); running again resumes.
     """
-    sums = jobs.keyed_sums(_stream(spark, folder, glob, max_files=max_files))
-    _run(sums, run, batches, trigger=trigger, sink=jobs.changelog_writer(f"{run}/changelog"), mode="update")
-    return jobs.fold_changelog(spark, f"{run}/changelog", ["key"], ["total"]).select("key", "total")
+    stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)
+    _run_once(stream, run, jobs.key_sum_writer(run), batches=batches, trigger=trigger)
+    return carried.totals(spark, run, ["key"]).select("key", "total")
 
 
 def stream_changelog(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -87,16 +94,16 @@ def checkpointed_restart(spark: SparkSession, folder: str, glob: str = COUNT_LOG
 def stream_running_sum(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Every kept record with its key's running sum, carried in stored totals across batches and restarts."""
     run = run or run_folder(spark, "stream_running_sum")
-    kept = records.kept_counts(_stream(spark, folder, glob, max_files=max_files))
-    _run(kept, run, trigger=trigger, sink=jobs.running_sum_writer(run))
+    stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)
+    _run_once(stream, run, jobs.running_sum_writer(run), trigger=trigger)
     return spark.read.parquet(f"{run}/out").select("key", "partition", "offset", "count", "running_sum")
 
 
 def stream_running_total(spark: SparkSession, folder: str, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Every kept record numbered in arrival order with the total over all keys so far, carried across batches."""
     run = run or run_folder(spark, "stream_running_total")
-    kept = records.kept_counts(_stream(spark, folder, glob, max_files=max_files), keyed=False)
-    _run(kept.select("partition", "offset", "count"), run, trigger=trigger, sink=jobs.running_total_writer(run))
+    stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)
+    _run_once(stream, run, jobs.running_total_writer(run), trigger=trigger)
     return spark.read.parquet(f"{run}/out").select("partition", "offset", "count", "seq", "total")
 
 
@@ -104,40 +111,47 @@ def stream_running_total(spark: SparkSession, folder: str, glob: str = COUNT_LOG
 # Word tables.
 
 
-def word_table_run(spark: SparkSession, folder: str, run: str, glob: str = LINE_LOG, max_files: int | None = None, batches: int | None = None, trigger: dict | None = None) -> DataFrame:
+def word_table(spark: SparkSession, run: str) -> DataFrame:
+    """The word counts that a job has stored so far: word, n and the last batch that changed it."""
+    try:
+        return carried.totals(spark, run, ["word"]).withColumnRenamed("total", "n")
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        return spark.createDataFrame([], "word STRING, n BIGINT, last_batch BIGINT")
+
+
+def word_table_run(
+    spark: SparkSession, folder: str, run: str, glob: str = LINE_LOG, max_files: int | None = None, batches: int | None = None,
+    trigger: dict | None = None, name: str | None = None,
+) -> DataFrame:
     """Run (or resume) continuous word counts upserted per batch into a stored table by word.
 
-    Returns word, n and last_batch (the last batch that changed the word).
+    With ``name``, that name stands for the table from the start and shows its
+    current counts after every batch.
     """
-    counts = jobs.word_counts(_stream(spark, folder, glob, "lines-raw", max_files))
-    _run(counts, run, batches, trigger=trigger, sink=jobs.changelog_writer(f"{run}/table"), mode="update")
-    return jobs.fold_changelog(spark, f"{run}/table", ["word"], ["n"])
 
+    def show() -> None:
+        if name:
+            word_table(spark, run).select("word", "n").createOrReplaceTempView(name)
 
-def word_state_table(spark: SparkSession, run: str) -> DataFrame:
-    """The word counts as the continuous aggregate holds them in its state store (word, n)."""
-    state = runner.read_state(spark, f"{run}/checkpoint")
-    key_field = state.schema["key"].dataType.fieldNames()[0]
-    value_field = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(F.col(f"key.{key_field}").alias("word"), F.col(f"value.{value_field}").cast("bigint").alias("n"))
+    show()
+    _run_once(_stream(spark, folder, glob, "lines-raw", max_files), run, jobs.word_table_writer(run, show), batches=batches, trigger=trigger)
+    return word_table(spark, run)
 
 
 def word_count_table_upsert(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Continuous word counts merged into a stored table by word each batch."""
-    table = word_table_run(spark, folder, run or run_folder(spark, "word_count_table_upsert"), max_files=max_files, trigger=trigger)
-    return table.select("word", "n", F.col("last_batch").cast("long").alias("last_batch"))
+    return word_table_run(spark, folder, run or run_folder(spark, "word_count_table_upsert"), max_files=max_files, trigger=trigger)
 
 
 def materialized_word_table(spark: SparkSession, folder: str, name: str = "Counts", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Continuously updated word counts kept as a table registered under ``name``.
 
-    The table is the continuous aggregate's own state store, checkpointed
-    with the query: it can be read while the job runs or after it stops, and a
-    restart with the same ``run`` folder resumes counting from it.
+    The name can be queried while the job runs and after it stops; a restart
+    with the same ``run`` folder resumes counting from the stored table.
     """
-    run = run or run_folder(spark, "materialized_word_table")
-    word_table_run(spark, folder, run, max_files=max_files, trigger=trigger)
-    word_state_table(spark, run).createOrReplaceTempView(name)
+    word_table_run(spark, folder, run or run_folder(spark, "materialized_word_table"), max_files=max_files, trigger=trigger, name=name)
     return spark.table(name)
 
 
@@ -151,11 +165,8 @@ def word_count_publish(
     with the same ``run`` folder both go on from where they were.
     """
     run = run or run_folder(spark, "word_count_publish")
-    once = records.dedupe_positions(_stream(spark, folder, glob, "lines-raw", max_files))
-    if tap:
-        once = once.observe("input_tap", F.count(F.lit(1)).alias("records"))
-    words = records.tokens(records.text_lines(once, dedupe=False))
-    _run(audits.tap(words, "words_published"), run, metrics=True, trigger=trigger, sink=jobs.word_count_writer(run, out_topic))
+    stream = _stream(spark, folder, glob, "lines-raw", max_files)
+    _run_once(stream, run, jobs.word_count_writer(run, out_topic), tap="input_tap" if tap else "records_read", trigger=trigger)
     carried.totals(spark, f"{run}/counts", ["word"]).withColumnRenamed("total", "n").createOrReplaceTempView(name)
     return spark.read.parquet(f"{run}/topic").select("word", "partition", "offset", "pos", "n", "value")
 
@@ -170,27 +181,27 @@ def word_count_with_input_tap(spark: SparkSession, folder: str, run: str | None
 
 
 def text_topic_copy(spark: SparkSession, folder: str, topic: str = "lines-raw", out_topic: str = "lines-copy", glob: str = LINE_LOG, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Every record of a text topic copied once, bytes unchanged, into an output topic (file sink, exactly once)."""
+    """Every record of a text topic copied once, bytes unchanged, into an output topic."""
     run = run or run_folder(spark, "text_topic_copy")
-    out = jobs.copy_topic(_stream(spark, folder, glob, topic, max_files), out_topic)
-    _run(out, run, metrics=True, trigger=trigger, path=f"{run}/out")
-    return read_log(spark, f"{run}/out").drop("timestampType")
+    write = jobs.append_writer(f"{run}/out", lambda rows: jobs.copied(rows, out_topic))
+    _run_once(_stream(spark, folder, glob, topic, max_files), run, write, tap="records_read", trigger=trigger)
+    return read_log(spark, f"{run}/out/*").drop("timestampType")
 
 
 def line_split_publish(spark: SparkSession, folder: str, out_topic: str = "lines-split", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """One published record per case-preserved word of each line."""
     run = run or run_folder(spark, "line_split_publish")
-    out = jobs.split_to_topic(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), out_topic)
-    _run(out, run, metrics=True, trigger=trigger, path=f"{run}/out")
-    return spark.read.parquet(f"{run}/out")
+    write = jobs.append_writer(f"{run}/out", lambda rows: jobs.split_to_topic(rows, out_topic))
+    _run_once(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), run, write, tap="records_read", trigger=trigger)
+    return spark.read.parquet(f"{run}/out/*")
 
 
 def stream_append_sink(spark: SparkSession, folder: str, out_topic: str = "lines-text", max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Text key-value rows encoded as UTF-8 and appended to a topic table as batches arrive."""
     run = run or run_folder(spark, "stream_append_sink")
-    out = jobs.reencode_text(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), out_topic)
-    _run(out, run, trigger=trigger, path=f"{run}/out")
-    return spark.read.parquet(f"{run}/out")
+    write = jobs.append_writer(f"{run}/out", lambda rows: jobs.reencoded(rows, out_topic))
+    _run_once(_stream(spark, folder, LINE_LOG, "lines-raw", max_files), run, write, trigger=trigger)
+    return read_log(spark, f"{run}/out/*").select("key", "value", "topic", "partition", "offset")
 
 
 def envelope_stream_scan(spark: SparkSession, folder: str, max_files: int | None = None, run: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -206,8 +217,8 @@ def custom_processor(spark: SparkSession, folder: str, max_files: int | None = N
     The example processor tracks, per feed and partition, the lines and words sent so far.
     """
     run = run or run_folder(spark, "custom_processor")
-    lines = records.text_lines(_stream(spark, folder, LINE_LOG, max_files=max_files))
-    out = processors.process(processors.feed_lines(lines), processors.FEED, processors.FeedActivity(), processors.FEED_ACTIVITY)
+    lines = records.text_lines(_stream(spark, folder, LINE_LOG, max_files=max_files), dedupe=False)
+    out = processors.process(processors.each_once(processors.feed_lines(lines)), processors.FEED, processors.FeedActivity(), processors.FEED_ACTIVITY)
     _run(out, run, trigger=trigger, path=f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
@@ -216,20 +227,49 @@ def stream_time_snapshots_stream(
     spark: SparkSession, folder: str, interval_us: int = 3_600_000_000, glob: str = COUNT_LOG,
     max_files: int | None = None, run: str | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Record-time snapshots of per-key counts on a live stream, counts kept per partition in durable state.
+    """Record-time snapshots of per-key counts on a live stream, counts kept per partition in stored totals.
 
     Gives the same rows as the batch plan however the input is batched, as
-    long as each partition's records arrive in offset order.  One state group
-    per source partition, so its parallelism is the topic's partition count;
-    the batch plan has no such limit.
+    long as each partition's records arrive in offset order.
     """
     run = run or run_folder(spark, "stream_time_snapshots_stream")
-    stream = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).where(F.col("key").isNotNull()))
-    recs = stream.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), records.key_text("key").alias("key"))
-    out = processors.process(recs, "partition", processors.StreamTimeSnapshots(interval_us), processors.SNAPSHOT_ROWS)
-    _run(out, run, trigger=trigger, path=f"{run}/out")
+
+    def keys(rows: DataFrame) -> DataFrame:
+        return rows.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), records.key_text("key").alias("key"))
+
+    stream = _stream(spark, folder, glob, max_files=max_files).where(F.col("key").isNotNull()).drop("value", "timestampType")
+    _run_once(stream, run, jobs.snapshot_writer(run, "key", interval_us, keys), trigger=trigger)
+    return spark.read.parquet(f"{run}/snapshots").select("partition", "snapshot_time", "key", "n")
+
+
+def word_count_snapshots_publish(
+    spark: SparkSession, folder: str, interval_us: int = 1_000_000, topic: str = "word-count-snapshots", glob: str = LINE_LOG,
+    max_files: int | None = None, run: str | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Per partition, full snapshots of lower-cased word counts whenever record time enters a new second.
+
+    Snapshot records are published keyed by word with the count as decimal
+    text, stamped with the snapshot time, and returned.
+    """
+    run = run or run_folder(spark, "word_count_snapshots_publish")
+
+    def words(rows: DataFrame) -> DataFrame:
+        lines = records.text_lines(rows, with_key=False, with_time=True, dedupe=False)
+        return lines.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), text.split_words(text.fold_case("line")).alias("word"))
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        count(rows, batch_id)
+        snaps = rows.sparkSession.read.parquet(f"{run}/snapshots/batch_id={batch_id}")
+        snaps.select(
+            F.col("word").cast("binary").alias("key"), F.col("n").cast("string").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+            "partition", F.col("snapshot_time").alias("timestamp"), F.lit(0).alias("timestampType"),
+        ).write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+
+    count = jobs.snapshot_writer(run, "word", interval_us, words)
+    stream = _stream(spark, folder, glob, "lines-raw", max_files).where(F.col("value").isNotNull()).drop("key", "timestampType")
+    _run_once(stream, run, publish, trigger=trigger)
     return spark.read.parquet(f"{run}/out").select(
-        "partition", F.timestamp_micros("snapshot_us").alias("snapshot_time"), "key", "n"
+        "partition", F.col("timestamp").alias("snapshot_time"), F.col("key").cast("string").alias("word"), F.col("value").cast("string").alias("value")
     )
 
 
@@ -241,8 +281,8 @@ def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str =
     key, count`` line, and kept ones get ``[Running count]: key, sum``.
     """
     run = run or run_folder(spark, "json_keyed_running_sum")
-    once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
-    _run(once, run, trigger=trigger, sink=jobs.json_sum_writer(run))
+    stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)
+    _run_once(stream, run, jobs.json_sum_writer(run), trigger=trigger)
     return spark.read.parquet(f"{run}/out").select(
         "key", "partition", "offset", "count", "running_sum",
         F.format_string("[Running count]: %s, %s", F.col("key"), F.col("running_sum")).alias("line"),
@@ -257,8 +297,8 @@ def json_running_total_stream(spark: SparkSession, folder: str, glob: str = COUN
     carried in a stored state across batches and restarts.
     """
     run = run or run_folder(spark, "json_running_total")
-    once = records.dedupe_positions(_stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "value"))
-    _run(once, run, trigger=trigger, sink=jobs.json_total_writer(run))
+    stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)
+    _run_once(stream, run, jobs.json_total_writer(run), trigger=trigger)
     out = spark.read.parquet(f"{run}/out").withColumnRenamed("key_str", "key")
     line = F.format_string(
         'Consumed record with key %s and value {"count":%s}, and updated total count to %s',

@@ -14,54 +14,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions import binary, jsoncount, render, text
-from keyline.operators import audits, prefix, records
-from keyline.sources.envelope import dedupe_positions, key_text
+from keyline.operators import prefix, records, snapshots
+from keyline.sources.envelope import ENVELOPE_COLUMNS, key_text
 from keyline.streaming import carried
+from keyline.streaming.once import Sink
 
 
 # ----------------------------------------------------------------------------
-# Changelog tables: update-mode output kept per batch and folded by key.
+# Tables kept by key: each batch adds to the stored totals and leaves its changes.
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink appending a batch's updated rows under ``batch_id=<id>`` (idempotent)."""
+def key_sum_writer(path: str) -> Sink:
+    """Sink for raw count records: per-key sums over all batches."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
+    def write(rows: DataFrame, batch_id: int) -> None:
+        carried.add_totals(records.sum_by_key(records.kept_counts(rows, dedupe=False)), batch_id, path, ["key"])
 
     return write
 
 
-def fold_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The table a changelog describes: each key's values from its latest batch, and that batch."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v"), F.max("batch_id").alias("last_batch")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], "last_batch")
+def word_table_writer(path: str, stored: Callable[[], None] = lambda: None) -> Sink:
+    """Sink for raw text records: lower-cased word counts over all batches; ``stored`` is called after each."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        counts = records.word_count(text_words(rows)).withColumnRenamed("n", "total")
+        carried.add_totals(counts, batch_id, path, ["word"])
+        stored()
+
+    return write
 
 
-def kept_count_stream(stream: DataFrame, keyed: bool = True) -> DataFrame:
-    """Decoded count records of a stream, one per position, with non-null count (and key)."""
-    return records.kept_counts(stream, keyed)
+def snapshot_writer(path: str, item: str, interval_us: int, prepare: Callable[[DataFrame], DataFrame]) -> Sink:
+    """Sink for full snapshots of counts per source partition whenever record time enters a new interval.
 
+    ``prepare`` turns a batch into records of partition, offset, ts_us and
+    ``item`` (one value or several).  The counts and each partition's stream
+    time are stored after each batch, and the next one goes on from there.
+    """
 
-def keyed_sums(stream: DataFrame) -> DataFrame:
-    """Streaming per-key sums (partial aggregation, state in the state store); update mode emits changes."""
-    return records.sum_by_key(kept_count_stream(stream))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        recs = prepare(rows).persist()
+        try:
+            clocks = spark.read.parquet(f"{path}/clocks/batch_id={batch_id - 1}") if batch_id else None
+            counts = carried.totals_before(spark, f"{path}/counts", ["partition", item], batch_id)
+            snaps = snapshots.snapshots(recs, item, interval_us, clocks=clocks, counts=counts)
+            snaps.write.mode("overwrite").parquet(f"{path}/snapshots/batch_id={batch_id}")
+            one = F.explode(item) if dict(recs.dtypes)[item].startswith("array") else F.col(item)
+            counted = recs.select("partition", one.alias(item)).groupBy("partition", item).agg(F.count(F.lit(1)).alias("total"))
+            carried.add_totals(counted, batch_id, f"{path}/counts", ["partition", item])
+            reached = recs.select("partition", "ts_us")
+            reached = reached.unionByName(clocks) if clocks is not None else reached
+            reached.groupBy("partition").agg(F.max("ts_us").alias("ts_us")).write.mode("overwrite").parquet(f"{path}/clocks/batch_id={batch_id}")
+        finally:
+            recs.unpersist()
+
+    return write
 
 
 # ----------------------------------------------------------------------------
 # Per-record running values.
 
 
-def running_sum_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for kept count records: each with its key's running sum over all batches."""
+def running_sum_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Sink:
+    """Sink for raw count records: each kept one with its key's running sum over all batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_key_sums(batch, batch_id, path, width)
+        _write_key_sums(records.kept_counts(batch, dedupe=False), batch_id, path, width)
 
     return write
 
@@ -111,8 +130,8 @@ def write_running_total(rows: DataFrame, batch_id: int, path: str, carry: list[s
     return written
 
 
-def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink numbering kept count records and carrying one total across batches.
+def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Sink:
+    """Sink for raw count records, numbering the kept ones and carrying one total across batches.
 
     Within a batch records go in (partition, offset) order after every record of
     earlier batches.  The total and sequence reached after each batch are stored
@@ -120,7 +139,7 @@ def running_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callab
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_running_total(batch, batch_id, path, width=width)
+        write_running_total(records.kept_counts(batch, keyed=False, dedupe=False), batch_id, path, width=width)
 
     return write
 
@@ -131,8 +150,8 @@ def _write_quarantine(decoded: DataFrame, batch_id: int, path: str) -> None:
     ).write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}")
 
 
-def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for raw count records: quarantine invalid payloads, then carry one running total.
+def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Sink:
+    """Sink for raw count records: quarantine invalid payloads, then carry one running total.
 
     Decoded records with a count (null keys included) get the total over all
     keys so far; invalid ones go to ``<path>/quarantine`` with raw bytes and a
@@ -151,15 +170,15 @@ def json_total_writer(path: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[
     return write
 
 
-def word_count_writer(path: str, topic: str, width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for word occurrences: each updated count published to ``topic``.
+def word_count_writer(path: str, topic: str, width: int = prefix.DEFAULT_WIDTH) -> Sink:
+    """Sink for raw text records: the updated count of each word occurrence published to ``topic``.
 
     Records are keyed by the word, with the word's count so far as ``value``
     (8 bytes, big-endian), beside the occurrence that raised it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("word", "partition", "offset", "pos", F.lit(1).cast("bigint").alias("one"))
+        rows = text_words(batch).select("word", "partition", "offset", "pos", F.lit(1).cast("bigint").alias("one"))
         carried.write_running_sums(rows, batch_id, f"{path}/counts", "one", "n", ["word"], ["partition", "offset", "pos"], width)
         counted = batch.sparkSession.read.parquet(f"{path}/counts/out/batch_id={batch_id}")
         counted.select(
@@ -174,34 +193,36 @@ def word_count_writer(path: str, topic: str, width: int = prefix.DEFAULT_WIDTH)
 # Stateless stream jobs.
 
 
-def text_words(stream: DataFrame, lower: bool = True) -> DataFrame:
-    """Tokens of a text stream's lines (UTF-8 repaired, null values dropped, one record per position)."""
-    return records.tokens(records.text_lines(stream), lower=lower)
+def text_words(rows: DataFrame, lower: bool = True) -> DataFrame:
+    """Tokens of text records' lines (UTF-8 repaired, null values dropped)."""
+    return records.tokens(records.text_lines(rows, dedupe=False), lower=lower)
+
+
+def append_writer(path: str, convert: Callable[[DataFrame], DataFrame]) -> Sink:
+    """Sink appending ``convert`` of each batch to the topic at ``path``; a replayed batch replaces its own files."""
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        convert(rows).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
 
-def copy_topic(stream: DataFrame, out_topic: str) -> DataFrame:
-    """Every record once, key and value bytes unchanged, moved to ``out_topic``; per-batch metrics tapped."""
-    once = dedupe_positions(stream)
-    tapped = audits.tap(once, "records_read")
-    return tapped.select("key", "value", F.lit(out_topic).alias("topic"), "partition", "offset", "timestamp", "timestampType")
 
+def copied(rows: DataFrame, out_topic: str) -> DataFrame:
+    """Records with key and value bytes unchanged, moved to ``out_topic``."""
+    return rows.withColumn("topic", F.lit(out_topic)).select(*ENVELOPE_COLUMNS)
 
-def split_to_topic(stream: DataFrame, out_topic: str) -> DataFrame:
+
+def split_to_topic(rows: DataFrame, out_topic: str) -> DataFrame:
     """One record per case-preserved token: key bytes unchanged, the token as value, source position and pos."""
-    words = text_words(audits.tap(stream, "records_read"), lower=False)
-    return words.select(
+    return text_words(rows, lower=False).select(
         "key", F.col("word").cast("binary").alias("value"), F.lit(out_topic).alias("topic"), "partition", "offset", "pos"
     )
 
 
-def reencode_text(stream: DataFrame, out_topic: str) -> DataFrame:
+def reencoded(rows: DataFrame, out_topic: str) -> DataFrame:
     """Keys and values decoded as UTF-8 text and written back as UTF-8 bytes to ``out_topic``."""
-    once = dedupe_positions(stream.select("key", "value", "topic", "partition", "offset"))
-    return once.select(
-        text.utf8_bytes(text.utf8_text("key")).alias("key"),
-        text.utf8_bytes(text.utf8_text("value")).alias("value"),
-        F.lit(out_topic).alias("topic"), "partition", "offset",
-    )
+    as_text = {c: text.utf8_bytes(text.utf8_text(c)) for c in ("key", "value")}
+    return copied(rows.withColumns(as_text), out_topic)
 
 
 def envelope_view(stream: DataFrame) -> DataFrame:
@@ -211,13 +232,8 @@ def envelope_view(stream: DataFrame) -> DataFrame:
     )
 
 
-def word_counts(stream: DataFrame) -> DataFrame:
-    """Streaming lower-cased word counts (state in the state store); update mode emits changed words."""
-    return records.word_count(text_words(stream))
-
-
-def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink feeding two outputs from one read of each micro-batch.
+def fan_out_writer(copy_path: str, counts_path: str) -> Sink:
+    """Sink feeding two outputs from one read of each micro-batch.
 
     The batch is persisted once, written unchanged to ``copy_path`` and, decoded
     to (key, count) for values that decode, to ``counts_path``.  Each output is
@@ -238,8 +254,8 @@ def fan_out_writer(copy_path: str, counts_path: str) -> Callable[[DataFrame, int
     return write
 
 
-def json_sum_writer(path: str, label: str = "Consumed record", width: int = prefix.DEFAULT_WIDTH) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for raw count records: a quarantine, printed records and running sums per key.
+def json_sum_writer(path: str, label: str = "Consumed record", width: int = prefix.DEFAULT_WIDTH) -> Sink:
+    """Sink for raw count records: a quarantine, printed records and running sums per key.
 
     Invalid payloads go to ``<path>/quarantine`` with raw bytes and a reason,
     every decoded record to ``<path>/consumed`` as a ``[label]: key, count``

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from keyline.functions import text
+from keyline.operators import prefix
 
 
 def process(
@@ -64,62 +66,41 @@ def feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-SNAPSHOT_ROWS = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("snapshot_us", LongType()),
-        StructField("key", StringType()),
-        StructField("n", LongType()),
-    ]
-)
+#: Offsets whose records share one state.
+BLOCK = 1 << 16
 
 
-class StreamTimeSnapshots(StatefulProcessor):
-    """Per source partition: count records per key and emit a full snapshot whenever stream time enters a new interval.
+class UnseenOffsets(StatefulProcessor):
+    """Passes on records whose offset has not been read before.
 
-    State per partition: the counts (map state, one entry per key) and the
-    clock (stream time so far, interval of the last snapshot).  Records are
-    walked in offset order; a snapshot fires after a partition's first record
-    and after each record that moves stream time into a later epoch-aligned
-    interval.  A snapshot lists every key counted so far, so the counts are
-    read in full only in batches where something fires.
+    For processors that need their input free of copies on the stream itself.
+    The state of a block of offsets is the ranges read so far, as edges.
     """
 
-    def __init__(self, interval_us: int):
-        self.interval_us = interval_us
+    def __init__(self, columns: list[str]) -> None:
+        self.columns = columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "key STRING", "n BIGINT")
-        self.clock = handle.getValueState("clock", "stream_us BIGINT, fired_interval BIGINT")
+        self.read = handle.getValueState("read", "edges ARRAY<BIGINT>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
-        partition = int(key[0])
-        stream_us, fired = (None, None)
-        if self.clock.exists():
-            got = self.clock.get()
-            stream_us, fired = int(got[0]), int(got[1])
-        changed: dict[str, int] = {}
-        full: dict[str, int] | None = None
-        for k, ts in zip(pdf["key"], pdf["ts_us"]):
-            if full is not None:
-                full[k] = full.get(k, 0) + 1
-                changed[k] = full[k]
-            else:
-                if k not in changed:
-                    changed[k] = int(self.counts.getValue((k,))[0]) if self.counts.containsKey((k,)) else 0
-                changed[k] += 1
-            stream_us = int(ts) if stream_us is None else max(stream_us, int(ts))
-            interval = stream_us // self.interval_us
-            if fired is None or interval > fired:
-                fired = interval
-                if full is None:
-                    full = {kk: int(v[0]) for kk, v in ((kv[0][0], kv[1]) for kv in self.counts.iterator())}
-                    full.update(changed)
-                yield pd.DataFrame({"partition": partition, "snapshot_us": stream_us, "key": list(full), "n": list(full.values())})
-        for k, n in changed.items():
-            self.counts.updateValue((k,), (n,))
-        self.clock.update((stream_us, fired))
+        read = np.zeros(BLOCK, bool)
+        edges = self.read.get()[0] if self.read.exists() else []
+        for first, end in zip(edges[::2], edges[1::2]):
+            read[first:end] = True
+        for chunk in rows:
+            at = chunk["offset"] % BLOCK
+            new = ~(read[at] | at.duplicated().to_numpy())
+            read[at] = True
+            yield chunk[new].assign(topic=key[0], partition=key[1])[self.columns]
+        changes = np.diff(np.concatenate([[False], read, [False]]).astype(np.int8))
+        self.read.update((np.flatnonzero(changes).tolist(),))
 
     def close(self) -> None:
         pass
+
+
+def each_once(stream: DataFrame) -> DataFrame:
+    """Each record of ``stream`` once, in any batch, with state that grows with the gaps between offsets."""
+    blocks = stream.withColumn("_block", prefix.floor_div(F.col("offset"), BLOCK))
+    return process(blocks, ["topic", "partition", "_block"], UnseenOffsets(stream.columns), stream.schema)

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType
 
 from keyline.functions import avro
 from keyline.operators.user import reduce_values
-from keyline.plans import avro_jobs, counts, lines, logs, publish
+from keyline.plans import avro_jobs, counts, lines, logs, publish, streams
 from keyline.plans.counts import LONG_FORMAT
 from keyline.sources.envelope import read_log
 from keyline.sources.topics import publish as publish_topic
@@ -53,7 +53,7 @@ def test_rekey_keeps_empty_keys_and_drops_null_ones(spark, folder):
 def test_word_snapshots_give_counts_as_text(spark, folder):
     recs = [(0, 0, None, "a b", 0), (0, 1, None, "a", 400), (0, 2, None, "a", 1200)]
     write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"))
-    found = lines.word_count_snapshots_publish(spark, folder).select(F.unix_millis("snapshot_time").alias("t"), "word", "value")
+    found = streams.word_count_snapshots_publish(spark, folder).select(F.unix_millis("snapshot_time").alias("t"), "word", "value")
     t0 = int(T0.timestamp() * 1000)
     assert _rows(found, "t", "word", "value") == [(t0, "a", "1"), (t0, "b", "1"), (t0 + 1200, "a", "3"), (t0 + 1200, "b", "1")]
 

@@ -119,7 +119,7 @@ def test_stream_time_snapshots_same_rows_however_batched(spark, folder):
     assert got == want and len(want) > 0
 
 
-def test_word_table_readable_from_state_store(spark, folder):
+def test_word_table_readable_while_and_after_running(spark, folder):
     from keyline.plans import lines
 
     recs = [(i % 2, i, None, f"The cat {i % 5} sat") for i in range(30)] + [(0, 0, None, "The cat 0 sat")]
@@ -128,7 +128,7 @@ def test_word_table_readable_from_state_store(spark, folder):
     table = streams.word_table_run(spark, f"{folder}/line_log.parquet", run, glob="*.parquet", max_files=1)
     want = {r.word: r.n for r in lines.word_count(spark, folder).collect()}
     assert {r.word: r.n for r in table.collect()} == want
-    assert {r.word: r.n for r in streams.word_state_table(spark, run).collect()} == want
+    assert {r.word: r.n for r in streams.word_table(spark, run).collect()} == want
 
 
 def test_labelled_running_sum_stream_with_quarantine(spark, folder):
