@@ -6,10 +6,8 @@ the ``timestamp-millis`` / ``timestamp-micros`` logical types, and unions of
 those.  Other schemas are rejected on the driver.
 
 * Encoding is pure Column expressions (:func:`encode_record`).
-* Decoding walks each body with a small reader inside an Arrow-batched pandas
-  UDF (:func:`decoder`), because a body's field positions depend on the
-  lengths before them.  Writer schemas come from a registry mapping shipped to
-  executors with the UDF; fields resolve to the reader schema by name.
+* Decoding is Column expressions too (:mod:`keyline.functions.avro_body`);
+  fields resolve to the reader schema by name (:func:`resolve`).
 * The schema fingerprint is CRC-64-AVRO over the Parsing Canonical Form, both
   as the Avro specification defines them.
 """
@@ -20,7 +18,6 @@ import json
 import struct
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -214,88 +211,7 @@ def single_object_frame(schema: RecordSchema, body: Column) -> Column:
 
 
 # ----------------------------------------------------------------------------
-# Decoding, inside tasks.
-
-
-class BodyError(ValueError):
-    pass
-
-
-# 0001-01-01 to the end of 9999, the range of Spark's timestamps.
-MIN_MICROS = -62_135_596_800_000_000
-MAX_MICROS = 253_402_300_799_999_999
-
-
-# Nullable pandas dtypes per Spark type, so nulls and 64-bit values survive Arrow.
-_PANDAS_DTYPES = {
-    IntegerType: "Int32",
-    LongType: "Int64",
-    BooleanType: "boolean",
-    DoubleType: "Float64",
-    FloatType: "Float32",
-    TimestampType: "datetime64[us, UTC]",
-}
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf):
-            raise BodyError("truncated")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise BodyError("varint too long")
-    acc &= (1 << 64) - 1
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read(t, buf: bytes, pos: int):
-    if isinstance(t, tuple):
-        if t[0] == "logical":
-            return _read_long(buf, pos)
-        idx, pos = _read_long(buf, pos)
-        if not 0 <= idx < len(t[1]):
-            raise BodyError("bad union branch")
-        return _read(t[1][idx], buf, pos)
-    if t in ("int", "long"):
-        v, pos = _read_long(buf, pos)
-        if t == "int" and not -(2**31) <= v < 2**31:
-            raise BodyError("int out of range")
-        return v, pos
-    if t in ("string", "bytes"):
-        n, pos = _read_long(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise BodyError("truncated")
-        raw = buf[pos : pos + n]
-        if t == "string":
-            try:
-                return raw.decode("utf-8"), pos + n
-            except UnicodeDecodeError as e:
-                raise BodyError("string is not UTF-8") from e
-        return raw, pos + n
-    if t == "boolean":
-        if pos >= len(buf):
-            raise BodyError("truncated")
-        if buf[pos] > 1:
-            raise BodyError("bad boolean")
-        return bool(buf[pos]), pos + 1
-    if t == "double":
-        if pos + 8 > len(buf):
-            raise BodyError("truncated")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if t == "float":
-        if pos + 4 > len(buf):
-            raise BodyError("truncated")
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if t == "null":
-        return None, pos
-    raise BodyError(f"unsupported type {t!r}")
+# Schema resolution.
 
 
 def _promotable(writer, reader) -> bool:
@@ -340,104 +256,3 @@ def resolve(writer: RecordSchema, reader: RecordSchema) -> Resolution:
                 return Resolution((), (), (), f"writer lacks field {f.name}, which has no default")
             defaults.append((i, f.default))
     return Resolution(tuple(f.type for f in writer.fields), tuple(targets), tuple(defaults), None)
-
-
-def _convert(t, v):
-    if isinstance(t, tuple) and t[0] == "logical" and v is not None:
-        unit = 1000 if t[2] == "timestamp-millis" else 1
-        if not MIN_MICROS <= v * unit <= MAX_MICROS:
-            raise BodyError("time out of range")
-        return pd.Timestamp(v * unit, unit="us", tz="UTC")
-    return v
-
-
-def decode_body(buf: bytes, pos: int, res: Resolution, reader: RecordSchema) -> list:
-    values = [None] * len(reader.fields)
-    for t, target in zip(res.writer_types, res.targets):
-        v, pos = _read(t, buf, pos)
-        if target >= 0:
-            values[target] = _convert(reader.fields[target].type, v)
-    if pos != len(buf):
-        raise BodyError("bytes left over after the body")
-    for i, d in res.defaults:
-        values[i] = d
-    return values
-
-
-def decoded_struct(reader: RecordSchema, names: dict[str, str] | None = None) -> StructType:
-    """Struct returned by :func:`decoder`: writer_id, error, then the reader's fields."""
-    return StructType(
-        [StructField("writer_id", IntegerType()), StructField("error", StringType())]
-        + record_struct(reader, names).fields
-    )
-
-
-def decoder(
-    registry: dict[int, RecordSchema],
-    reader: RecordSchema,
-    framing: str = "registry_id",
-    expected_ids: set[int] | None = None,
-    names: dict[str, str] | None = None,
-):
-    """A Column function decoding framed Avro values into :func:`decoded_struct`.
-
-    ``framing`` is ``"registry_id"`` (00 + 4-byte id), ``"single_object"``
-    (C3 01 + fingerprint) or ``"auto"`` (either, told apart by the first bytes).  ``registry`` maps schema ids to writer schemas;
-    ``expected_ids`` restricts which writer ids are accepted.  Rows that fail
-    get a null writer_id (when the header is bad) and an ``error`` reason.
-    The registry is a small mapping of schemas and travels with the UDF.
-    """
-    if framing not in ("registry_id", "single_object", "auto"):
-        raise ValueError(f"unknown framing {framing!r}")
-    resolutions = {sid: resolve(w, reader) for sid, w in registry.items()}
-    by_fingerprint = {fingerprint64(w): sid for sid, w in registry.items()}
-    out_type = decoded_struct(reader, names)
-    field_names = [f.name for f in out_type.fields]
-    width = len(reader.fields)
-
-    def decode_one(v):
-        if v is None:
-            return [None, "null value"] + [None] * width
-        v = bytes(v)
-        kind = framing
-        if kind == "auto":
-            kind = "single_object" if v[:2] == SINGLE_OBJECT_MAGIC else "registry_id"
-        if kind == "registry_id":
-            if len(v) < 5 or v[:1] != REGISTRY_MAGIC:
-                return [None, "bad header"] + [None] * width
-            sid = int.from_bytes(v[1:5], "big")
-            start = 5
-        else:
-            if len(v) < 10 or v[:2] != SINGLE_OBJECT_MAGIC:
-                return [None, "bad header"] + [None] * width
-            sid = by_fingerprint.get(v[2:10])
-            if sid is None:
-                return [None, "unknown fingerprint"] + [None] * width
-            start = 10
-        res = resolutions.get(sid)
-        if res is None:
-            return [None, "unknown schema id"] + [None] * width
-        if expected_ids is not None and sid not in expected_ids:
-            return [sid, "unexpected schema id"] + [None] * width
-        if res.error:
-            return [sid, res.error] + [None] * width
-        try:
-            return [sid, None] + decode_body(v, start, res, reader)
-        except BodyError as e:
-            return [sid, str(e)] + [None] * width
-
-    dtypes = [_PANDAS_DTYPES.get(type(f.dataType), object) for f in out_type.fields]
-
-    @F.pandas_udf(out_type)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_one(v) for v in values]
-        columns = list(zip(*rows)) if rows else [[] for _ in field_names]
-        data = {}
-        for name, dtype, col in zip(field_names, dtypes, columns):
-            if dtype is object:
-                data[name] = pd.Series(list(col), dtype=object)
-            else:
-                data[name] = pd.Series(pd.array(list(col), dtype=dtype))
-        return pd.DataFrame(data, columns=field_names)
-
-    return decode

@@ -1,4 +1,5 @@
 import datetime
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,31 +10,22 @@ from keyline.operators import avro_records
 FIXTURE_COUNT = '{"name":"fixtures.CountRecord","type":"record","fields":[{"name":"count","type":"long"}]}'
 COUNT_V1 = '{"type":"record","name":"CountRecord","namespace":"ledger","fields":[{"name":"count","type":"long"}]}'
 COUNT_V2 = '{"type":"record","name":"CountRecord","namespace":"ledger","fields":[{"name":"note","type":"string"},{"name":"count","type":"long"}]}'
-WIDE = (
-    '{"type":"record","name":"MedicationAdherenceRecord","namespace":"fixtures","fields":['
-    '{"name":"memberId","type":"string"},{"name":"transactionId","type":"string"},{"name":"measureCode","type":"string"},'
-    '{"name":"measureDescription","type":"string"},{"name":"ndcCode","type":"string"},'
-    '{"name":"dateOfExtract","type":{"type":"long","logicalType":"timestamp-millis"}},'
-    '{"name":"pdcNumerator","type":"int"},{"name":"adherentBenefitFlag","type":"boolean"},{"name":"pdcRate","type":"double"},'
-    '{"name":"refillsUsed","type":"int"},{"name":"eventId","type":"string"},{"name":"contributorEntity","type":"string"},'
-    '{"name":"datasetName","type":"string"}]}'
-)
 PAGE_VIEW = '{"type":"record","name":"PageView","namespace":"ledger","fields":[{"name":"viewtime","type":["null","long"]},{"name":"userid","type":["null","string"]}]}'
 
-# The demo wide record: every string holds its field name, numbers are zero.
-WIDE_DEMO_BODY = (
-    "106d656d62657249641a7472616e73616374696f6e4964166d656173757265436f6465246d6561737572654465736372697074696f6e0e6e6463436f6465"
-    "0000000000000000000000000e6576656e74496422636f6e7472696275746f72456e7469747916646174617365744e616d65"
-)
+
+@pytest.fixture(scope="module")
+def wide(spark, data_dir):
+    """The adherence record's schema, as registered."""
+    return avro.parse_schema(spark.read.parquet(f"{data_dir}/sf0.001/avro_schemas.parquet").where("schema_id = 2").first().schema_json)
 
 
 def test_fingerprint_of_fixture_schema():
     assert avro.fingerprint64(avro.parse_schema(FIXTURE_COUNT)).hex() == "d63a170f5c764e51"
 
 
-def test_canonical_form_strips_and_orders():
-    pcf = avro.canonical_form(avro.parse_schema(WIDE))
-    assert pcf.startswith('{"name":"fixtures.MedicationAdherenceRecord","type":"record","fields":[')
+def test_canonical_form_strips_and_orders(wide):
+    pcf = avro.canonical_form(wide)
+    assert pcf.startswith('{"name":"' + wide.fullname + '","type":"record","fields":[')
     assert '"logicalType"' not in pcf and " " not in pcf
     assert avro.canonical_form(avro.parse_schema(PAGE_VIEW)).endswith('{"name":"userid","type":["null","string"]}]}')
 
@@ -52,17 +44,14 @@ def test_count_frames(spark):
     assert bytes(r.b).hex() == "c301d63a170f5c764e5112"
 
 
-def test_wide_demo_body_bytes(spark):
-    schema = avro.parse_schema(WIDE)
-    names = [f.name for f in schema.fields]
-    strings = {n: n for n in names}
-    row = dict(strings, dateOfExtract=datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc), pdcNumerator=0,
-               adherentBenefitFlag=False, pdcRate=0.0, refillsUsed=0)
-    df = spark.createDataFrame([tuple(row[n] for n in names)], avro.record_struct(schema))
-    body = avro.encode_record(schema, {n: F.col(n) for n in names})
-    got = bytes(df.select(body.alias("b")).collect()[0].b)
-    assert len(got) == 112
-    assert got.hex() == WIDE_DEMO_BODY
+def test_wide_body_bytes(spark, wide):
+    """Fields follow each other in the schema's order, each in its own layout (values made up for the test)."""
+    samples = {"string": ("né", b"\x06n\xc3\xa9"), "int": (-3, b"\x05"), "boolean": (True, b"\x01"), "double": (1.0, bytes(6) + b"\xf0\x3f")}
+    at = datetime.datetime(1970, 1, 1, 0, 0, 1, tzinfo=datetime.timezone.utc)
+    chosen = [samples.get(f.type, (at, b"\xd0\x0f")) for f in wide.fields]
+    df = spark.createDataFrame([tuple(v for v, _ in chosen)], avro.record_struct(wide))
+    body = avro.encode_record(wide, {f.name: F.col(f.name) for f in wide.fields})
+    assert bytes(df.select(body.alias("b")).first().b) == b"".join(b for _, b in chosen)
 
 
 def test_timestamp_millis_encoding(spark):
@@ -73,12 +62,12 @@ def test_timestamp_millis_encoding(spark):
     assert got.hex() == "96c090a59863"
 
 
-def _registry():
-    return {1: avro.parse_schema(COUNT_V1), 2: avro.parse_schema(WIDE), 3: avro.parse_schema(COUNT_V2)}
+def _registry(wide):
+    return {1: avro.parse_schema(COUNT_V1), 2: wide, 3: avro.parse_schema(COUNT_V2)}
 
 
-def test_decode_with_resolution_and_errors(spark):
-    reg = _registry()
+def test_decode_with_resolution_and_errors(spark, wide):
+    reg = _registry(wide)
     v1 = bytes.fromhex("0000000001") + bytes.fromhex("d804")  # 300
     v2 = bytes.fromhex("0000000003") + bytes.fromhex("04") + b"hi" + bytes.fromhex("12")  # note "hi", count 9
     values = {
@@ -95,8 +84,8 @@ def test_decode_with_resolution_and_errors(spark):
     assert only_v1["v2"].error == "unexpected schema id"
 
 
-def test_single_object_decode(spark):
-    reg = _registry()
+def test_single_object_decode(spark, wide):
+    reg = _registry(wide)
     fp1 = avro.fingerprint64(reg[1])
     fp3 = avro.fingerprint64(reg[3])
     values = [("a", b"\xc3\x01" + fp1 + b"\x12"), ("b", b"\xc3\x01" + fp3 + b"\x02x" + b"\x01"),
@@ -109,8 +98,8 @@ def test_single_object_decode(spark):
     assert out["magic"].error == "bad header"
 
 
-def test_wide_round_trip(spark):
-    reg = _registry()
+def test_wide_round_trip(spark, wide):
+    reg = _registry(wide)
     schema = reg[2]
     names = {f.name: avro_records.snake_case(f.name) for f in schema.fields}
     ts = datetime.datetime(2026, 3, 2, 1, 2, 3, 456789, tzinfo=datetime.timezone.utc)
@@ -126,3 +115,37 @@ def test_wide_round_trip(spark):
         want = list(src)
         want[5] = ts.replace(microsecond=456000)
         assert [v.astimezone(datetime.timezone.utc) if isinstance(v, datetime.datetime) else v for v in vals] == want
+
+
+EVERYTHING = (
+    '{"type":"record","name":"All","fields":[{"name":"skipped","type":["null","string","long"]},{"name":"f","type":"float"},{"name":"d","type":"double"},'
+    '{"name":"b","type":"bytes"},{"name":"n","type":"null"},{"name":"u","type":["null","long"]},{"name":"v","type":["string","null"]},{"name":"i","type":"int"}]}'
+)
+SOME = (
+    '{"type":"record","name":"All","fields":[{"name":"i","type":"long"},{"name":"v","type":["string","null"]},{"name":"u","type":["null","long"]},'
+    '{"name":"b","type":"bytes"},{"name":"d","type":"double"},{"name":"f","type":"float"},{"name":"added","type":"string","default":"new"}]}'
+)
+
+
+def test_every_type_and_what_can_be_wrong_with_it(spark):
+    writer, reader = avro.parse_schema(EVERYTHING), avro.parse_schema(SOME)
+    head = b"\0\0\0\0\x05"
+    long_skipped, text_skipped = b"\x04\x0e", b"\x02\x04hi"
+    real = struct.pack("<f", -2.5) + struct.pack("<d", -1e-300)
+    whole = head + text_skipped + real + b"\x04\xff\x00" + b"\x02\x07" + b"\x00\x02z" + b"\x03"
+    nulls = head + long_skipped + real + b"\x00" + b"\x00" + b"\x02" + b"\x04"
+    ends = whole[:-1]
+    cases = {
+        "whole": whole, "nulls": nulls, "cut": ends, "more": whole + b"\0", "branch": head + b"\x06" + whole[6:],
+        "big": ends + b"\x80\x80\x80\x80\x10", "endless": ends + b"\xff" * 11, "no text": ends[:-1] + b"\xff" + b"\x03", "negative": head + b"\x02\x01",
+    }
+    rows = spark.createDataFrame(list(cases.items()), "name string, value binary")
+    got = {r.name: r for r in avro_records.decode(rows, {5: writer}, reader).collect()}
+    values = lambda r: (r.i, r.v, r.u, bytes(r.b), r.d, r.f, r.added)
+    assert values(got["whole"]) == (-2, "z", -4, b"\xff\x00", -1e-300, -2.5, "new")
+    assert values(got["nulls"]) == (2, None, None, b"", -1e-300, -2.5, "new")
+    assert {n: r.error for n, r in got.items() if r.error} == {
+        "cut": "truncated", "more": "bytes left over after the body", "branch": "bad union branch", "big": "int out of range",
+        "endless": "varint too long", "no text": "string is not UTF-8", "negative": "truncated",
+    }
+    assert all(r.i is None and r.added is None for r in got.values() if r.error)

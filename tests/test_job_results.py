@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from keyline.functions import avro
+from keyline.operators import avro_records
 from keyline.operators.user import reduce_values
 from keyline.plans import avro_jobs, counts, lines, logs, publish, streams
 from keyline.plans.counts import LONG_FORMAT
@@ -105,8 +106,7 @@ def test_single_object_frames_decode_by_fingerprint(spark, folder):
 def test_times_out_of_range_are_errors_of_their_record(spark):
     visit = avro.parse_schema(VISIT)
     frames = spark.createDataFrame([(b"\0\0\0\0\x01\x02",), (b"\0\0\0\0\x01" + b"\xfe" + b"\xff" * 8 + b"\x01",)], "value binary")
-    decode = avro.decoder({1: visit}, visit)
-    assert [r.error for r in frames.select(decode("value").alias("d")).select("d.error").collect()] == [None, "time out of range"]
+    assert [r.error for r in avro_records.decode(frames, {1: visit}, visit).collect()] == [None, "time out of range"]
 
 
 def test_user_reducer_folds_each_key_once(spark):
