@@ -59,3 +59,20 @@ def test_windows_take_neighbours_from_the_whole_corpus(spark, monkeypatch):
     assert (found.groupby("sequence_id").length.sum() <= packing.WINDOW).all()
     full = found.groupby("sequence_id").filter(lambda own: own.length.sum() == packing.WINDOW)
     assert (full.assign(subject=full.doc_id % 8).groupby("sequence_id").subject.nunique() == 1).mean() > 0.6
+
+
+def test_matches_are_those_of_scoring_every_document():
+    rng = np.random.default_rng(11)
+    docs = [rng.integers(0, 300, rng.integers(1, 60)).astype("<u2") for _ in range(500)] + [np.array([7], "<u2")]
+    sizes, rows = np.array([len(d) for d in docs]), np.arange(len(docs)) * 3
+    df = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=301)
+    idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
+    queries = np.array([[*rng.choice(300, 5, replace=False), -1] for _ in range(700)] + [[300, -1, -1, -1, -1, -1]])
+    tf = np.stack([np.bincount(d, minlength=301) for d in docs])
+    weights = packing.bm25(tf, idf, sizes[:, None], 30.0)
+    for first, scores, found in packing.match(rows, docs, queries, idf, 30.0):
+        for query, own, chosen in zip(queries[first:], scores, found):
+            every = weights[:, query[query >= 0]].sum(axis=1)
+            want = np.sort(every[every > 0])[::-1][: packing.NEAREST]
+            assert np.allclose(np.sort(own[own > 0])[::-1], want)
+            assert np.allclose(every[chosen[own > 0] // 3], own[own > 0])
