@@ -151,3 +151,33 @@ def moved_positions(commits: DataFrame, moved: DataFrame, width: int = prefix.DE
     return marks.join(inside, GROUP_POSITION, "left").join(before, GROUP_POSITION, "left").select(
         *GROUP_POSITION, F.coalesce("_inside", "_before", F.lit(0)).alias("committed_offset")
     )
+
+
+def changes_since(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Keys whose newest value differs from their newest one below ``positions`` (topic, partition, committed_offset).
+
+    ``change`` is insert, update or delete; a null value or no record means
+    that a key is absent.  Both states come from one pass over the log, with
+    one row per key and task.  ``partition`` and ``offset`` are the newest record's.
+    """
+    part = ["topic", "partition"]
+    placed = log.where(F.col("key").isNotNull()).select("key", "value", *part, "offset")
+    read = placed.join(sized_broadcast(positions.select(*part, "committed_offset")), part, "left")
+    before = F.when(F.col("offset") < F.col("committed_offset"), F.col("offset"))
+    states = read.groupBy("key").agg(
+        F.max_by("value", before).alias("old_value"), F.max_by(F.struct("value", "partition", "offset"), "offset").alias("_new")
+    ).select("key", "old_value", F.col("_new.value").alias("new_value"), "_new.partition", "_new.offset")
+    change = F.when(F.col("old_value").isNull(), "insert").when(F.col("new_value").isNull(), "delete").otherwise("update")
+    return states.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select("key", change.alias("change"), "old_value", "new_value", "partition", "offset")
+
+
+def read_before(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records below ``positions``."""
+    marks = sized_broadcast(positions.select("topic", "partition", "committed_offset"))
+    return log.join(marks, ["topic", "partition"]).where(F.col("offset") < F.col("committed_offset")).drop("committed_offset")
+
+
+def applied(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """``table`` (key, value) with ``changes`` made."""
+    kept = table.join(changes.select("key"), "key", "left_anti")
+    return kept.unionByName(changes.where("change <> 'delete'").select("key", F.col("new_value").alias("value")))

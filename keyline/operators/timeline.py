@@ -8,7 +8,7 @@ into stretches first, and what one stretch ends with is carried into the next
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators import prefix
@@ -95,3 +95,27 @@ def enrich_as_of(
     found = carried.where("_asks").select("_row.*", *[F.col(f"_newest._taken.{c}").alias(c) for c in take])
     return found.unionByName(rows.where(~keyed), allowMissingColumns=True)
 
+
+def values_before(df: DataFrame, value: str, out: str, key: str, at: str, order: list[str], n: int, busy: int = BUSY) -> DataFrame:
+    """Add ``out``, the ``n`` values of the key's rows just before this one along ``order``, or all if there are fewer.
+
+    ``at`` is the first column of ``order`` as a whole number.  A busy key's
+    rows are numbered and cut into blocks; each block also gets the last ``n``
+    rows of the one before it, which its first rows look back on.
+    """
+    last = lambda *keys: F.collect_list(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1))
+    cut = cut_busy_keys(df, [key], at, busy)
+    if "_stretch" not in cut.columns:
+        return df.withColumn(out, last(key))
+    numbered = prefix.running_count(cut, "_place", [key], ["_stretch", *order], "_stretch", width=1)
+    size = max(busy, n)
+    placed = numbered.withColumn("_block", prefix.floor_div(F.col("_place") - 1, size)).withColumn("_own", F.lit(True))
+    shown = placed.where((F.col("_place") - 1) % size >= size - n).withColumns({"_block": F.col("_block") + 1, "_own": F.lit(False)})
+    return placed.unionByName(shown).withColumn(out, last(key, "_block")).where("_own").select(*df.columns, out)
+
+
+def median(values: str) -> Column:
+    """The middle of a column's array, or the mean of its two middle values."""
+    ordered = F.array_sort(values)
+    middle = lambda i: F.get(ordered, i.cast("int")).cast("double")
+    return (middle(F.floor((F.size(values) - 1) / 2)) + middle(F.floor(F.size(values) / 2))) / 2

@@ -12,7 +12,7 @@ from keyline.operators.quarantine import set_aside
 from keyline.plans.tables import log, table
 from keyline.session import materialize, run_folder
 from keyline.sources import topics
-from keyline.sources.envelope import dedupe_positions, key_text
+from keyline.sources.envelope import ENVELOPE_COLUMNS, dedupe_positions, key_text, read_log
 from keyline.sources.registry import fingerprint_table, load_registry
 
 AVRO_LOG = "avro_log"
@@ -134,6 +134,40 @@ def adherence_mixed_ingest(spark: SparkSession, folder: str, topic: str = "adher
     return good
 
 
+def adherence_measure_report(spark: SparkSession, folder: str, topic: str = "adherence-in") -> DataFrame:
+    """Per quality measure, how many members take their medication as prescribed, each judged by their newest record."""
+    reg = registry(spark, folder)
+    schema = reg[ADHERENCE_SCHEMA_ID]
+    df = avro_records.decode(_avro_records(spark, folder, topic), reg, schema, "registry_id", {ADHERENCE_SCHEMA_ID}, _adherence_names(schema))
+    newest = df.where(F.col("error").isNull()).groupBy("measure_code", "member_id").agg(
+        F.max(F.struct("date_of_extract", "partition", "offset", "adherent_benefit_flag", "pdc_rate")).alias("last")
+    )
+    return newest.groupBy("measure_code").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if("last.adherent_benefit_flag").alias("adherent"),
+        (F.count_if("last.adherent_benefit_flag") / F.count(F.lit(1))).alias("adherent_rate"), F.avg("last.pdc_rate").alias("mean_pdc_rate"),
+    )
+
+
+def json_topic_to_avro(spark: SparkSession, folder: str, topic: str = "counts-avro", path: str | None = None) -> DataFrame:
+    """The JSON count topic as framed Avro records of the count schema, keys, positions and times kept.
+
+    Empty values become null values, so deletions survive.  Values that don't
+    decode, and null counts, which the schema forbids, go to
+    ``<path>/quarantine`` with a reason; the rest to ``<path>/topic``.
+    """
+    path = path or run_folder(spark, "json_topic_to_avro")
+    schema = registry(spark, folder)[COUNT_SCHEMA_ID]
+    df = materialize(records.count_records(log(spark, folder, "count_log"), with_time=True))
+    reason = F.coalesce("reason", F.when((F.col("status") == "ok") & F.col("count").isNull(), F.lit("null_count")))
+    df.withColumn("reason", reason).where("reason IS NOT NULL").select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "reason"
+    ).write.parquet(f"{path}/quarantine")
+    framed = avro_records.encode_framed(COUNT_SCHEMA_ID, schema, {"count": F.col("count")})
+    good = df.where(reason.isNull()).withColumns({"value": F.when(F.col("count").isNotNull(), framed), "topic": F.lit(topic), "timestampType": F.lit(0)})
+    good.select(*ENVELOPE_COLUMNS).write.parquet(f"{path}/topic")
+    return read_log(spark, f"{path}/topic").select("key", "value", "partition", "offset", "timestamp")
+
+
 def schema_id_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic, frame kind and writer reference: records, and whether the registry knows the reference."""
     reg = registry(spark, folder)

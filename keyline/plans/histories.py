@@ -34,3 +34,18 @@ def pageview_sessions(spark: SparkSession, folder: str, gap_minutes: float = 30)
     """Each user's page views grouped into visits that end after ``gap_minutes`` without a view."""
     visits = timeline.sessions(table(spark, folder, "page_views"), "userid", "viewtime", "pageid", int(gap_minutes * 60_000))
     return visits.select("userid", "session_start", "session_end", "views", "pages")
+
+
+def reading_anomalies(spark: SparkSession, folder: str, window: int = 30, least: int = 10, factor: float = 10) -> DataFrame:
+    """Count readings far outside what their member reported just before.
+
+    A reading is judged by up to ``window`` readings before it, once there are
+    ``least``: it is an anomaly if it lies more than ``factor`` times their
+    usual distance from their median.
+    """
+    readings = table(spark, folder, "count_readings").where("member IS NOT NULL AND count IS NOT NULL")
+    timed = readings.select("reading_id", "member", "read_at", "count", F.unix_micros("read_at").alias("_us"))
+    known = timeline.values_before(timed, "count", "_before", "member", "_us", ["_us", "reading_id"], window).where(F.size("_before") >= least)
+    judged = known.withColumn("median", timeline.median("_before"))
+    judged = judged.withColumn("_distances", F.transform("_before", lambda x: F.abs(x - F.col("median")))).withColumn("spread", timeline.median("_distances"))
+    return judged.where(F.abs(F.col("count") - F.col("median")) > factor * F.col("spread")).select("reading_id", "member", "read_at", "count", "median", "spread")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import re
@@ -89,6 +89,31 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
+def trending_words(spark: SparkSession, folder: str, k: int = 20, days: int = 7) -> DataFrame:
+    """Each day's ``k`` words used far more often than in the ``days`` before, by log-likelihood ratio.
+
+    Words are counted per day first; only those counts are carried forward to
+    the days that look back on them.
+    """
+    lines = raw_lines(spark, folder, with_key=False, with_time=True)
+    words = records.tokens(lines.select(F.to_date("timestamp").alias("day"), "line")).where("word <> ''")
+    daily = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_ahead")
+    seen = daily.select("day", "word", "n", ahead).select(
+        F.date_add("day", F.col("_ahead")).alias("day"), "word",
+        F.when(F.col("_ahead") == 0, F.col("n")).otherwise(0).alias("n"), F.when(F.col("_ahead") > 0, F.col("n")).otherwise(0).alias("b"),
+    )
+    counts = seen.groupBy("day", "word").agg(F.sum("n").alias("n"), F.sum("b").alias("before"))
+    totals = counts.groupBy("day").agg(F.sum("n").alias("_N"), F.sum("before").alias("_B")).where("_N > 0 AND _B > 0")
+    n, b, all_n, all_b = (F.col(c).cast("double") for c in ("n", "before", "_N", "_B"))
+    both = counts.where("n > 0").join(F.broadcast(totals), "day").where(n / all_n > b / all_b)  # totals: one row a day
+    expected, expected_before = all_n * (n + b) / (all_n + all_b), all_b * (n + b) / (all_n + all_b)
+    score = 2 * (n * F.ln(n / expected) + F.when(b > 0, b * F.ln(b / expected_before)).otherwise(0.0))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "word"))
+    ranked = both.withColumn("score", score).withColumn("rank", place).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "word", "n", "before", "score")
+
+
 # Sentence boundaries for the example flat-mapper: end punctuation followed by space.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,3 +121,40 @@ def topic_migration(spark: SparkSession, folder: str, path: str | None = None) -
     positions = consumers.moved_positions(table(spark, folder, "offset_commits"), moved)
     consumers.commit_rows(positions, "moved").write.parquet(f"{path}/offset_commits")
     return moved
+
+
+def keyed_table_sync(spark: SparkSession, folder: str, group: str = "json-sum-app", path: str | None = None) -> DataFrame:
+    """The inserts, updates and deletes that bring a stored copy of the count topic up to date.
+
+    Each run writes a new version of the copy under ``<path>/table`` with the
+    changes applied, and then appends the group's new positions to
+    ``<path>/offset_commits``, with the version's name; the next run with the
+    same ``path`` goes on from there.  If a run fails, the next one repeats it.
+    The first copy is what ``group`` has read so far.
+    """
+    path = path or run_folder(spark, "keyed_table_sync")
+    records = log(spark, folder, "count_log")
+    commits = saved_commits(spark, folder, f"{path}/offset_commits").where(F.col("group_id") == group)
+    positions = materialize(consumers.latest_commits(commits))
+    changes = materialize(consumers.changes_since(records, positions))
+    version = stored_version(spark, path)
+    if version:
+        copy = spark.read.parquet(f"{path}/table/{version}")
+    else:
+        read = consumers.read_before(records, positions).where("key IS NOT NULL")
+        copy = read.groupBy("key").agg(F.max_by("value", "offset").alias("value")).where("value IS NOT NULL")
+    new_version = uuid.uuid4().hex
+    consumers.applied(copy, changes).write.parquet(f"{path}/table/{new_version}")
+    ends = consumers.log_ends(records).select(F.lit(group).alias("group_id"), "topic", "partition", F.col("end_offset").alias("committed_offset"))
+    consumers.commit_rows(ends, new_version).write.mode("append").parquet(f"{path}/offset_commits")
+    return changes
+
+
+def stored_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version of the copy that :func:`keyed_table_sync` keeps at ``path``."""
+    try:
+        return spark.read.parquet(f"{path}/offset_commits").agg(F.max_by("metadata", "committed_at")).first()[0]
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        return None

@@ -20,7 +20,7 @@ from keyline.functions import text
 from keyline.operators import records
 from keyline.session import nothing_written, run_folder
 from keyline.sources.envelope import read_log, read_log_stream, read_table_stream
-from keyline.streaming import carried, jobs, processors, runner
+from keyline.streaming import carried, jobs, processors, runner, silences
 from keyline.streaming.once import Sink, each_once
 
 COUNT_LOG = "count_log.parquet"
@@ -242,6 +242,20 @@ def stream_time_snapshots_stream(
     return spark.read.parquet(f"{run}/snapshots").select("partition", "snapshot_time", "key", "n")
 
 
+def silent_key_alerts(
+    spark: SparkSession, folder: str, hours: float = 48, glob: str = COUNT_LOG, max_files: int | None = None, run: str | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Alerts for keys that have sent nothing for ``hours`` of record time, raised while the job runs.
+
+    Returns the alerts that hold at the end: late records correct earlier ones.
+    """
+    run, silence = run or run_folder(spark, "silent_key_alerts"), int(hours * 3_600_000_000)
+    stream = _stream(spark, folder, glob, max_files=max_files).select("topic", "partition", "offset", "key", "timestamp")
+    _run_once(stream, run, silences.silence_writer(run, silence), trigger=trigger)
+    return silences.current(spark, run, silence)
+
+
 def word_count_snapshots_publish(
     spark: SparkSession, folder: str, interval_us: int = 1_000_000, topic: str = "word-count-snapshots", glob: str = LINE_LOG,
     max_files: int | None = None, run: str | None = None, trigger: dict | None = None,
@@ -278,7 +292,8 @@ def json_keyed_running_sum_stream(spark: SparkSession, folder: str, glob: str =
 
     Each micro-batch is decoded once: invalid payloads go to a quarantine (raw
     bytes and a reason), each decoded record becomes a ``[Consumed record]:
-    key, count`` line, and kept ones get ``[Running count]: key, sum``.
+    key, count`` line, and kept ones get ``[Running count]: key, sum``, also
+    written as text to ``<run>/printed``.
     """
     run = run or run_folder(spark, "json_keyed_running_sum")
     stream = _stream(spark, folder, glob, max_files=max_files).select(*COUNT_COLUMNS)

@@ -272,6 +272,8 @@ def json_sum_writer(path: str, label: str = "Consumed record", width: int = pref
                 f"{path}/consumed/batch_id={batch_id}"
             )
             _write_key_sums(good.where(F.col("key").isNotNull() & F.col("count").isNotNull()), batch_id, path, width)
+            sums = batch.sparkSession.read.parquet(f"{path}/out/batch_id={batch_id}")
+            sums.select(render.labelled("Running count", F.col("key"), F.col("running_sum"))).write.mode("overwrite").text(f"{path}/printed/batch_id={batch_id}")
         finally:
             decoded.unpersist()
 
