@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyline.functions import binary
+
 # 0001-01-01 to the end of 9999, the range of Spark's timestamps.
 MIN_MICROS = -62_135_596_800_000_000
 MAX_MICROS = 253_402_300_799_999_999
@@ -132,3 +134,11 @@ def checked(found: Column, kind: str, time_unit: str | None = None) -> tuple[Col
     if kind in ("float", "double"):
         return F.when(found.isNotNull(), _real(found, 8 if kind == "double" else 4)), fine
     return found, fine
+
+
+def with_first_text(value: Column, start: int, text: Column) -> Column:
+    """``value`` with the text at ``start`` (the first field of a sound body) replaced; all other bytes stay."""
+    at = F.lit(start)
+    digits = F.regexp_extract(F.decode(_bytes(value, at, 10), "ISO-8859-1"), _WHOLE_NUMBER, 0)
+    after = at + F.length(digits) + whole_number(digits)
+    return F.concat(F.substring(value, 1, start), binary.avro_string(text), _bytes(value, after, F.octet_length(value) - after))

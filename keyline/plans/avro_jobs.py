@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions import avro, binary
+from keyline.functions import avro, avro_body, binary
+from keyline.functions.pseudonyms import pseudonym
 from keyline.operators import avro_records, prefix, records
 from keyline.operators.joins import sized_broadcast
 from keyline.operators.quarantine import set_aside
@@ -168,6 +169,40 @@ def json_topic_to_avro(spark: SparkSession, folder: str, topic: str = "counts-av
     return read_log(spark, f"{path}/topic").select("key", "value", "partition", "offset", "timestamp")
 
 
+def topic_pseudonymize(spark: SparkSession, folder: str, secret: str = "example-secret", path: str | None = None) -> DataFrame:
+    """The count and Avro topics with member handles replaced by keyed pseudonyms, in keys and adherence records.
+
+    Equal handles get equal pseudonyms everywhere, so the topics can still be
+    joined by member.  A value of the mixed adherence topic that is neither a
+    sound adherence record nor a sound count record may hide a handle: such
+    records go to ``<path>/quarantine`` with a reason, the others to
+    ``<path>/topics``.
+    """
+    path = path or run_folder(spark, "topic_pseudonymize")
+    reg = registry(spark, folder)
+    if reg[ADHERENCE_SCHEMA_ID].fields[0].name != "memberId":
+        raise ValueError("the member has to be the first field of an adherence record")
+    logs = dedupe_positions(log(spark, folder, "count_log").unionByName(log(spark, folder, AVRO_LOG)))
+    named = logs.withColumn("key", pseudonym(F.col("key"), secret).cast("binary"))
+    mixed = F.coalesce((F.col("topic") == "adherence-in") & F.col("value").isNotNull(), F.lit(False))
+    open_values = named.where(mixed)
+    is_count = F.coalesce(avro_records.registry_id(F.col("value")) == COUNT_SCHEMA_ID, F.lit(False))
+    read = [
+        avro_records.decode(part, reg, reg[i], "registry_id", {i}).select(*ENVELOPE_COLUMNS, "error", member.alias("_member"))
+        for part, i, member in (
+            (open_values.where(~is_count), ADHERENCE_SCHEMA_ID, F.col("memberId")),
+            (open_values.where(is_count), COUNT_SCHEMA_ID, F.lit(None).cast("string")),
+        )
+    ]
+    checked = materialize(read[0].unionByName(read[1]))
+    checked.where("error IS NOT NULL").select(*ENVELOPE_COLUMNS, F.col("error").alias("reason")).write.parquet(f"{path}/quarantine")
+    hidden = avro_body.with_first_text(F.col("value"), 5, pseudonym(F.col("_member"), secret))
+    sound = checked.where("error IS NULL").withColumn("value", F.when(F.col("_member").isNotNull(), hidden).otherwise(F.col("value")))
+    released = sound.select(*ENVELOPE_COLUMNS).unionByName(named.where(~mixed).select(*ENVELOPE_COLUMNS))
+    released.write.parquet(f"{path}/topics")
+    return read_log(spark, f"{path}/topics").select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def schema_id_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic, frame kind and writer reference: records, and whether the registry knows the reference."""
     reg = registry(spark, folder)

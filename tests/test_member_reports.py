@@ -1,5 +1,7 @@
 """Jobs that judge, convert and keep tables of members' records."""
 
+import hashlib
+import hmac
 import random
 import statistics
 
@@ -64,3 +66,27 @@ def test_measures_go_by_each_members_newest_record(spark, data_dir):
         assert (r.members, r.adherent) == (len(own), sum(flag for _, flag, _ in own))
         assert abs(r.mean_pdc_rate - statistics.fmean(rate for _, _, rate in own)) < 1e-9
         assert r.adherent_rate == r.adherent / r.members
+
+
+def test_pseudonyms_hide_members_and_still_join(spark, data_dir, folder):
+    source = f"{data_dir}/odd"
+    secret = "made up for the test"
+    hide = lambda handle: hmac.new(secret.encode(), handle, hashlib.sha256).hexdigest()
+    released = avro_jobs.topic_pseudonymize(spark, source, secret, folder)
+    place = lambda r: (r.topic, r.partition, r.offset)
+    before = {place(r): r for name in ("count_log", "avro_log") for r in spark.read.parquet(f"{source}/{name}.parquet").collect()}
+    rows = {place(r): r for r in released.collect()}
+    aside = {place(r): r for r in spark.read.parquet(f"{folder}/quarantine").collect()}
+    assert rows.keys() | aside.keys() == before.keys() and not rows.keys() & aside.keys()
+    assert len(rows) == released.count() and {r.topic for r in aside.values()} == {"adherence-in"}
+    for at, r in rows.items():
+        old = before[at]
+        assert (None if r.key is None else r.key.decode()) == (None if old.key is None else hide(bytes(old.key)))
+        if r.topic != "adherence-in" or old.value is None or old.value[:5] != b"\0\0\0\0\2":
+            assert r.value == old.value
+    reg = avro_jobs.registry(spark, source)
+    decoded = lambda df: {place(r): r.asDict() for r in avro_records.decode(df.select("topic", "partition", "offset", "value").where("topic = 'adherence-in'"), reg, reg[2], "registry_id", {2}).where("error IS NULL").collect()}
+    was, now = decoded(spark.read.parquet(f"{source}/avro_log.parquet")), decoded(released)
+    assert was.keys() == now.keys() and len(was) > 50
+    for at, r in was.items():
+        assert now[at] | {"value": None} == r | {"value": None, "memberId": hide(r["memberId"].encode())}
