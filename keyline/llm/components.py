@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from keyline.session import run_folder
 
+#: Turns after which a search that has not ended fails; a few dozen are enough for any graph that can be stored.
+TURNS = 1000
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as (``node``, ``root``).
@@ -21,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     folder = run_folder(spark, "components")
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
-    for turn in range(1000):
+    for turn in range(TURNS):
         path = f"{folder}/turn-{turn}"
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
@@ -35,4 +38,6 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b")
         edges = small.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
+    else:
+        raise RuntimeError(f"components are not complete after {TURNS} turns")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
