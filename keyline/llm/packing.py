@@ -1,12 +1,13 @@
 """Pack documents into fixed-length token sequences beside lexically similar ones.
 
 A window is filled from a seed document and its nearest unused neighbours by
-BM25, so that a sequence holds related text.  The neighbours are those of the
-whole corpus.  In each round the unused documents are indexed in shards, every
-open window queries all shards, and its best matches are merged.  The windows
-then take their matches in turn; one whose matches are used up before it is
-full asks again in the next round.  The last documents, about one shard, are
-packed by a single index.
+BM25, so that a sequence holds related text.  The inverted index is sharded by
+topic: a tree of topics, grown on a bounded sample, puts every document beside
+those with similar words, and each run of about ``SHARD_TOKENS`` tokens in that
+order has an index of its own, which one task builds, queries and drops.  A
+seed asks the shard of its topic alone, so the work grows with the corpus and
+not with its square.  Document frequencies and the mean length are those of
+the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +32,88 @@ WINDOW = 4096
 SHARD_TOKENS = 4_000_000
 #: A seed's query: its terms of highest weight.
 QUERY_TERMS = 32
-#: Matches that a window receives in a round, and windows that open in one at most.
-NEAREST, SEEDS = 16, 1 << 17
-#: Windows whose matches are merged together.
-BUCKET = 1024
 #: BM25 term saturation and length normalisation.
 K1, B = 1.2, 0.75
+#: Documents that the topics are grown on, and those of them that a topic holds at least.
+SAMPLE, LEAST = 16_384, 8
+#: Dimensions of a document's vector.
+DIMENSIONS = 32
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def tokenize(docs: DataFrame, vocabulary: dict, end_id: int) -> DataFrame:
-    """Token ids of each text (null: empty) with ``end_id`` behind, as packed little-endian integers."""
+class Topics:
+    """A tree that orders documents by their words, so that similar ones stand together.
+
+    A document's vector is a random projection of its weighted terms.  Each
+    inner node splits its documents where the main direction of their vectors
+    parts them best.  Nodes are numbered from left to right.
+    """
+
+    def __init__(self, idf: np.ndarray, docs: list[np.ndarray]) -> None:
+        self.idf, self.directions, self.cuts, self.below = idf, [], [], []
+        vectors = self.vectors(docs)
+        open_nodes = [(None, 0, np.arange(len(docs)))]
+        while open_nodes:
+            parent, side, own = open_nodes.pop()
+            node = len(self.cuts)
+            if parent is not None:
+                self.below[parent][side] = node
+            direction, cut = self.split(vectors[own])
+            self.directions.append(direction)
+            self.cuts.append(cut)
+            self.below.append([node, node])
+            if cut is not None:
+                high = self.along(vectors[own], direction) > cut
+                open_nodes += [(node, 1, own[high]), (node, 0, own[~high])]
+        self.directions, self.below = np.array(self.directions), np.array(self.below)
+        self.cuts = np.array([0 if c is None else c for c in self.cuts])
+
+    def vectors(self, docs: list[np.ndarray]) -> np.ndarray:
+        axes = np.random.default_rng(7).standard_normal((len(self.idf), DIMENSIONS), np.float32)
+        out = np.zeros((len(docs), DIMENSIONS), np.float32)
+        for k, ids in enumerate(docs):
+            term, tf = np.unique(ids, return_counts=True)
+            out[k] = (self.idf[term] * tf / (tf + K1)).astype(np.float32) @ axes[term]
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+    @staticmethod
+    def along(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        # Rounded, so that copies stay together.
+        return np.round((vectors * directions).sum(axis=1, dtype=float), 5)
+
+    def split(self, vectors: np.ndarray) -> tuple[np.ndarray, float | None]:
+        """The main direction and the place on it that leaves the least variance on both sides, or None for a leaf."""
+        n = len(vectors)
+        if n < 2 * LEAST:
+            return np.zeros(DIMENSIONS, np.float32), None
+        centred = vectors - vectors.mean(axis=0)
+        direction = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+        place = np.sort(self.along(vectors, direction))
+        k = np.arange(max(LEAST, n // 8), n - max(LEAST, n // 8) + 1)
+        k = k[place[k - 1] < place[k]]
+        if not len(k):
+            return direction, None
+        low = np.cumsum(place)[k - 1]
+        k = k[np.argmax((low / k - (place.sum() - low) / (n - k)) ** 2 * k * (n - k))]
+        return direction, float(place[k - 1])
+
+    def place(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of each document, and its place there."""
+        vectors, at = self.vectors(docs), np.zeros(len(docs), np.int64)
+        while True:
+            along = self.along(vectors, self.directions[at])
+            below = self.below[at, (along > self.cuts[at]).astype(int)]
+            if (below == at).all():
+                return at, along
+            at = below
+
+
+def tokenize(docs: DataFrame, vocabulary: dict, end_id: int, topics: Topics | None = None) -> DataFrame:
+    """Token ids of each text (null: empty) with ``end_id`` behind, as packed little-endian integers.
+
+    ``topic`` and ``along`` are the document's place in the order of topics, if given.
+    """
     kind = np.dtype("<u2" if len(vocabulary["spelled"]) <= 1 << 16 else "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,11 +122,12 @@ def tokenize(docs: DataFrame, vocabulary: dict, end_id: int) -> DataFrame:
             codes, ends, ids, id_ends = encoder.encode(pc.fill_null(batch.column("text"), ""))
             flat, flat_ends = gather(ids.astype(kind), id_ends, codes)
             cuts = np.concatenate([[0], flat_ends])[np.concatenate([[0], ends])].tolist()
-            rows = [np.append(flat[a:b], kind.type(end_id)).tobytes() for a, b in zip(cuts, cuts[1:])]
-            sizes = np.diff(cuts) + 1
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            rows = [np.append(flat[a:b], kind.type(end_id)) for a, b in zip(cuts, cuts[1:])]
+            topic, along = topics.place(rows) if topics else (np.zeros(len(rows), np.int64), np.zeros(len(rows)))
+            columns = [batch.column("doc_id"), pa.array(np.diff(cuts) + 1, pa.int64()), pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(topic), pa.array(along)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "topic", "along"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, topic long, along double")
 
 
 def token_frequencies(tokens: DataFrame, size: int, kind: str) -> np.ndarray:
@@ -77,16 +149,22 @@ def token_frequencies(tokens: DataFrame, size: int, kind: str) -> np.ndarray:
     return out
 
 
+def inverse_frequencies(tokens: DataFrame, size: int, kind: str, end_id: int) -> np.ndarray:
+    """BM25's weight of each token id by the number of documents that hold it."""
+    frequencies = token_frequencies(tokens, size, kind)
+    idf = np.log1p((tokens.count() - frequencies + 0.5) / (frequencies + 0.5))
+    idf[end_id] = 0  # every document has it
+    return idf
+
+
 def bm25(tf: np.ndarray, idf: np.ndarray, sizes: np.ndarray, mean_tokens: float) -> np.ndarray:
     """Weight of a term that occurs ``tf`` times in a document of ``sizes`` tokens."""
     return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes / mean_tokens))
 
 
-def fill_windows(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, window: int = WINDOW, begun: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of one shard, each a list of (document, start, length).
 
-    The first ``begun`` tokens of each document, if given, are packed already.
-
     Documents are cut where a window ends, and the rest goes on as an unused
     document.  All sequences are full; what is left at the end is laid out in
     sequences whose lengths are powers of two.
@@ -98,10 +176,10 @@ def fill_windows(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, wi
     term, doc = keys // n, keys % n
     weight = bm25(tf, idf[term], sizes[doc], mean_tokens)
     edges = np.searchsorted(term, np.arange(len(idf) + 1))
-    used, free = np.zeros(n, np.int64) if begun is None else begun.copy(), np.ones(n, bool)
+    used, free = np.zeros(n, np.int64), np.ones(n, bool)
     by_doc = np.lexsort((-weight, doc))
     rows = np.searchsorted(doc[by_doc], np.arange(n))
-    left, cursor = int((sizes - used).sum()), 0
+    left, cursor = int(sizes.sum()), 0
     while left >= window:
         while not free[cursor]:
             cursor += 1
@@ -139,173 +217,6 @@ def fill_windows(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, wi
         yield sequence
 
 
-def shards(batches: Iterator[pa.RecordBatch], chosen: np.ndarray, kind: str) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """The rows of ``chosen`` (sorted) and their token ids, about ``SHARD_TOKENS`` at a time."""
-    rows, docs, n = [], [], 0
-    for batch in batches:
-        own = batch.column("row").to_numpy()
-        at = np.searchsorted(chosen, own)
-        for k in np.flatnonzero(np.append(chosen, -1)[at] == own).tolist():
-            rows.append(own[k])
-            docs.append(np.frombuffer(batch.column("ids")[k].as_py(), kind))
-            n += len(docs[-1])
-            if n >= SHARD_TOKENS:
-                yield np.array(rows), docs
-                rows, docs, n = [], [], 0
-    if docs:
-        yield np.array(rows), docs
-
-
-def best(scores: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``NEAREST`` highest scores of each line and the rows they belong to, in any order."""
-    if scores.shape[1] <= NEAREST:
-        return scores, rows
-    top = np.argpartition(scores, -NEAREST, axis=1)[:, -NEAREST:]
-    return np.take_along_axis(scores, top, 1), np.take_along_axis(rows, top, 1)
-
-
-def match(rows: np.ndarray, docs: list[np.ndarray], queries: np.ndarray, idf: np.ndarray, mean_tokens: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Best matches of all queries (lines of terms, -1 for none) in one shard, as (first query, scores, rows)."""
-    n, sizes = len(docs), np.array([len(d) for d in docs], np.int64)
-    asked = np.zeros(len(idf), bool)
-    asked[queries[queries >= 0]] = True
-    tokens = np.concatenate(docs)
-    kept = asked[tokens]
-    keys, tf = np.unique(tokens[kept].astype(np.int64) * n + np.repeat(np.arange(n), sizes)[kept], return_counts=True)
-    term, doc = keys // n, keys % n
-    weight = bm25(tf, idf[term], sizes[doc], mean_tokens)
-    edges = np.searchsorted(term, np.arange(len(idf) + 1))
-    step = max(1, (1 << 20) // n)
-    for first in range(0, len(queries), step):
-        own = queries[first : first + step]
-        lengths = np.where(own >= 0, edges[own + 1] - edges[own], 0).ravel()
-        postings = np.arange(lengths.sum()) + np.repeat(edges[own].ravel() - np.cumsum(lengths) + lengths, lengths)
-        cells = doc[postings] + np.repeat(np.repeat(np.arange(len(own)) * n, own.shape[1]), lengths)
-        scores = np.bincount(cells, weight[postings], len(own) * n).reshape(len(own), n)
-        yield first, *best(scores, np.broadcast_to(rows, scores.shape))
-
-
-def nearest(tokens: DataFrame, free: np.ndarray, queries: np.ndarray, idf: np.ndarray, mean_tokens: float, kind: str) -> np.ndarray:
-    """For each query the ``NEAREST`` best matches among the rows ``free``, best first, and -1 where no more match."""
-    shared = tokens.sparkSession.sparkContext.broadcast((free, queries, idf))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free, queries, idf = shared.value
-        scores, rows = np.zeros((len(queries), NEAREST)), np.full((len(queries), NEAREST), -1)
-        for own, docs in shards(batches, free, kind):
-            for first, s, r in match(own, docs, queries, idf, mean_tokens):
-                here = slice(first, first + len(s))
-                scores[here], rows[here] = best(np.hstack([scores[here], s]), np.hstack([rows[here], r]))
-        for k in range(0, len(queries), BUCKET):
-            if scores[k : k + BUCKET].any():
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([k], pa.int64()), "scores": [scores[k : k + BUCKET].tobytes()], "rows": [rows[k : k + BUCKET].tobytes()]})
-
-    def merge(found: pd.DataFrame) -> pd.DataFrame:
-        scores, rows = (np.hstack([np.frombuffer(x, t).reshape(-1, NEAREST) for x in found[c]]) for c, t in (("scores", float), ("rows", np.int64)))
-        scores, rows = best(scores, rows)
-        order = np.lexsort((rows, -scores), axis=1)
-        rows = np.where(scores > 0, rows, -1)
-        return pd.DataFrame({"bucket": found["bucket"][:1], "rows": [np.take_along_axis(rows, order, 1).tobytes()]})
-
-    out = np.full((len(queries), NEAREST), -1)
-    found = tokens.select("row", "ids").mapInArrow(search, "bucket long, scores binary, rows binary").groupBy("bucket").applyInPandas(merge, "bucket long, rows binary")
-    for bucket, rows in found.collect():
-        out[bucket : bucket + BUCKET] = np.frombuffer(rows, np.int64).reshape(-1, NEAREST)
-    shared.destroy()
-    return out
-
-
-def queries_of(tokens: DataFrame, seeds: np.ndarray, idf: np.ndarray, mean_tokens: float, kind: str) -> np.ndarray:
-    """The terms of highest weight of each row of ``seeds`` (sorted), filled up with -1."""
-    shared = tokens.sparkSession.sparkContext.broadcast((seeds, idf))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, idf = shared.value
-        for rows, docs in shards(batches, seeds, kind):
-            terms = []
-            for ids in docs:
-                term, tf = np.unique(ids, return_counts=True)
-                weight = bm25(tf, idf[term], len(ids), mean_tokens)
-                top = np.argsort(-weight, kind="stable")[:QUERY_TERMS]
-                terms.append(term[top[weight[top] > 0]].astype("<i4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(terms, pa.binary())], ["row", "terms"])
-
-    out = np.full((len(seeds), QUERY_TERMS), -1)
-    found = tokens.select("row", "ids").mapInArrow(run, "row long, terms binary").toPandas()
-    for at, terms in zip(np.searchsorted(seeds, found["row"]), found["terms"]):
-        own = np.frombuffer(terms, "<i4")
-        out[at, : len(own)] = own
-    shared.destroy()
-    return out
-
-
-def lay_out(tokens: DataFrame, idf: np.ndarray, mean_tokens: float, kind: str) -> Iterator[list[tuple[int, int, int, int, int]]]:
-    """The place of every token, in parts: lists of (row, start, length, sequence_id, offset)."""
-    held = tokens.select("row", "n_tokens").toPandas().sort_values("row")
-    rows, sizes = held["row"].to_numpy(), held["n_tokens"].to_numpy()
-    used, sequence_id, cursor, placed = np.zeros(len(rows), np.int64), 0, 0, []
-    windows, queries = [], np.empty((0, QUERY_TERMS), np.int64)
-
-    def take(window: list[int], d: int) -> None:
-        length = int(min(window[1], sizes[d] - used[d]))
-        placed.append((int(rows[d]), int(used[d]), length, window[0], WINDOW - window[1]))
-        used[d] += length
-        window[1] -= length
-
-    def next_free() -> int:
-        nonlocal cursor
-        while used[cursor] == sizes[cursor]:
-            cursor += 1
-        return cursor
-
-    while True:
-        # Half of what is left goes to new windows, so that these still find their neighbours unused.
-        spare = int((sizes - used).sum()) - sum(room for _, room in windows)
-        seeds, opened = [], []
-        for _ in range(min(SEEDS, -(-(spare - SHARD_TOKENS) // (2 * WINDOW)))):
-            opened.append([sequence_id, WINDOW])
-            sequence_id += 1
-            seeds.append(next_free())
-            take(opened[-1], seeds[-1])
-        pairs = [(w, d) for w, d in zip(opened, seeds) if w[1]]
-        if pairs:
-            windows += [w for w, _ in pairs]
-            queries = np.vstack([queries, queries_of(tokens, rows[[d for _, d in pairs]], idf, mean_tokens, kind)])
-        if windows:
-            found = nearest(tokens, rows[used < sizes], queries, idf, mean_tokens, kind)
-            for window, matches in zip(windows, found):
-                for d in np.searchsorted(rows, matches[matches >= 0]).tolist():
-                    if window[1] and used[d] < sizes[d]:
-                        take(window, d)
-                # Nothing else in the corpus shares a term with the seed.
-                while window[1] and matches[-1] < 0:
-                    take(window, next_free())
-            still = [k for k, w in enumerate(windows) if w[1]]
-            windows, queries = [windows[k] for k in still], queries[still]
-        elif not opened:
-            break
-        yield placed
-        placed = []
-
-    left = np.flatnonzero(used < sizes)
-    begun = used[left]
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("row") if len(left) else None
-        docs = [np.frombuffer(x.as_py(), kind) for x in table.column("ids")]
-        out = [(d, start, length, k) for k, sequence in enumerate(fill_windows(docs, idf, mean_tokens, begun=begun)) for d, start, length in sequence]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["d", "start", "length", "k"])
-
-    if len(left):
-        chosen = tokens.sparkSession.createDataFrame(pa.table({"row": rows[left]}))
-        last, offset = -1, 0
-        for d, start, length, k in tokens.select("row", "ids").join(F.broadcast(chosen), "row").repartition(1).mapInArrow(finish, "d long, start long, length long, k long").collect():
-            offset = offset if k == last else 0
-            placed.append((int(rows[left[d]]), start, length, sequence_id + k, offset))
-            last, offset = k, offset + length
-        yield placed
-
-
 def pack(docs: DataFrame, vocabulary_path: str, end_id: int = 2) -> DataFrame:
     """Pack every document's tokens, each in exactly one place, into sequences.
 
@@ -320,31 +231,45 @@ def pack(docs: DataFrame, vocabulary_path: str, end_id: int = 2) -> DataFrame:
     size = len(vocabulary["spelled"])
     kind = "<u2" if size <= 1 << 16 else "<u4"
     folder = run_folder(spark, "packing")
-    tokenize(docs, vocabulary, end_id).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/tokens")
+    tokenize(docs.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=7), vocabulary, end_id).write.parquet(f"{folder}/sample")
+    sample = spark.read.parquet(f"{folder}/sample")
+    topics = Topics(inverse_frequencies(sample, size, kind, end_id), [np.frombuffer(r.ids, kind) for r in sample.select("ids").toLocalIterator()])
+
+    tokenize(docs, vocabulary, end_id, topics).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
-    total = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
-    frequencies = token_frequencies(tokens, size, kind)
-    idf = np.log1p((total[0] - frequencies + 0.5) / (frequencies + 0.5))
-    idf[end_id] = 0  # every document has it
-    mean_tokens = (total[1] or 1) / max(total[0], 1)
-    names = ["row", "start", "length", "sequence_id", "offset"]
-    spark.createDataFrame([], ", ".join(f"{x} long" for x in names)).write.parquet(f"{folder}/places")
-    for placed in lay_out(tokens, idf, mean_tokens, kind):
-        spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*placed)], names)).write.mode("append").parquet(f"{folder}/places")
+    idf = inverse_frequencies(tokens, size, kind, end_id)
+    mean_tokens = tokens.agg(F.avg("n_tokens")).first()[0] or 1.0
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence_id = TaskContext.get().partitionId() << 32
+
+        def shard(names: list, docs: list[np.ndarray]) -> pa.RecordBatch:
+            nonlocal sequence_id
             rows = []
-            for doc_id, ids, places in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), batch.column("places").to_pylist()):
-                own = np.frombuffer(ids.as_py(), kind)
-                for p in places:
-                    crc = zlib.crc32(own[p["start"] : p["start"] + p["length"]].astype("<u4").tobytes())
-                    rows.append((doc_id, p["start"], p["length"], crc, len(own), p["sequence_id"], p["offset"]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], [x.split()[0] for x in PIECES.split(", ")])
-
-    places = spark.read.parquet(f"{folder}/places").groupBy("row").agg(F.collect_list(F.struct(*names[1:])).alias("places"))
-    return tokens.join(places, "row").select("doc_id", "ids", "places").mapInArrow(cut, PIECES)
+            for sequence in fill_windows(docs, idf, mean_tokens):
+                offset = 0
+                for d, start, length in sequence:
+                    crc = zlib.crc32(docs[d][start : start + length].astype("<u4").tobytes())
+                    rows.append((names[d], start, length, crc, len(docs[d]), sequence_id, offset))
+                    offset += length
+                sequence_id += 1
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], [x.split()[0] for x in PIECES.split(", ")])
+
+        names, held, n = [], [], 0
+        for batch in batches:
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                names.append(doc_id)
+                held.append(np.frombuffer(ids.as_py(), kind))
+                n += len(held[-1])
+                if n >= SHARD_TOKENS:
+                    yield shard(names, held)
+                    names, held, n = [], [], 0
+        if held:
+            yield shard(names, held)
+
+    order = ["topic", "along", "row"]
+    laid = tokens.select(*order, "doc_id", "ids").repartitionByRange(*order).sortWithinPartitions(*order)
+    return laid.select("doc_id", "ids").mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -61,18 +61,37 @@ def test_windows_take_neighbours_from_the_whole_corpus(spark, monkeypatch):
     assert (full.assign(subject=full.doc_id % 8).groupby("sequence_id").subject.nunique() == 1).mean() > 0.6
 
 
-def test_matches_are_those_of_scoring_every_document():
+def test_windows_are_those_of_scoring_every_document():
     rng = np.random.default_rng(11)
     docs = [rng.integers(0, 300, rng.integers(1, 60)).astype("<u2") for _ in range(500)] + [np.array([7], "<u2")]
-    sizes, rows = np.array([len(d) for d in docs]), np.arange(len(docs)) * 3
-    df = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=301)
-    idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
-    queries = np.array([[*rng.choice(300, 5, replace=False), -1] for _ in range(700)] + [[300, -1, -1, -1, -1, -1]])
+    sizes = np.array([len(d) for d in docs])
     tf = np.stack([np.bincount(d, minlength=301) for d in docs])
+    df = (tf > 0).sum(axis=0)
+    idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
     weights = packing.bm25(tf, idf, sizes[:, None], 30.0)
-    for first, scores, found in packing.match(rows, docs, queries, idf, 30.0):
-        for query, own, chosen in zip(queries[first:], scores, found):
-            every = weights[:, query[query >= 0]].sum(axis=1)
-            want = np.sort(every[every > 0])[::-1][: packing.NEAREST]
-            assert np.allclose(np.sort(own[own > 0])[::-1], want)
-            assert np.allclose(every[chosen[own > 0] // 3], own[own > 0])
+    used = np.zeros(len(docs), int)
+    full = [s for s in packing.fill_windows(docs, idf, 30.0, window=256) if sum(length for _, _, length in s) == 256]
+    assert len(full) == sizes.sum() // 256
+    for sequence in full:
+        seed = sequence[0][0]
+        assert seed == np.flatnonzero(used < sizes)[0]
+        terms = np.argsort(-weights[seed], kind="stable")[: packing.QUERY_TERMS]
+        scores = weights[:, terms[weights[seed, terms] > 0]].sum(axis=1)
+        for d, start, length in sequence:
+            free = used < sizes
+            assert start == used[d] and (d == seed or np.isclose(scores[d], scores[free & (np.arange(len(docs)) != seed)].max()))
+            used[d] += length
+
+
+def test_topics_keep_similar_documents_together():
+    # Made-up documents of ten subjects, and many copies of one.
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(100 * (i % 10), 100 * (i % 10) + 80, 200).astype("<u2") for i in range(600)]
+    docs += [docs[4]] * 300 + [np.array([2], "<u2")] * 3
+    topics = packing.Topics(np.ones(1000), docs)
+    leaf, along = topics.place(docs)
+    order = np.lexsort((along, leaf))
+    subjects = order[order < 600] % 10
+    assert (subjects[1:] != subjects[:-1]).sum() < 20
+    assert len(set(zip(leaf[600:900], along[600:900]))) == 1 and (leaf[4], along[4]) == (leaf[600], along[600])
+    assert packing.Topics(np.ones(1000), []).place([])[0].size == 0
