@@ -5,8 +5,9 @@ filter splits a fingerprint into a quotient, which names a slot, and a
 remainder, which is stored there in order with its count.  The filters of all
 partitions merge without loss, by merging their sorted remainders, so a
 fingerprint's total count is exact however often one text occurs.  Only texts
-whose fingerprint occurs more than once are then compared, byte by byte; the
-texts of all others never leave their partition for it.
+whose fingerprint occurs more than once are then compared, byte by byte.  As
+long as those fingerprints fit into a broadcast, the texts of all others never
+leave their partition; beyond that, texts meet them in a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.operators.joins import sized_broadcast
 from keyline.session import run_folder
 
 #: Bits of a remainder; the 16 bits above them are the quotient.
@@ -108,15 +110,16 @@ def find_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", normalised("text").alias("text"))
     texts = texts.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("text"), 64 - QUOTIENT_BITS - REMAINDER_BITS))
-    folder = f"{run_folder(spark, 'exact_dedup')}/digests"
-    texts.select("doc_id", "fingerprint", F.sha2("text", 256).alias("text_sha256")).write.parquet(folder)
-    digests = spark.read.parquet(folder)
-    regions = LEAST_REGIONS
-    while regions < 1 << QUOTIENT_BITS and regions * REGION_SIZE < digests.count():
+    folder = run_folder(spark, "exact_dedup")
+    texts.select("doc_id", "fingerprint", F.sha2("text", 256).alias("text_sha256")).write.parquet(f"{folder}/digests")
+    digests = spark.read.parquet(f"{folder}/digests")
+    regions, total = LEAST_REGIONS, digests.count()
+    while regions < 1 << QUOTIENT_BITS and regions * REGION_SIZE < total:
         regions *= 2
-    repeated = repeated_fingerprints(digests, regions).select("fingerprint")
+    repeated_fingerprints(digests, regions).select("fingerprint").write.parquet(f"{folder}/repeated")
+    repeated = sized_broadcast(spark.read.parquet(f"{folder}/repeated"))
     groups = (
-        texts.join(repeated.hint("shuffle_hash"), "fingerprint").groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        texts.join(repeated, "fingerprint").groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
@@ -134,12 +137,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     dropped = found.where("NOT kept").select("_id", "_sha").distinct()
     twice = found.where("kept AND group_size > 1").groupBy("_id", "_sha").count().where("count > 1").select("_id", "_sha", F.lit(True).alias("_twice"))
     # An id alone does not name a row: it may be missing, or stand on several texts.
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_sha") == F.col("_sha"))
-    rest = docs.withColumn("_own_sha", F.sha2(normalised("text"), 256)).join(dropped, same, "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_sha256") == F.col("_sha"))
+    # The rows travel as one column, so that none of their names can clash.
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
+    rest = rows.join(dropped, same, "left_anti")
     if twice.isEmpty():
-        return rest.drop("_own_sha")
-    marked = rest.join(twice, same, "left").drop("_id", "_sha")
-    return marked.where("_twice IS NULL").unionByName(marked.where("_twice").dropDuplicates(["doc_id", "_own_sha"])).drop("_twice", "_own_sha")
+        return rest.select("doc.*")
+    marked = rest.join(twice, same, "left")
+    return marked.where("_twice IS NULL").unionByName(marked.where("_twice").dropDuplicates(["doc_id", "text_sha256"])).select("doc.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

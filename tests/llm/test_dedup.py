@@ -37,6 +37,21 @@ def test_only_the_copies_are_dropped(spark):
     assert sorted((r.doc_id or 0, " ".join((r.text or "").split())) for r in left) == [(0, ""), (0, "alone"), (0, "pair x"), (3, "a b"), (8, "solo"), (9, "unique")]
 
 
+def test_copies_equal_grouping_by_text(spark):
+    # Made-up rows over few texts, with a long one and columns whose names the operator uses itself.
+    rng = random.Random(8)
+    texts = [None, "", " ", "a b", "a\tb", "a  b ", "long text " * 30_000, *(f"unique {k}" for k in range(40))]
+    rows = [(i, rng.choice(texts), 1, "x", 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _sha int, _id string, doc int")
+    groups = {}
+    for i, text, *_ in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
+    want = {i: (min(own), len(own)) for own in groups.values() for i in own}
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.find_copies(docs).collect()} == want
+    left = exact_dedup.drop_copies(docs)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(min(own) for own in groups.values())
+
+
 def brute_force(rows, width, percent):
     sets = {}
     for i, text in rows:
