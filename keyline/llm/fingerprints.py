@@ -3,9 +3,9 @@
 A run of ``RUN`` words is chosen where the least of its words' hashes stands at
 the run's first or last place.  That depends on the run alone, not on what
 surrounds it, so two texts that share a passage choose the same anchors in it
-wherever the passage stands.  The fingerprint keeps the smallest anchor hashes
-(all of them in a short text), and the likeness of two fingerprints estimates
-the share of anchors that their texts have in common.
+wherever the passage stands.  The fingerprint keeps every anchor with its
+position.  Two texts match where neighbouring anchors stand equally far apart
+in both, and their likeness is the share of such steps that they have in common.
 
 Chinese, Japanese and Thai characters count as words of their own, and longer
 unbroken strings are cut after ``LONGEST`` characters.
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 RUN = 5
 LONGEST = 40
-#: Anchor hashes that a fingerprint keeps.
-KEPT = 128
 UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 WORDS = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,{LONGEST}}}"
 #: Documents that one stretch of the order by id should hold, and stretches at most.
@@ -27,7 +25,10 @@ STRETCH, STRETCHES = 2_000, 16_384
 
 
 def anchors(text: Column) -> Column:
-    """The distinct hashes of a text's closed syncmers; a text of fewer than ``RUN`` words has one anchor, the whole."""
+    """A text's closed syncmers in order: the word ``at`` which each begins, and its ``hash``.
+
+    A text of fewer than ``RUN`` words has one anchor, the whole; one without words has none.
+    """
     # Plain words are found by a pattern that runs eight times faster and finds the same ones.
     special = text.rlike(f"[{UNSPACED}]") | text.rlike(rf"\S{{{LONGEST + 1}}}")
     words = F.when(special, F.regexp_extract_all(text, F.lit(f"({WORDS})"), F.lit(1))).otherwise(F.regexp_extract_all(text, F.lit(r"(\S+)"), F.lit(1)))
@@ -38,30 +39,33 @@ def anchors(text: Column) -> Column:
         at = lambda i, k: F.get(h, i + k)
         inner = lambda i: F.least(*(at(i, k) for k in range(1, RUN - 1)))
         runs = F.filter(F.sequence(F.lit(0), n - RUN), lambda i: F.least(at(i, 0), at(i, RUN - 1)) <= inner(i))
-        return F.when(n >= RUN, F.transform(runs, lambda i: F.xxhash64(*(at(i, k) for k in range(RUN))))).when(n > 0, F.array(F.xxhash64(h)))
+        anchor = lambda i, value: F.struct(i.alias("at"), value.alias("hash"))
+        return F.when(n >= RUN, F.transform(runs, lambda i: anchor(i, F.xxhash64(*(at(i, k) for k in range(RUN)))))).when(n > 0, F.array(anchor(F.lit(0), F.xxhash64(h))))
 
     # The word hashes are bound once, as the only element of an array.
-    return F.coalesce(F.get(F.transform(F.array(hashes), choose), F.lit(0)), F.array().cast("array<bigint>"))
+    return F.coalesce(F.get(F.transform(F.array(hashes), choose), F.lit(0)), F.array().cast("array<struct<at:int,hash:bigint>>"))
 
 
-def fingerprint(text: Column) -> Column:
-    """The ``KEPT`` smallest distinct anchor hashes in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, KEPT)
+def steps(found: Column) -> Column:
+    """The distinct pairs of neighbouring anchors with the words between them; a lone anchor stands for itself."""
+    hashes, places = found["hash"], found["at"]
+    pair = lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(places, i + 1) - F.get(places, i))
+    return F.when(F.size(found) < 2, hashes).otherwise(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(found) - 2), pair)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors among the smallest of both fingerprints; 1 for two empty ones."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return F.when(F.size(union) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union))
+    """Share of common steps among those of both texts; 1 where neither has any."""
+    common = F.size(F.array_intersect(a, b))
+    return F.coalesce(F.try_divide(common, F.size(a) + F.size(b) - common), F.lit(1.0))
 
 
-def shown(hashes: Column) -> Column:
-    """A fingerprint as text."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), ",")
+def shown(found: Column) -> Column:
+    """A fingerprint as text: each anchor's word number and hash."""
+    return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["at"], F.lower(F.hex(x["hash"])))), ",")
 
 
 def beside_next(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``fingerprint`` of each row, and ``next_text`` and ``next_fingerprint`` of the row behind it.
+    """``doc_id`` and ``text`` of each row, and ``next_text`` of the row behind it.
 
     Rows are in ascending order of ``doc_id`` (null first, equal ids by text),
     and the first follows the last.  The order is cut into stretches at
@@ -88,10 +92,9 @@ def beside_next(docs: DataFrame) -> DataFrame:
     starts = [(r[0], r[1]) for r in placed.groupBy("_stretch").agg(F.min("_place")).orderBy("_stretch").collect()]
     heads = [(first, stretch) for (stretch, _), (_, first) in zip(starts, starts[1:] + starts[:1])]
     guests = rows.join(F.broadcast(spark.createDataFrame(heads, "_place long, _stretch int")), "_place").select("doc_id", "text", "_place", "_stretch", F.lit(True).alias("_guest"))
-    every = placed.withColumn("_guest", F.lit(False)).unionByName(guests).withColumn("fingerprint", fingerprint(F.col("text")))
+    every = placed.withColumn("_guest", F.lit(False)).unionByName(guests)
     order = Window.partitionBy("_stretch").orderBy("_guest", "_place", "text")
-    behind = every.withColumns({"next_text": F.lead("text").over(order), "next_fingerprint": F.lead("fingerprint").over(order)})
-    return behind.where("NOT _guest").drop("_place", "_stretch", "_guest")
+    return every.withColumn("next_text", F.lead("text").over(order)).where("NOT _guest").drop("_place", "_stretch", "_guest")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
@@ -105,13 +108,15 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    both = beside_next(docs).select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
-    both = both.select("*", fingerprint(F.col("edited")).alias("changed"))
-    # A one-row generator keeps the fingerprint from being worked out again for each column that uses it.
-    both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint", F.explode(F.array("changed")).alias("changed"))
+    both = beside_next(docs).select("doc_id", n.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    # One-row generators keep anchors and steps from being worked out again for each column that uses them.
+    found = F.struct(*(anchors(F.col(c)).alias(name) for c, name in (("text", "own"), ("edited", "changed"), ("next_text", "behind"))))
+    both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(found)))
+    walked = F.struct(*(steps(F.col(c)).alias(f"{c}_steps") for c in ("own", "changed", "behind")))
+    both = both.select("doc_id", "n_chars", "edited_sha256", "own", "changed", F.inline(F.array(walked)))
     return both.select(
-        "doc_id", "n_chars", "edited_sha256", shown(F.col("fingerprint")).alias("fingerprint"), shown(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("changed")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        "doc_id", "n_chars", "edited_sha256", shown(F.col("own")).alias("fingerprint"), shown(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own_steps"), F.col("changed_steps")).alias("near_edited"), likeness(F.col("own_steps"), F.col("behind_steps")).alias("near_next"),
     )
 
 

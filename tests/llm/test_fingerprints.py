@@ -23,3 +23,24 @@ def test_edited_texts_and_likeness(spark, monkeypatch):
     assert found[9005].fingerprint == found[9006].fingerprint == found[-50].fingerprint
     assert found[9005].near_next == found[9006].near_next == found[9000].near_next == 1
     assert fingerprints.compare_edited(docs.limit(0)).count() == 0
+
+
+def test_long_texts_match_in_a_short_passage(spark):
+    rng = random.Random(6)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [" ".join([f"{side}{rng.randrange(10**6)}" for _ in range(9000)] + passage + [f"{side}{k}" for k in range(500 * side)]) for side in (1, 2)]
+    found = fingerprints.compare_edited(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(0 < r.near_next < 0.02 for r in found)
+    places = [{h: int(at) for at, h in (x.split(":") for x in r.fingerprint.split(","))} for r in found]
+    common = places[0].keys() & places[1].keys()
+    assert len(common) > 10 and all(9000 <= places[0][h] == places[1][h] <= 9055 for h in common)
+
+
+def test_anchors_are_the_runs_whose_least_word_stands_at_an_edge(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(50)}" for _ in range(400)]
+    hashes = [r[0] for r in spark.createDataFrame([(k, w) for k, w in enumerate(words)], "k int, w string").orderBy("k").selectExpr("xxhash64(w)").collect()]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    found = [int(x.split(":")[0]) for x in fingerprints.compare_edited(docs).first().fingerprint.split(",")]
+    runs = [hashes[i : i + 5] for i in range(396)]
+    assert found == [i for i, run in enumerate(runs) if min(run) in (run[0], run[4])]
