@@ -3,8 +3,9 @@
 Rules name a host and the beginning of a path.  URLs that a rule decides are
 the labelled examples from which gradient-boosted trees learn; the trees then
 judge all other URLs by lexical figures: length, depth, share of digits,
-entropy, number of parameters, and how common and how often blocked the host's
-suffix is.  All of it runs on Spark's own expressions and its tree learner.
+entropy, number of parameters, and how common the host's suffix is and how deep
+its paths are.  No figure is made from labels.  All of it runs on Spark's own
+expressions and its tree learner.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.operators.joins import sized_broadcast
+
 #: Rules as "host/path": (verdict); a rule fits its host, all subdomains, and paths that begin with its own.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Labelled URLs that the trees learn from at most.
 SAMPLE = 50_000
 TREES, DEPTH = 12, 4
-FIGURES = ["url_length", "depth", "digits", "entropy", "parameters", "suffix_share", "suffix_blocked"]
+FIGURES = ["url_length", "depth", "digits", "entropy", "parameters", "suffix_share", "suffix_depth"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,14 +65,13 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, sample: int = SAMPLE)
     rows = pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     rows = rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn("ruled", F.try_element_at(verdicts, F.col("rule")))
-    rows = rows.withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1))
+    depth = (F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit("")))).cast("double")
+    rows = rows.withColumns({"suffix": F.regexp_extract("host", r"([^.]*)$", 1), "depth": depth})
     totals = rows.agg(F.count("*"), F.count_if(F.col("ruled") == "block"), F.count("ruled")).first()
-    blocked = (F.count_if(F.col("ruled") == "block") + 1) / (F.count("ruled") + 2)
-    suffixes = rows.groupBy("suffix").agg((F.count("*") / max(totals[0], 1)).alias("suffix_share"), blocked.alias("suffix_blocked"))
-    known = rows.join(suffixes, "suffix").select(
-        "page_id", "url", "host", "path", "rule", "ruled", "suffix_share", "suffix_blocked",
+    suffixes = rows.groupBy("suffix").agg((F.count("*") / max(totals[0], 1)).alias("suffix_share"), F.avg("depth").alias("suffix_depth"))
+    known = rows.join(sized_broadcast(suffixes), "suffix").select(
+        "page_id", "url", "host", "path", "rule", "ruled", "suffix_share", "suffix_depth", "depth",
         F.length("url").cast("double").alias("url_length"),
-        (F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit("")))).cast("double").alias("depth"),
         (F.length(F.regexp_replace("url", "[^0-9]", "")) / F.greatest(F.length("url"), F.lit(1))).alias("digits"),
         entropy_of(F.col("url")).alias("entropy"),
         F.when(F.col("url").contains("?"), F.size(F.split(F.regexp_replace("url", r"(?s)^[^?]*\?|#.*$", ""), "&"))).otherwise(0).cast("double").alias("parameters"),
