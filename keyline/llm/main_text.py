@@ -27,13 +27,15 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "iframe", "svg", "object", "select", "button", "form"}
+HIDDEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "iframe", "svg", "object", "select", "button"}
 #: Elements whose content runs to their end tag, whatever it looks like.
 RAW = {"script", "style", "title", "textarea", "iframe"}
 #: Elements around the content, never within it.
 ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 #: Words in class, id or role that mark a part as something other than content.
-MARKED = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscri\w+|nav\w*|menu|breadcrumbs?|sidebar|related|share|sharing|social|comments?|replies|respond|disqus|footer|masthead|site-header|login|search)(?:$|[^a-z])", re.I)
+MARKED = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscri\w+|nav\w*|menu|breadcrumbs?|sidebar|related|share|sharing|social|comments?|replies|respond|disqus|footer|masthead|site-header|login|search)(?:$|[^a-z])|(?:^|\s)(?:bottom|copyright|colophon|imprint)(?:\s|$)", re.I)
+#: Names of a part that holds nothing but readers' comments.
+READERS = re.compile(r"(?:^|\s)(?:comments?(?:-(?:area|list|section|thread))?|replies|respond|disqus\w*)(?:\s|$)", re.I)
 #: Elements made for the content.
 WHOLE = {"article", "main"}
 #: Elements within a line of text.
@@ -106,7 +108,10 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, in
             names = " ".join(filter(None, (x for n in NAMES.findall(m[3]) for x in n))) if m[3] else ""
             count += 1
             aside = tag in ASIDE or (tag == "header" and not any(x[0] in WHOLE for x in stack))
-            number = count if tag in WHOLE else -count if names and tag not in ("html", "body") and MARKED.search(names) else 0
+            # Comments below an article's text are none of it, however long they are.
+            aside = aside or bool(out and READERS.search(names) and {x[4] for x in stack if x[4] > 0} & set(out[-1][1]) and PUNCTUATION.search(out[-1][2]))
+            marked = tag == "form" or (names and tag not in ("html", "body") and MARKED.search(names))
+            number = count if tag in WHOLE else -count if marked else 0
             stack.append((tag, f"{tag}.{names}" if names else tag, aside, tag in HIDDEN, number))
             hidden += tag in HIDDEN
             if tag in RAW:
@@ -162,8 +167,8 @@ def main_text(page: str) -> str:
     if not content or sum(weight[p] for p in content) < ENTER * sum(weight.values()):
         content = set(own)
     least = LEAST * sum(ratio.values()) / max(len(ratio), 1)
-    # A title may be a link as a whole.
-    inside = {p for p in content if ratio[p] >= least or kind(p[-1]) == "h1" or (holder[p] and kind(holder[p][-1]) in WHOLE)}
+    # An article keeps its lists of links, and a title may be a link as a whole.
+    inside = {p for p in content if ratio[p] >= least or any(kind(x) in WHOLE or kind(x) == "h1" for x in p)}
     return "\n\n".join(text for path, _, text, _ in blocks if path in inside)
 
 

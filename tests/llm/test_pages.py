@@ -1,4 +1,5 @@
 import gzip
+import random
 
 from keyline.llm import main_text, url_filter, warc
 
@@ -36,6 +37,16 @@ def test_main_text_survives_marks_on_its_wrappers():
     assert main_text.main_text(f'<body><div class="post comments-open"><article><p>{text}</p></article>{comments}</div>') == text
 
 
+def test_main_text_of_unusual_pages():
+    text = "The harbour was quiet, and nobody had slept."
+    said = "<p>Great post, thanks, all of you!</p>" * 30
+    assert main_text.main_text(f"<body><form action=/><article><p>{text}</p></article></form>") == text
+    assert main_text.main_text(f"<body><form action=/><p>{text}</p></form>") == text
+    assert main_text.main_text(f"<body><article><div><p>{text}</p><ul><li><a href=/1>First source</a></li></ul></div></article>") == f"{text}\n\nFirst source"
+    assert main_text.main_text(f'<body><article><h1>Tide</h1><p>{text}</p><div class="comments">{said}</div></article>') == f"Tide\n\n{text}"
+    assert main_text.main_text(f'<body><div><p>{text}</p></div><div class="bottom">Copyright 2020, all of us</div>') == text
+
+
 def test_archives_round_trip(spark, folder):
     # The last two payloads are longer than 16 MiB, so their records are written apart.
     rows = [(1, "http://a/é\n", "same"), (2, None, "same"), (3, "u", None), (4, "u", "ü"), (5, "u", "x" * (17 << 20)), (6, "u", "x" * (17 << 20))]
@@ -77,3 +88,14 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert found[4].verdict == "block" and found[7].verdict == "allow" and {r.verdict for r in found.values()} == {"allow", "block"}
     assert url_filter.judge(pages.limit(0)).count() == 0
     assert {r.verdict for r in url_filter.judge(pages.limit(3)).collect()} == {"allow"}
+
+
+def test_trees_judge_urls_that_no_rule_covers(spark):
+    # Made-up URLs: blocked hosts have long ones full of digits. The rules cover a part of the hosts only.
+    rng = random.Random(5)
+    urls = [f"http://h{i % 7}.bad{i % 5}.test/{rng.randrange(10**12)}/{rng.randrange(10**9)}?a=1&b={i}" if i % 2 else f"http://www.good{i % 5}.test/news/tide" + "s" * rng.randrange(9) for i in range(400)]
+    rules = {f"{name}{k}.test/": verdict for name, verdict in (("bad", "block"), ("good", "allow")) for k in (0, 1, 2)}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    unruled = [r for r in url_filter.judge(pages, rules).collect() if r.rule is None]
+    assert len(unruled) == 160
+    assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in unruled) >= 152
