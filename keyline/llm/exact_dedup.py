@@ -5,9 +5,7 @@ filter splits a fingerprint into a quotient, which names a slot, and a
 remainder, which is stored there in order with its count.  The filters of all
 partitions merge without loss, by merging their sorted remainders, so a
 fingerprint's total count is exact however often one text occurs.  Only texts
-whose fingerprint occurs more than once are then compared, byte by byte.  As
-long as those fingerprints fit into a broadcast, the texts of all others never
-leave their partition; beyond that, texts meet them in a shuffle.
+whose fingerprint occurs more than once are then compared, byte by byte.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators.joins import sized_broadcast
 from keyline.session import run_folder
 
 #: Bits of a remainder; the 16 bits above them are the quotient.
@@ -110,16 +107,15 @@ def find_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", normalised("text").alias("text"))
     texts = texts.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("text"), 64 - QUOTIENT_BITS - REMAINDER_BITS))
-    folder = run_folder(spark, "exact_dedup")
-    texts.select("doc_id", "fingerprint", F.sha2("text", 256).alias("text_sha256")).write.parquet(f"{folder}/digests")
-    digests = spark.read.parquet(f"{folder}/digests")
-    regions, total = LEAST_REGIONS, digests.count()
-    while regions < 1 << QUOTIENT_BITS and regions * REGION_SIZE < total:
+    folder = f"{run_folder(spark, 'exact_dedup')}/digests"
+    texts.select("doc_id", "fingerprint", F.sha2("text", 256).alias("text_sha256")).write.parquet(folder)
+    digests = spark.read.parquet(folder)
+    regions = LEAST_REGIONS
+    while regions < 1 << QUOTIENT_BITS and regions * REGION_SIZE < digests.count():
         regions *= 2
-    repeated_fingerprints(digests, regions).select("fingerprint").write.parquet(f"{folder}/repeated")
-    repeated = sized_broadcast(spark.read.parquet(f"{folder}/repeated"))
+    repeated = repeated_fingerprints(digests, regions).select("fingerprint")
     groups = (
-        texts.join(repeated, "fingerprint").groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        texts.join(repeated.hint("shuffle_hash"), "fingerprint").groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
