@@ -48,9 +48,10 @@ def anchors(text: Column) -> Column:
 
 def steps(found: Column) -> Column:
     """The distinct pairs of neighbouring anchors with the words between them; a lone anchor stands for itself."""
-    hashes, places = found["hash"], found["at"]
-    pair = lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(places, i + 1) - F.get(places, i))
-    return F.when(F.size(found) < 2, hashes).otherwise(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(found) - 2), pair)))
+    # Anchors are taken one by one: found["hash"] in here would copy all hashes for each pair.
+    one, other = lambda i: F.get(found, i), lambda i: F.get(found, i + 1)
+    pair = lambda i: F.xxhash64(one(i)["hash"], other(i)["hash"], other(i)["at"] - one(i)["at"])
+    return F.when(F.size(found) < 2, found["hash"]).otherwise(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(found) - 2), pair)))
 
 
 def likeness(a: Column, b: Column) -> Column:

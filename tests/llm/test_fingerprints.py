@@ -1,5 +1,8 @@
 import hashlib
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from keyline.llm import fingerprints
 
@@ -44,3 +47,14 @@ def test_anchors_are_the_runs_whose_least_word_stands_at_an_edge(spark):
     found = [int(x.split(":")[0]) for x in fingerprints.compare_edited(docs).first().fingerprint.split(",")]
     runs = [hashes[i : i + 5] for i in range(396)]
     assert found == [i for i, run in enumerate(runs) if min(run) in (run[0], run[4])]
+
+
+def test_time_grows_with_the_length_of_a_text_not_its_square(spark):
+    def seconds(words: int) -> float:
+        docs = spark.range(1).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(words)), lambda i: i.cast("string")), " ").alias("text"))
+        begun = time.monotonic()
+        assert fingerprints.compare_edited(docs).first().near_next == 1
+        return time.monotonic() - begun
+
+    seconds(1_000)  # compiles the plan
+    assert seconds(150_000) < 20
