@@ -114,8 +114,11 @@ def values_before(df: DataFrame, value: str, out: str, key: str, at: str, order:
     return placed.unionByName(shown).withColumn(out, last(key, "_block")).where("_own").select(*df.columns, out)
 
 
-def median(values: str) -> Column:
-    """The middle of a column's array, or the mean of its two middle values."""
-    ordered = F.array_sort(values)
-    middle = lambda i: F.get(ordered, i.cast("int")).cast("double")
-    return (middle(F.floor((F.size(values) - 1) / 2)) + middle(F.floor(F.size(values) / 2))) / 2
+def median(values: str | Column) -> Column:
+    """The middle of an array without nulls, or the mean of its two middle values."""
+    def middle(ordered: Column) -> Column:
+        at = lambda i: F.get(ordered, i.cast("int")).cast("double")
+        return (at(F.floor((F.size(ordered) - 1) / 2)) + at(F.floor(F.size(ordered) / 2))) / 2
+
+    # The sorted array is bound once, as the only element of an array.
+    return F.get(F.transform(F.array(F.sort_array(values)), middle), F.lit(0))

@@ -46,6 +46,9 @@ def reading_anomalies(spark: SparkSession, folder: str, window: int = 30, least:
     readings = table(spark, folder, "count_readings").where("member IS NOT NULL AND count IS NOT NULL")
     timed = readings.select("reading_id", "member", "read_at", "count", F.unix_micros("read_at").alias("_us"))
     known = timeline.values_before(timed, "count", "_before", "member", "_us", ["_us", "reading_id"], window).where(F.size("_before") >= least)
-    judged = known.withColumn("median", timeline.median("_before"))
-    judged = judged.withColumn("_distances", F.transform("_before", lambda x: F.abs(x - F.col("median")))).withColumn("spread", timeline.median("_distances"))
+    # One-row generators keep the median from being worked out again for each value, and both from running again in the filter.
+    once = lambda value, name: F.inline(F.array(F.struct(value.alias(name))))
+    judged = known.select("*", once(timeline.median("_before"), "median"))
+    distances = F.transform("_before", lambda x: F.abs(x - F.col("median")))
+    judged = judged.select("*", once(timeline.median(distances), "spread"))
     return judged.where(F.abs(F.col("count") - F.col("median")) > factor * F.col("spread")).select("reading_id", "member", "read_at", "count", "median", "spread")

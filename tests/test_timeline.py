@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyline.operators import ordered_fold, timeline
+from keyline.plans import histories
 
 DAY = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
 
@@ -110,3 +111,12 @@ def test_fold_beyond_64_bits_fails(spark):
     df = spark.createDataFrame([("a", 1, 2**62), ("a", 2, 2**62)], "key string, offset long, value long")
     with pytest.raises(Exception, match="(?i)too large|overflow|out of bounds"):
         ordered_fold.fold_in_order(df, lambda a, v: a + v, "key", "value", ["offset"]).collect()
+
+
+def test_medians_are_worked_out_once_a_reading(spark, folder):
+    rows = spark.range(200).selectExpr("id AS reading_id", "'m' AS member", "IF(id = 150, 1000, id % 7) AS count", "timestamp_micros(id) AS read_at")
+    rows.write.parquet(f"{folder}/count_readings.parquet")
+    found = histories.reading_anomalies(spark, folder)
+    assert [(r["reading_id"], r["count"]) for r in found.collect()] == [(150, 1000)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 2
