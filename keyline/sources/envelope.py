@@ -147,12 +147,13 @@ def dedupe_positions(df: DataFrame, position: list[str] | None = None) -> DataFr
 
     Rows sharing a position are copies a sink wrote again: identical in every
     column.  So a ``distinct`` over the projected columns keeps exactly one row
-    per position, and it plans as a hash aggregate with map-side combining
-    (``dropDuplicates`` would keep ``first()`` of binary columns, which forces a
-    sort-based aggregate).  The shuffle is keyed on whole rows that include the
-    position, which is unique per record, so no key can skew it.  Project to
-    the needed columns first so only those move.  Streams use
-    ``dropDuplicates`` on the position, whose state holds positions only.
+    per position, and it plans as a hash aggregate (``dropDuplicates`` would
+    keep ``first()`` of binary columns, which forces a sort-based aggregate).
+    Rows are dealt out by position first: nearly all are different, so a task
+    that combined them while reading would hold its whole share of the log and
+    save nothing.  A position is unique per record, so no key can skew the
+    shuffle.  Project to the needed columns first so only those move.  Streams
+    use ``dropDuplicates`` on the position, whose state holds positions only.
     """
     cols = position or POSITION
     if df.isStreaming:
@@ -160,7 +161,7 @@ def dedupe_positions(df: DataFrame, position: list[str] | None = None) -> DataFr
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"cannot dedupe without position columns {missing}")
-    return df.distinct()
+    return df.repartition(*cols).distinct()
 
 
 def key_text(col: str | Column = "key") -> Column:

@@ -1,10 +1,12 @@
 import datetime
+import time
 
 from pyspark.sql import functions as F
 
 from log_records import T0, envelope_rows
 from keyline.operators import consumers
 from keyline.sources import topics
+from keyline.sources.envelope import ENVELOPE, dedupe_positions
 
 
 def test_publish_keys_share_partitions_and_offsets_continue(spark, folder):
@@ -65,3 +67,11 @@ def test_commit_regressions_count_reread_records(spark):
     )
     got = sorted((r.previous_offset, r.committed_offset, r.reread) for r in consumers.commit_regressions(commits, log).collect())
     assert got == [(6, 2, 3), (9, 8, 1)]
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark):
+    log = spark.createDataFrame(envelope_rows([(0, i % 5, "k", "v") for i in range(10)]), ENVELOPE)
+    once = dedupe_positions(log.select("topic", "partition", "offset", "value"))
+    assert once.count() == 5
+    plan = once._jdf.queryExecution().sparkPlan().toString() + once._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
