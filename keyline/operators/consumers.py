@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators import prefix
 from keyline.operators.joins import sized_broadcast
+from keyline.session import materialize
 from keyline.sources.envelope import POSITION, dedupe_positions
 
 GROUP_POSITION = ["group_id", "topic", "partition"]
@@ -29,26 +30,33 @@ def log_ends(log: DataFrame) -> DataFrame:
     )
 
 
+def records_below(log: DataFrame, places: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
+    """How many distinct offsets lie below each of ``places`` (topic, partition, offset), as ``below``; one row per place.
+
+    Records and places are merged along the offsets and counted once, so the
+    work grows with their sum however many places a partition has.
+    """
+    records = dedupe_positions(log.select(*POSITION)).withColumn("_record", F.lit(1).cast("bigint"))
+    merged = records.unionByName(places.select(*POSITION).distinct().withColumn("_record", F.lit(0).cast("bigint")))
+    # At the same offset the place stands before the record, which isn't below it.
+    counted = prefix.running(merged, "_record", "below", ["topic", "partition"], ["offset", "_record"], "offset", width=width)
+    return counted.where("_record = 0").select(*POSITION, "below")
+
+
 def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Per committed (group, topic, partition): saved position, log end and records still to read.
 
-    Lag counts distinct offsets at or above the saved position.  Each distinct
-    position is matched to the (few) groups reading its partition through a
-    size-checked broadcast and counted map-side, so no record list is gathered.
+    Lag counts distinct offsets at or above the saved position.
     """
     latest = latest_commits(commits)
-    positions = dedupe_positions(log.select(*POSITION))
-    marks = sized_broadcast(latest.select("topic", "partition", "group_id", "committed_offset"))
-    ahead = (
-        positions.join(marks, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy(*GROUP_POSITION).agg(F.count(F.lit(1)).alias("lag"))
-    )
-    ends = log_ends(log).select("topic", "partition", "end_offset")
-    return (
-        latest.join(ends, ["topic", "partition"], "left")
-        .join(ahead, GROUP_POSITION, "left")
-        .select(*GROUP_POSITION, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag"))
+    part = ["topic", "partition"]
+    ends = log_ends(log).select(*part, "end_offset")
+    places = latest.select(*part, F.col("committed_offset").alias("offset")).unionByName(ends.select(*part, F.col("end_offset").alias("offset")))
+    below = materialize(records_below(log, places))
+    read = below.select(*part, F.col("offset").alias("committed_offset"), F.col("below").alias("_read"))
+    landed = below.groupBy(*part).agg(F.max("below").alias("_landed"))
+    return latest.join(ends, part, "left").join(read, [*part, "committed_offset"]).join(landed, part).select(
+        *GROUP_POSITION, "committed_offset", "end_offset", (F.col("_landed") - F.col("_read")).alias("lag")
     )
 
 
@@ -101,25 +109,16 @@ def commit_regressions(commits: DataFrame, log: DataFrame) -> DataFrame:
     Commits of one (group, topic, partition) are ordered by time, ties by
     offset.  A regression is a commit below the one before it; ``reread``
     counts the distinct record offsets in ``[committed_offset, previous)``.
-    The commit log is small per partition, so its window is cheap; positions
-    are matched to the few regressions of their partition through a
-    size-checked broadcast and counted map-side.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*GROUP_POSITION).orderBy("committed_at", "committed_offset")
     steps = commits.select(*GROUP_POSITION, "committed_at", "committed_offset", F.lag("committed_offset").over(w).alias("previous_offset"))
     back = steps.where(F.col("committed_offset") < F.col("previous_offset"))
-    positions = dedupe_positions(log.select(*POSITION))
-    marks = sized_broadcast(back.select("topic", "partition", "group_id", "committed_at", "committed_offset", "previous_offset"))
-    reread = (
-        positions.join(marks, ["topic", "partition"])
-        .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
-        .groupBy(*GROUP_POSITION, "committed_at").agg(F.count(F.lit(1)).alias("reread"))
-    )
-    return back.join(reread, GROUP_POSITION + ["committed_at"], "left").select(
-        *GROUP_POSITION, "committed_at", "previous_offset", "committed_offset",
-        F.coalesce("reread", F.lit(0)).cast("bigint").alias("reread"),
+    below = materialize(records_below(log, back.select("topic", "partition", F.explode(F.array("committed_offset", "previous_offset")).alias("offset"))))
+    part = ["topic", "partition"]
+    start = below.select(*part, F.col("offset").alias("committed_offset"), F.col("below").alias("_start"))
+    stop = below.select(*part, F.col("offset").alias("previous_offset"), F.col("below").alias("_stop"))
+    return back.join(start, [*part, "committed_offset"]).join(stop, [*part, "previous_offset"]).select(
+        *GROUP_POSITION, "committed_at", "previous_offset", "committed_offset", (F.col("_stop") - F.col("_start")).alias("reread")
     )
 
 

@@ -69,6 +69,20 @@ def test_commit_regressions_count_reread_records(spark):
     assert got == [(6, 2, 3), (9, 8, 1)]
 
 
+def test_many_regressions_and_positions_are_not_paired(spark):
+    log = spark.range(200_000).selectExpr("'t' AS topic", "0 AS partition", "id * 2 AS offset")
+    commits = spark.range(40_000).selectExpr(
+        "'g' || id DIV 2 AS group_id", "'t' AS topic", "0 AS partition", "IF(id % 2 = 0, 399999, id DIV 2) AS committed_offset", "timestamp_micros(id) AS committed_at"
+    )
+    begun = time.monotonic()
+    found = consumers.commit_regressions(commits, log).agg(F.count("*"), F.sum("reread")).first()
+    # From offset g to 399,998 there are 200,000 - ceil(g / 2) even ones.
+    assert tuple(found) == (20_000, sum(200_000 - (g + 1) // 2 for g in range(20_000)))
+    lag = consumers.consumer_lag(commits, log).agg(F.count("*"), F.sum("lag")).first()
+    assert tuple(lag) == tuple(found)
+    assert time.monotonic() - begun < 40
+
+
 def test_copies_are_dropped_after_the_shuffle_only(spark):
     log = spark.createDataFrame(envelope_rows([(0, i % 5, "k", "v") for i in range(10)]), ENVELOPE)
     once = dedupe_positions(log.select("topic", "partition", "offset", "value"))
