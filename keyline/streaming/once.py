@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.operators import prefix
-from keyline.sources.envelope import dedupe_positions
 
 RANGES = "topic STRING, partition INT, first BIGINT, last BIGINT"
 PART = ["topic", "partition"]
 
+# Offsets per block.  Rows are dealt out and compared by block, so a busy partition spreads over tasks.
+BLOCK = 1 << 13
+
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -33,10 +35,16 @@ def ranges_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.schema(RANGES).parquet(f"{path}/batch_id={batch_id - 1}")
 
 
-def unseen(rows: DataFrame, ranges: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
+def in_blocks(rows: DataFrame, width: int = BLOCK) -> DataFrame:
+    """``rows`` with ``_block``, the number of their range of ``width`` offsets; kept where it is there already."""
+    return rows if "_block" in rows.columns else rows.withColumn("_block", prefix.floor_div(F.col("offset"), width))
+
+
+def unseen(rows: DataFrame, ranges: DataFrame, width: int = BLOCK) -> DataFrame:
     """Those of ``rows`` (one per position) that lie in none of the ``ranges``.
 
-    Only rows at or below a partition's last range are looked up: along the
+    Only rows at or below a partition's last range are looked up.  Ranges are
+    cut at the ends of blocks, so each block is looked up by itself: along its
     offsets, the last range that begins before a row has to end before it too.
     """
     ends = F.broadcast(ranges.groupBy(*PART).agg(F.max("last").alias("_end")))  # one row per partition
@@ -45,18 +53,21 @@ def unseen(rows: DataFrame, ranges: DataFrame, width: int = prefix.DEFAULT_WIDTH
     if again.isEmpty():
         return rows
     new = placed.where(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).drop("_end")
-    begins = ranges.select(*PART, F.col("first").alias("offset"), F.col("last").alias("_read_to"), F.lit(False).alias("_asks"))
-    both = again.withColumn("_asks", F.lit(True)).unionByName(begins, allowMissingColumns=True)
-    known = prefix.running(both, "_read_to", "_known", PART, ["offset", "_asks"], "offset", "max", width=width)
+    blocks = F.sequence(prefix.floor_div(F.col("first"), width), prefix.floor_div(F.col("last"), width))
+    begins = ranges.select(*PART, "first", F.col("last").alias("_read_to"), F.explode(blocks).alias("_block")).select(
+        *PART, "_block", F.greatest("first", F.col("_block") * width).alias("offset"), "_read_to", F.lit(False).alias("_asks")
+    )
+    both = in_blocks(again, width).withColumn("_asks", F.lit(True)).unionByName(begins, allowMissingColumns=True)
+    along = Window.partitionBy(*PART, "_block").orderBy("offset", "_asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = both.withColumn("_known", F.max("_read_to").over(along))
     late = known.where(F.col("_asks") & (F.col("_known").isNull() | (F.col("_known") < F.col("offset"))))
     return new.unionByName(late.select(*rows.columns))
 
 
-def extended(ranges: DataFrame, rows: DataFrame, width: int = prefix.DEFAULT_WIDTH) -> DataFrame:
-    """``ranges`` with the positions of ``rows`` added; ranges that touch become one."""
-    block = prefix.floor_div(F.col("offset"), width)
+def extended(ranges: DataFrame, rows: DataFrame, width: int = BLOCK) -> DataFrame:
+    """``ranges`` with the positions of ``rows`` added; ranges that touch or overlap become one."""
     place = F.row_number().over(Window.partitionBy(*PART, "_block").orderBy("offset"))
-    runs = rows.select(*PART, "offset", block.alias("_block")).withColumn("_run", F.col("offset") - place)
+    runs = in_blocks(rows, width).select(*PART, "offset", "_block").withColumn("_run", F.col("offset") - place)
     found = runs.groupBy(*PART, "_block", "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     both = ranges.unionByName(found.select(*PART, "first", "last"))
     along = Window.partitionBy(*PART).orderBy("first")
@@ -83,14 +94,15 @@ def each_once(path: str, write: Sink, tap: str | None = None) -> Sink:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        once = dedupe_positions(batch).persist()  # it feeds the look-up, the output and the ranges
+        # It feeds the look-up, the output and the ranges; dealt out by block, it is not shuffled again for the ranges.
+        once = in_blocks(batch).repartition(*PART, "_block").distinct().persist()
         try:
             ranges = ranges_before(batch.sparkSession, f"{path}/read", batch_id)
-            rows = unseen(once, ranges)
+            rows = unseen(once, ranges).select(*batch.columns)
             if tap:
                 report(rows, tap, f"{path}/metrics", batch_id)
             write(rows, batch_id)
-            extended(ranges, rows).write.mode("overwrite").parquet(f"{path}/read/batch_id={batch_id}")
+            extended(ranges, once).write.mode("overwrite").parquet(f"{path}/read/batch_id={batch_id}")
         finally:
             once.unpersist()
 

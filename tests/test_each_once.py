@@ -25,6 +25,17 @@ def test_ranges_keep_track_of_any_order(spark):
         assert len(stored) == gaps
 
 
+def test_late_rows_are_looked_up_in_one_pass(spark):
+    """Blocks of offsets are looked up by themselves, so rows are sorted once and joined with no totals of other blocks."""
+    ranges = spark.createDataFrame([("t", 0, 0, 69), ("t", 0, 90, 99)], once.RANGES)
+    rows = spark.createDataFrame([("t", 0, o) for o in range(50, 120)], SCHEMA)
+    new = once.unseen(rows, ranges, width=16)
+    assert sorted(r.offset for r in new.collect()) == [*range(70, 90), *range(100, 120)]
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    for added in (new, rows):  # rows read before change nothing
+        assert [tuple(r) for r in once.extended(ranges, added, width=16).collect()] == [("t", 0, 0, 119)]
+
+
 def test_late_copies_of_records_are_left_out(spark, folder):
     """Copies and late records that arrive in any later batch, and after a restart."""
     recs = [(i % 2, i, None, f"line {i}") for i in range(0, 90)]
