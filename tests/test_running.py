@@ -32,6 +32,31 @@ def test_running_sum_matches_sequential(spark):
         assert {(r.partition, r.offset): r.s for r in overall.collect()} == _brute(rows, False)
 
 
+def test_running_sum_from_bucket_sums_shuffles_rows_once(spark):
+    """The same sums, null keys and values included, without a join or a second window over the rows."""
+    rows = _rows() + [(None, 1, 2000 + i, 5) for i in range(9)] + [("a", None, 3000 + i, 7) for i in range(9)] + [("b", 2, -20, None), ("new", 2, 4000, None)]
+    df = spark.createDataFrame(rows, "key string, partition int, offset bigint, v bigint").persist()
+    earlier = spark.createDataFrame([("hot", 1000), ("gone", 3)], "key string, total bigint")
+    for width in (4, 64, 1 << 20):
+        for keys, start in ((["key"], earlier), (["key"], None), ([], None)):
+            sums = prefix.bucket_sums(df, "v", keys, ["partition", "offset"], "offset", width)
+            want = prefix.running(df, "v", "s", keys, ["partition", "offset"], "offset", width=width, start=start)
+            got = prefix.running(df, "v", "s", keys, ["partition", "offset"], "offset", width=width, start=start, sums=sums)
+            assert got.dtypes == want.dtypes
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == 2
+    df.unpersist()
+
+
+def test_only_the_running_sum_has_to_fit_64_bits(spark):
+    most = (1 << 63) - 1
+    df = spark.createDataFrame([("a", 0, i, most if i % 2 == 0 else -most) for i in range(40)], "key string, partition int, offset bigint, v bigint").repartition(8, "v", "offset")
+    sums = prefix.bucket_sums(df, "v", ["key"], ["partition", "offset"], "offset", 16)
+    out = prefix.running(df, "v", "s", ["key"], ["partition", "offset"], "offset", width=16, sums=sums)
+    assert {r.offset: r.s for r in out.collect()} == {i: most if i % 2 == 0 else 0 for i in range(40)}
+
+
 def test_running_max_strictly_before(spark):
     rows = _rows(200, 9)
     df = spark.createDataFrame(rows, "key string, partition int, offset bigint, v bigint")
