@@ -1,6 +1,7 @@
 import random
 
 from keyline.operators import prefix
+from keyline.streaming import carried
 
 
 def _rows(n=300, seed=3):
@@ -32,19 +33,20 @@ def test_running_sum_matches_sequential(spark):
         assert {(r.partition, r.offset): r.s for r in overall.collect()} == _brute(rows, False)
 
 
-def test_running_sum_from_bucket_sums_shuffles_rows_once(spark):
+def test_running_sum_from_bucket_bases_shuffles_rows_once(spark):
     """The same sums, null keys and values included, without a join or a second window over the rows."""
     rows = _rows() + [(None, 1, 2000 + i, 5) for i in range(9)] + [("a", None, 3000 + i, 7) for i in range(9)] + [("b", 2, -20, None), ("new", 2, 4000, None)]
     df = spark.createDataFrame(rows, "key string, partition int, offset bigint, v bigint").persist()
     earlier = spark.createDataFrame([("hot", 1000), ("gone", 3)], "key string, total bigint")
+    order = ["partition", "offset"]
     for width in (4, 64, 1 << 20):
         for keys, start in ((["key"], earlier), (["key"], None), ([], None)):
-            sums = prefix.bucket_sums(df, "v", keys, ["partition", "offset"], "offset", width)
-            want = prefix.running(df, "v", "s", keys, ["partition", "offset"], "offset", width=width, start=start)
-            got = prefix.running(df, "v", "s", keys, ["partition", "offset"], "offset", width=width, start=start, sums=sums)
-            assert got.dtypes == want.dtypes
-            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
+            bases = prefix.bucket_bases(df, "v", keys, order, "offset", width, start)
+            want = {tuple(r[:4]): r.s + (1000 if start and r.key == "hot" else 0) for r in prefix.running(df, "v", "s", keys, order, "offset", width=width).collect()}
+            out = prefix.running(df, "v", "s", keys, order, "offset", width=width, bases=bases)
+            got = out.collect()
+            assert {tuple(r[:4]): r.s for r in got} == want and len(got) == len(rows)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("Window [") == 2
     df.unpersist()
 
@@ -52,11 +54,26 @@ def test_running_sum_from_bucket_sums_shuffles_rows_once(spark):
 def test_only_the_running_sum_has_to_fit_64_bits(spark):
     most = (1 << 63) - 1
     df = spark.createDataFrame([("a", 0, i, most if i % 2 == 0 else -most) for i in range(40)], "key string, partition int, offset bigint, v bigint").repartition(8, "v", "offset")
-    sums = prefix.bucket_sums(df, "v", ["key"], ["partition", "offset"], "offset", 16)
-    out = prefix.running(df, "v", "s", ["key"], ["partition", "offset"], "offset", width=16, sums=sums)
+    bases = prefix.bucket_bases(df, "v", ["key"], ["partition", "offset"], "offset", 16)
+    out = prefix.running(df, "v", "s", ["key"], ["partition", "offset"], "offset", width=16, bases=bases)
     assert {r.offset: r.s for r in out.collect()} == {i: most if i % 2 == 0 else 0 for i in range(40)}
 
 
+def test_new_totals_are_not_read_back_from_the_output(spark, folder, monkeypatch):
+    stored = []
+    put = carried.put
+    monkeypatch.setattr(carried, "put", lambda changed, *args: (stored.append(changed.inputFiles()), put(changed, *args)))
+    rows = _rows()
+    for batch in range(3):
+        df = spark.createDataFrame(rows[batch * 100 : batch * 100 + 100], "key string, partition int, offset bigint, v bigint")
+        carried.write_running_sums(df, batch, folder, "v", "s", ["key"], ["partition", "offset"], width=16)
+    assert not any("/out/" in file for files in stored for file in files)
+    sums = {}
+    for key, _, _, v in rows:
+        sums[key] = sums.get(key, 0) + v
+    assert {r.key: r.total for r in carried.totals(spark, folder, ["key"]).collect()} == sums
+
+
 def test_running_max_strictly_before(spark):
     rows = _rows(200, 9)
     df = spark.createDataFrame(rows, "key string, partition int, offset bigint, v bigint")
