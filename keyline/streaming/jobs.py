word_count_publish: write each count once, straight to the topic

Symptom: every batch of word counts was written to a table of its own, read back to find the words' totals, and read again to be written to the topic.
Evidence: 20.3 million rows read for 0.4 million lines and 6.6 million words, 367 MB shuffled, 0.42 GB of disk, 2587 CPU seconds a GB.
Fix: running sums are handed to a sink that the job chooses, here the topic; the table in between is gone. The named table of counts is stored as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1271 -> 947 s, shuffle 3.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.71 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB; at 6 GB of input CPU 6026 -> 3589 s, shuffle 19.75 -> 8.44 GB, spill 6.85 -> 2.64 GB, read 29.94 -> 22.54 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1183 -> 900 s, shuffle 3.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.71 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB.

@@ -181,17 +181,20 @@ def word_count_writer(path: str, topic: str, width: int = prefix.DEFAULT_WIDTH)
     (8 bytes, big-endian), beside the occurrence that raised it.
     """
 
+    def records_of(counted: DataFrame) -> DataFrame:
+        return counted.select(
+            F.col("word").cast("binary").alias("key"), binary.long_to_be8("n").alias("value"), F.lit(topic).alias("topic"),
+            "word", "partition", "offset", "pos", "n",
+        )
+
+    publish = append_writer(f"{path}/topic", records_of)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = text_words(batch).select("word", "partition", "offset", "pos", F.lit(1).cast("bigint").alias("one")).persist()
         try:
-            carried.write_running_sums(rows, batch_id, f"{path}/counts", "one", "n", ["word"], ["partition", "offset", "pos"], width)
+            carried.write_running_sums(rows, batch_id, f"{path}/counts", "one", "n", ["word"], ["partition", "offset", "pos"], width, publish)
         finally:
             rows.unpersist()
-        counted = batch.sparkSession.read.parquet(f"{path}/counts/out/batch_id={batch_id}")
-        counted.select(
-            F.col("word").cast("binary").alias("key"), binary.long_to_be8("n").alias("value"), F.lit(topic).alias("topic"),
-            "word", "partition", "offset", "pos", "n",
-        ).write.mode("overwrite").parquet(f"{path}/topic/batch_id={batch_id}")
 
     return write
 

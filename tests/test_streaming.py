@@ -1,4 +1,5 @@
 import json
+import os
 import random
 
 from log_records import envelope_rows, write_log
@@ -185,6 +186,18 @@ def test_word_counts_continue_over_batches_and_restarts(spark, folder, monkeypat
     assert all(bytes(r.key).decode() == r.word and r.topic == "word-counts" for r in published)
 
 
+def test_published_word_counts_are_written_once(spark, folder):
+    """Each count goes straight to the topic; beside it only the words' totals are stored."""
+    recs = [(0, 0, None, "a b a"), (0, 1, "k", ""), (0, 2, None, "..."), (0, 3, None, None), (1, 0, None, b"\xff a"), (0, 0, None, "a b a")]
+    write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"), files=1)
+    run = f"{folder}/run"
+    out = streams.word_count_publish(spark, folder, run=run).collect()
+    assert os.listdir(f"{run}/counts") == ["totals"]
+    want = [(0, 0, 0, "a", 1), (0, 0, 1, "b", 1), (0, 0, 2, "a", 2), (0, 1, 0, "", 1), (1, 0, 0, "", 2), (1, 0, 1, "a", 3)]
+    assert sorted((r.partition, r.offset, r.pos, r.word, r.n) for r in out) == want
+    assert all(bytes(r.value) == r.n.to_bytes(8, "big") for r in out)
+
+
 def test_feed_activity_adds_up_per_feed(spark, folder):
     recs = [(0, 0, "a", "one two"), (0, 1, "a", "three"), (0, 2, None, "four"), (1, 0, None, ""), (1, 1, None, None), (0, 1, "a", "three")]
     write_log(spark, folder, "line_log", envelope_rows(recs, "lines-raw"))
