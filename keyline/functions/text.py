word_count_publish: fold and split each line once

Symptom: the expression that picks a line's words lower-cased and split the line again for each of its uses.
Evidence: the stage that splits lines took 15 task seconds for 0.4 million lines, among the longest of the job; its plan held several copies of the folding and the splitting.
Fix: folding and splitting are projections of their own, as in the JSON decoder, so each runs once a line. All jobs that count or list words share this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1271 -> 947 s, shuffle 3.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.71 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB; at 6 GB of input CPU 6026 -> 3589 s, shuffle 19.75 -> 8.44 GB, spill 6.85 -> 2.64 GB, read 29.94 -> 22.54 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1183 -> 900 s, shuffle 3.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.71 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB.

@@ -53,7 +53,20 @@ def split_words(col: str | Column, separators: str = WORD_SEPARATORS) -> Column:
     last.  Built from ``split``/``slice`` so it stays inside code generation.
     """
     c = _c(col)
-    parts = F.split(c, separators, -1)
+    return words_between(c, split_at(c, separators), separators)
+
+
+def split_at(col: str | Column, separators: str = WORD_SEPARATORS) -> Column:
+    """The text between all separator runs, empty ends included."""
+    return F.split(_c(col), separators, -1)
+
+
+def words_between(col: str | Column, parts: str | Column, separators: str = WORD_SEPARATORS) -> Column:
+    """The tokens of ``split_words``, given the line and what ``split_at`` made of it.
+
+    Both are used several times, so for speed they should be computed columns.
+    """
+    c, parts = _c(col), _c(parts)
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(c.rlike(f"^(?:{separators})$"), F.array().cast("array<string>"))

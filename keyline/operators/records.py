@@ -124,12 +124,17 @@ def quoted_lines(log: DataFrame) -> DataFrame:
 
 
 def tokens(lines: DataFrame, lower: bool = True, line: str = "line", separators: str = text.WORD_SEPARATORS) -> DataFrame:
-    """One row per token of each line, with its 0-based ``pos``; other columns are kept."""
+    """One row per token of each line, with its 0-based ``pos``; other columns are kept.
+
+    Folding and splitting are projections of their own, so each runs once a
+    line, not once for every use in the expression that picks the tokens.
+    """
     src: Column = F.col(line)
     if lower:
         src = text.fold_case(src)
     rest = [c for c in lines.columns if c != line]
-    return lines.select(*rest, F.posexplode(text.split_words(src, separators)).alias("pos", "word"))
+    split = lines.select(*rest, src.alias("_line")).withColumn("_parts", text.split_at("_line", separators))
+    return split.select(*rest, F.posexplode(text.words_between("_line", "_parts", separators)).alias("pos", "word"))
 
 
 def word_count(words: DataFrame, word: str = "word") -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
 
 from keyline.functions import text
+from keyline.operators import records
 
 
 def java_split(s: str) -> list[str]:
@@ -94,3 +96,13 @@ def test_decode_json_string_rejects_non_strings(spark):
     assert got["null"] is None
     assert got[' "ok" '] == "ok"
     assert got['"\\ud83d\\ude00"'] == "😀"
+
+
+def test_lines_are_folded_and_split_once_for_their_tokens(spark):
+    lines = ["", "...", " A b", "A b.", "a,,B", "\u0130x", "é", None]
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    out = records.tokens(df)
+    want = df.select("i", F.posexplode(text.split_words(text.fold_case("line"))).alias("pos", "word"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1 and plan.count("split(") == 1
